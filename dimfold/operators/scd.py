@@ -55,9 +55,10 @@ def scd2_backfill(snapshots: DataFrame, keys: Sequence[str], period: str,
     """Collapse snapshots up to ``as_of`` into runs ``[start, end]``."""
     upto = snapshots.where(F.col(period) <= F.lit(as_of)).select(*keys, *tracked, period)
     streaks = streak_ids(upto, keys, period, tracked, "_streak")
-    return (streaks.groupBy(*keys, "_streak")
-            .agg(*[F.first(c, ignorenulls=False).alias(c) for c in tracked],
-                 F.min(period).alias(start), F.max(period).alias(end))
+    # Tracked values are constant within a run (NULLs group together), so
+    # grouping by them as well keeps the result deterministic.
+    return (streaks.groupBy(*keys, "_streak", *tracked)
+            .agg(F.min(period).alias(start), F.max(period).alias(end))
             .select(*keys, *tracked, start, end,
                     F.lit(as_of).cast("int").alias(as_of_name)))
 

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def partition_path(root: str, column: str, value) -> str:
-    return f"{root.rstrip('/')}/{column}={_text(value)}"
+    return f"{root.rstrip('/')}/{column}={partition_text(value)}"
 
 
-def _text(value) -> str:
+def partition_text(value) -> str:
     if isinstance(value, (dt.date, dt.datetime)):
         return value.isoformat()
     return str(value)
@@ -73,6 +73,13 @@ def write_partitioned(df: DataFrame, root: str, column: str | list[str]) -> None
        .partitionBy(*cols).parquet(root))
 
 
+def mark_complete(spark: SparkSession, root: str) -> None:
+    """Leave a ``_SUCCESS`` marker in ``root``.  Dynamic partition overwrite
+    writes none at the table root, and readers test for it."""
+    fs, jpath = _hadoop_fs(spark, root.rstrip("/") + "/_SUCCESS")
+    fs.create(jpath, True).close()
+
+
 def read_table_at(spark: SparkSession, root: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
