@@ -22,7 +22,8 @@ def datelist_int(dates: Column, as_of: Column, width: int = DEFAULT_WIDTH) -> Co
     return F.aggregate(
         F.array_distinct(in_window), F.lit(0).cast("bigint"),
         lambda acc, d: acc.bitwiseOR(
-            F.shiftleft(F.lit(1).cast("bigint"), F.lit(width - 1) - F.datediff(as_of, d))))
+            F.call_function("shiftleft", F.lit(1).cast("bigint"),
+                            F.lit(width - 1) - F.datediff(as_of, d))))
 
 
 def age_mask(max_age: int, width: int = DEFAULT_WIDTH) -> int:

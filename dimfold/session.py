@@ -33,15 +33,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut long lineages there, so an executor lost late in a chain of
-    steps costs one step, not the whole chain.
+    steps costs one step, not the whole chain.  When the session names no
+    such folder, a ``checkpoints`` folder inside the warehouse is used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach")
+        path = warehouse_dir(spark) + "/checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
@@ -49,10 +46,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """Root under which jobs write their tables.
 
-    ``dimfold.warehouse.dir`` when set, else a folder inside the shared
-    checkpoint folder.
+    ``dimfold.warehouse.dir`` when set; else a folder inside the shared
+    ``spark.checkpoint.dir``; else one inside ``spark.sql.warehouse.dir``.
     """
     path = spark.conf.get(WAREHOUSE_CONF, None)
     if path:
         return path.rstrip("/")
-    return checkpoint_dir(spark) + "/dimfold-warehouse"
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if ckpt:
+        return ckpt.rstrip("/") + "/dimfold-warehouse"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/dimfold"

@@ -15,6 +15,16 @@ WEB_EVENTS = T.StructType([
     T.StructField("event_time", T.StringType()),
 ])
 
+WEB_HITS = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("referrer", T.StringType()),
+    T.StructField("user_id", ID),
+    T.StructField("device_id", ID),
+    T.StructField("host", T.StringType()),
+    T.StructField("event_time", T.TimestampNTZType()),
+    T.StructField("event_date", T.DateType()),
+])
+
 DEVICES = T.StructType([
     T.StructField("device_id", ID),
     T.StructField("browser_type", T.StringType()),
@@ -128,3 +138,11 @@ EDGES = T.StructType([
     T.StructField("edge_type", T.StringType()),
     T.StructField("properties", T.StringType()),
 ])
+
+# Month rows as left by the load of one day, kept per loaded day so that a
+# stopped run of daily loads resumes at the next day.
+ARRAY_METRICS_LOAD = T.StructType(ARRAY_METRICS.fields + [
+    T.StructField("loaded_day", T.DateType())])
+
+HOST_ACTIVITY_REDUCED_LOAD = T.StructType(HOST_ACTIVITY_REDUCED.fields + [
+    T.StructField("loaded_day", T.DateType())])

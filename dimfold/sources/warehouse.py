@@ -17,6 +17,7 @@ import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimfold.session import warehouse_dir
 from dimfold.sources import storage
@@ -102,6 +103,8 @@ class Warehouse:
             prev = (self.read_partitions(table, column, [values[i - 1]], schema)
                     if i > 0 else None)
             out = step(prev, value)
+            if column not in out.columns:
+                out = out.withColumn(column, F.lit(value))
             storage.write_partition(
                 out.select(*[f.name for f in schema.fields]), root, column, value)
         return self.read_partitions(table, column, values, schema)
