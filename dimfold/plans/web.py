@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dimfold.functions.times import parse_event_time
 from dimfold.operators import activity, checks, facts, reduced
-from dimfold.sources import schemas
+from dimfold.sources import schemas, storage
 from dimfold.sources.warehouse import Warehouse, empty
 
 MONTH = dt.date(2023, 1, 1)
@@ -84,7 +84,13 @@ def hits(wh: Warehouse) -> DataFrame:
 
 
 def hits_of_day(wh: Warehouse, day: dt.date) -> DataFrame:
-    return hits(wh).where(F.col("event_date") == F.lit(day))
+    """One day of hits, read from that date's partition folder alone."""
+    if not wh.exists(HITS_TABLE):
+        ingest(wh)
+    path = storage.partition_path(wh.path(HITS_TABLE), "event_date", day)
+    if not storage.exists(wh.spark, path):
+        return empty(wh.spark, HITS_SCHEMA)
+    return wh.read_partitions(HITS_TABLE, "event_date", [day], HITS_SCHEMA)
 
 
 def ingest_query(spark, data_dir: str) -> DataFrame:
