@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dimfold.functions.arrays import last_item, or_empty
 from dimfold.functions.tiers import quality_class
 from dimfold.operators import checks, cumulative, scd
+from dimfold.operators.tables import conform
 from dimfold.sources import schemas
 from dimfold.sources.warehouse import Warehouse, empty
 
@@ -126,13 +127,13 @@ def _wh(spark, data_dir) -> Warehouse:
 
 
 def write_backfill(wh: Warehouse) -> DataFrame:
-    return wh.write_partitioned(actors_backfill(wh.raw("actor_films")), BACKFILL_TABLE,
-                                "current_year")
+    """All snapshots, written partitioned by ``current_year`` (once per input)."""
+    return wh.build(BACKFILL_TABLE,
+                    lambda: conform(actors_backfill(wh.raw("actor_films")), schemas.ACTORS),
+                    "current_year", schemas.ACTORS)
 
 
 def backfill_table(wh: Warehouse) -> DataFrame:
-    if wh.exists(BACKFILL_TABLE):
-        return wh.read(BACKFILL_TABLE, schemas.ACTORS)
     return write_backfill(wh)
 
 

@@ -61,17 +61,18 @@ def build_fact(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def fact_table(wh: Warehouse) -> DataFrame:
-    if wh.exists(FACT_TABLE):
-        return wh.read(FACT_TABLE)
     return load_fact(wh)
 
 
 def load_fact(wh: Warehouse) -> DataFrame:
-    """Report repeated box-score keys, then write the fact table by season."""
-    details = wh.raw("game_details")
-    wh.write(checks.grain_violations(details, GRAIN), GRAIN_REPORT_TABLE)
-    fact = build_fact(details, wh.raw("games"))
-    return wh.write_partitioned(fact, FACT_TABLE, "dim_season")
+    """Report repeated box-score keys, then write the fact table by season
+    (once per input)."""
+    def make():
+        details = wh.raw("game_details")
+        wh.write(checks.grain_violations(details, GRAIN), GRAIN_REPORT_TABLE)
+        return build_fact(details, wh.raw("games"))
+
+    return wh.build(FACT_TABLE, make, "dim_season")
 
 
 def fact_load_query(spark, data_dir: str) -> DataFrame:
@@ -291,29 +292,27 @@ def edge_violations(e: DataFrame, v: DataFrame) -> DataFrame:
 
 
 def vertices_table(wh: Warehouse) -> DataFrame:
-    if wh.exists(VERTICES_TABLE):
-        return wh.read(VERTICES_TABLE)
     return write_vertices(wh)
 
 
 def edges_table(wh: Warehouse) -> DataFrame:
-    if wh.exists(EDGES_TABLE):
-        return wh.read(EDGES_TABLE)
     return write_edges(wh)
 
 
 def write_vertices(wh: Warehouse) -> DataFrame:
-    """Check key and domain, record the findings, write the vertex table."""
-    v = wh.write(all_vertices(wh), VERTICES_TABLE)
-    wh.write(vertex_violations(v), "vertices_violations")
+    """Write the vertex table and record what its key and domain reject."""
+    v = wh.build(VERTICES_TABLE, lambda: all_vertices(wh))
+    if not wh.exists("vertices_violations"):
+        wh.write(vertex_violations(v), "vertices_violations")
     return v
 
 
 def write_edges(wh: Warehouse) -> DataFrame:
-    """Check key, domain and dangling ends, record the findings, write the
-    edge table (partitioned by edge type)."""
-    e = wh.write_partitioned(all_edges(wh), EDGES_TABLE, "edge_type")
-    wh.write(edge_violations(e, vertices_table(wh)), "edges_violations")
+    """Write the edge table (partitioned by edge type) and record what its
+    key, domain and vertex references reject."""
+    e = wh.build(EDGES_TABLE, lambda: all_edges(wh), "edge_type")
+    if not wh.exists("edges_violations"):
+        wh.write(edge_violations(e, vertices_table(wh)), "edges_violations")
     return e
 
 

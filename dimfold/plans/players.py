@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dimfold.functions.arrays import last_item
 from dimfold.functions.tiers import CLASS_DOMAIN, scoring_class
 from dimfold.operators import checks, cumulative, scd
+from dimfold.operators.tables import conform
 from dimfold.sources import schemas, storage
 from dimfold.sources.warehouse import Warehouse, empty
 
@@ -72,15 +73,15 @@ def players_step(prev: DataFrame, season_rows: DataFrame, season: int) -> DataFr
 # -- tables ------------------------------------------------------------------
 
 def write_backfill(wh: Warehouse, start: int = START, end: int = END) -> DataFrame:
-    """Build all snapshots and write them partitioned by ``current_season``."""
-    df = players_backfill(wh.raw("player_seasons"), start, end)
-    return wh.write_partitioned(df, BACKFILL_TABLE, "current_season")
+    """All snapshots, written partitioned by ``current_season`` (once per input)."""
+    return wh.build(BACKFILL_TABLE,
+                    lambda: conform(players_backfill(wh.raw("player_seasons"), start, end),
+                                    schemas.PLAYERS),
+                    "current_season", schemas.PLAYERS)
 
 
 def backfill_table(wh: Warehouse) -> DataFrame:
     """The one-pass snapshots, built once per input and then read back."""
-    if wh.exists(BACKFILL_TABLE):
-        return wh.read(BACKFILL_TABLE, schemas.PLAYERS)
     return write_backfill(wh)
 
 

@@ -59,34 +59,33 @@ def parse_hits(raw: DataFrame) -> DataFrame:
 
 def ingest(wh: Warehouse) -> DataFrame:
     """Parse raw hits; quarantine rows whose time is NULL or unparseable and
-    write the others partitioned by event date.
+    write the others partitioned by event date (once per input).
 
     Rows are sorted by date within each task before the write, so every
     task writes one file per date it holds, with no extra shuffle.
     """
-    parsed = parse_hits(wh.raw("web_events"))
-    bad = parsed.where(F.col("_reason").isNotNull()).select(
-        "url", "referrer", "user_id", "device_id", "host",
-        F.col("_raw_time").alias("event_time"), F.col("_reason").alias("reason"))
-    wh.write(bad, QUARANTINE_TABLE)
-    good = (parsed.where(F.col("_reason").isNull()).drop("_raw_time", "_reason")
-            .sortWithinPartitions("event_date"))
-    return wh.write_partitioned(good, HITS_TABLE, "event_date")
+    def make():
+        parsed = parse_hits(wh.raw("web_events"))
+        bad = parsed.where(F.col("_reason").isNotNull()).select(
+            "url", "referrer", "user_id", "device_id", "host",
+            F.col("_raw_time").alias("event_time"), F.col("_reason").alias("reason"))
+        wh.write(bad, QUARANTINE_TABLE)
+        return (parsed.where(F.col("_reason").isNull()).drop("_raw_time", "_reason")
+                .sortWithinPartitions("event_date"))
+
+    return wh.build(HITS_TABLE, make, "event_date", schemas.WEB_HITS)
 
 
 HITS_SCHEMA = schemas.WEB_HITS
 
 
 def hits(wh: Warehouse) -> DataFrame:
-    if wh.exists(HITS_TABLE):
-        return wh.read(HITS_TABLE, HITS_SCHEMA)
     return ingest(wh)
 
 
 def hits_of_day(wh: Warehouse, day: dt.date) -> DataFrame:
     """One day of hits, read from that date's partition folder alone."""
-    if not wh.exists(HITS_TABLE):
-        ingest(wh)
+    ingest(wh)
     path = storage.partition_path(wh.path(HITS_TABLE), "event_date", day)
     if not storage.exists(wh.spark, path):
         return empty(wh.spark, HITS_SCHEMA)
@@ -99,7 +98,7 @@ def ingest_query(spark, data_dir: str) -> DataFrame:
 
 def devices_dedup_query(spark, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return wh.write(facts.deduplicate(wh.raw("devices"), ["device_id"]), DEVICES_TABLE)
+    return wh.build(DEVICES_TABLE, lambda: facts.deduplicate(wh.raw("devices"), ["device_id"]))
 
 
 def devices_conflicts_query(spark, data_dir: str) -> DataFrame:
@@ -178,9 +177,9 @@ def users_by_steps_query(spark, data_dir: str) -> DataFrame:
 def users_backfill_query(spark, data_dir: str, start: dt.date = MONTH,
                          end: dt.date = LAST_DAY) -> DataFrame:
     wh = _wh(spark, data_dir)
-    snaps = activity.datelist_backfill(active_users(hits(wh)), ["user_id"], "date_active",
-                                       "dates_active", "date", start, end)
-    return wh.write_partitioned(snaps, "users_cumulated_backfill", "date")
+    return wh.build("users_cumulated_backfill", lambda: activity.datelist_backfill(
+        active_users(hits(wh)), ["user_id"], "date_active", "dates_active", "date", start, end),
+        "date", schemas.USERS_CUMULATED)
 
 
 def users_bitmap(wh: Warehouse, day: dt.date = LAST_DAY) -> DataFrame:
@@ -386,9 +385,9 @@ def array_metrics_backfill(wh: Warehouse) -> DataFrame:
 
 def array_metrics_backfill_query(spark, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    out = array_metrics_backfill(wh)
-    wh.write_partitioned(out, "array_metrics_backfill", ["month_start", "metric_name"])
-    return wh.read("array_metrics_backfill", schemas.ARRAY_METRICS).select(
+    table = wh.build("array_metrics_backfill", lambda: array_metrics_backfill(wh),
+                     ["month_start", "metric_name"], schemas.ARRAY_METRICS)
+    return table.select(
         "user_id", "month_start", "metric_name", "metric_array")
 
 
@@ -437,8 +436,9 @@ def host_reduced_backfill(wh: Warehouse) -> DataFrame:
 
 def host_reduced_backfill_query(spark, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    wh.write_partitioned(host_reduced_backfill(wh), "host_activity_reduced_backfill", "month")
-    return wh.read("host_activity_reduced_backfill", schemas.HOST_ACTIVITY_REDUCED).select(
+    table = wh.build("host_activity_reduced_backfill", lambda: host_reduced_backfill(wh),
+                     "month", schemas.HOST_ACTIVITY_REDUCED)
+    return table.select(
         "month", "host", "hit_array", "unique_visitors")
 
 

@@ -70,6 +70,21 @@ class Warehouse:
         storage.mark_complete(self.spark, self.path(table))
         return self.read(table, df.schema)
 
+    def build(self, table: str, make: Callable[[], DataFrame],
+              partition_by: str | list[str] | None = None, schema=None) -> DataFrame:
+        """The table, written by ``make()`` unless a complete copy built from
+        this same input already exists.
+
+        Reusing the complete copy keeps files that other readers may still
+        be scanning, and a resumed job skips work already done.
+        """
+        if self.exists(table):
+            return self.read(table, schema)
+        df = make()
+        if partition_by is None:
+            return self.write(df, table)
+        return self.write_partitioned(df, table, partition_by)
+
     def read(self, table: str, schema=None) -> DataFrame:
         return storage.read_table_at(self.spark, self.path(table), schema)
 

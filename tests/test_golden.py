@@ -172,3 +172,15 @@ def test_player_vertices_count_repeats(spark):
     got = {r.identifier: r.p for r in v.select("identifier", props.alias("p")).collect()}
     assert got["9"].number_of_games == 3 and got["9"].total_points == 26
     assert got["10"].teams == [100, 200] and got["11"].total_points is None
+
+
+def test_upsert_and_conform(spark):
+    from dimfold.operators.tables import conform, upsert
+    target = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, v int, w string")
+    updates = spark.createDataFrame([("b", 5), ("c", 7)], "k string, v int")
+    got = sorted(tuple(r) for r in upsert(target, updates, ["k"], ["v"]).collect())
+    assert got == [("a", 1, "x"), ("b", 5, "y"), ("c", 7, None)]
+    out = conform(spark.createDataFrame([(1, "2")], "b int, a string"),
+                  T.StructType([T.StructField("a", T.IntegerType()),
+                                T.StructField("b", T.LongType())]))
+    assert out.dtypes == [("a", "int"), ("b", "bigint")] and tuple(out.first()) == (2, 1)
