@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimfold.functions.arrays import last_item
@@ -288,3 +288,22 @@ def season_dimension_run(spark, data_dir: str, season: int = END) -> DataFrame:
     return (snap.select(F.lit("players").alias("target"))
             .unionByName(hist.select(F.lit("players_scd").alias("target")))
             .groupBy("target").agg(F.count(F.lit(1)).alias("row_count")))
+
+
+LEADERS_PER_SEASON = 10
+
+
+def season_leaders(player_seasons: DataFrame, top: int = LEADERS_PER_SEASON) -> DataFrame:
+    """The ``top`` scorers of each season by points per game (ties share a
+    rank, so a season can list more than ``top`` players; NULL points never
+    rank).  Spark keeps only the leading rows of each season on both sides
+    of the shuffle, so a crowded season never moves whole."""
+    w = Window.partitionBy("season").orderBy(F.desc("pts"))
+    ranked = (player_seasons.where(F.col("pts").isNotNull())
+              .select("season", "player_name", "pts", F.rank().over(w).alias("rank")))
+    return ranked.where(F.col("rank") <= top).select(
+        "season", F.col("rank").cast("int").alias("rank"), "player_name", "pts")
+
+
+def season_leaders_query(spark, data_dir: str) -> DataFrame:
+    return season_leaders(_wh(spark, data_dir).raw("player_seasons"))

@@ -462,3 +462,22 @@ def daily_activity_run(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFra
     for c in counts[1:]:
         out = out.unionByName(c)
     return out.groupBy("target").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def retention_cohorts(snapshot: DataFrame) -> DataFrame:
+    """Users by first active day (cohort) and days since it, from one
+    date-list snapshot: how many of each cohort were active N days later.
+    Each list is oldest last, so the cohort day is its last element; the
+    work is one explode per user and one aggregation, no join."""
+    first = F.element_at(F.col("dates_active"), -1)
+    per_day = snapshot.select(first.alias("cohort_date"),
+                              F.explode("dates_active").alias("active_date"))
+    return (per_day.groupBy("cohort_date",
+                            F.datediff("active_date", "cohort_date").alias("days_since"))
+            .agg(F.count(F.lit(1)).alias("users"))
+            .select("cohort_date", F.col("days_since").cast("int").alias("days_since"),
+                    "users"))
+
+
+def retention_cohorts_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    return retention_cohorts(users_snapshot(_wh(spark, data_dir), day))

@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Session settings every job relies on: adaptive execution (coalescing,
-# skew-join splitting), UTC so dates never shift, and no web UI.
+# Session settings every job relies on: adaptive execution (coalescing small
+# shuffle partitions, splitting skewed join partitions, broadcasting only
+# sides it has measured), UTC so dates never shift, dynamic partition
+# overwrite so a load replaces only its own partitions, RocksDB for
+# streaming state that outgrows memory, and no web UI.  Shuffle partitions
+# start high and adaptive execution coalesces them to the data.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 WAREHOUSE_CONF = "dimfold.warehouse.dir"

@@ -25,17 +25,17 @@ from dimfold.sources.tables import read_table
 
 
 def input_digest(spark: SparkSession, data_dir: str) -> str:
-    """Short digest of the names, sizes and times of the files under
-    ``data_dir``; it changes whenever the input does."""
+    """Short digest of the input folder: the names, sizes and times of its
+    entries, plus its total size and file count (one summary call, which a
+    distributed file system answers without listing every file)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(data_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(path, True)
-    entries = []
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    summary = fs.getContentSummary(path)
+    entries = [f"{st.getPath().getName()}|{st.getLen()}|{st.getModificationTime()}"
+               for st in fs.listStatus(path)]
     entries.sort()
+    entries.append(f"{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}")
     digest = hashlib.sha1("\n".join([data_dir, *entries]).encode()).hexdigest()
     return digest[:16]
 
