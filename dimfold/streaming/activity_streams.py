@@ -9,7 +9,7 @@ resumes at the first unfinished micro-batch.  Two exactly-once patterns:
   by the batch id, overwritten on replay; results recombine the partials
   (sums, distinct sets), and changed month rows are rewritten from them.
 
-No watermark drops late rows: every contract here keeps late hits in
+No watermark drops late rows: every load here keeps late hits in
 their own day and month.
 """
 

@@ -177,3 +177,14 @@ def test_plans_stay_in_the_jvm(spark, odd_dir):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_backfill_with_latest_attributes_equals_steps(spark, odd_dir):
+    from dimfold.operators import cumulative
+    src = spark.read.parquet(f"{odd_dir}/player_seasons.parquet")
+    latest = cumulative.cumulate_backfill(
+        src, players.KEYS, "season", players.ATTRS, players.STATS, players.START,
+        players.END, players._derive, history="season_stats", out_period="current_season",
+        policy="latest")
+    stepped = players.snapshots_by_steps_query(spark, odd_dir)
+    assert same_rows(latest.select(*stepped.columns), stepped)
