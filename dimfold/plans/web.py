@@ -85,7 +85,8 @@ def hits(wh: Warehouse) -> DataFrame:
 
 def hits_of_day(wh: Warehouse, day: dt.date) -> DataFrame:
     """One day of hits, read from that date's partition folder alone."""
-    ingest(wh)
+    if not wh.exists(HITS_TABLE):
+        ingest(wh)
     path = storage.partition_path(wh.path(HITS_TABLE), "event_date", day)
     if not storage.exists(wh.spark, path):
         return empty(wh.spark, HITS_SCHEMA)
