@@ -75,8 +75,16 @@ def load_fact(wh: Warehouse) -> DataFrame:
     return wh.build(FACT_TABLE, make, "dim_season")
 
 
+FACT_COLUMNS = ["dim_game_date", "dim_season", "dim_game_id", "dim_team_id", "dim_player_id",
+                "dim_player_name", "dim_start_position", "dim_is_playing_at_home",
+                "dim_did_not_play", "dim_did_not_dress", "dim_not_with_team", "m_minutes",
+                *["m_turnovers" if c == "TO" else f"m_{c}" for c in MEASURES]]
+
+
 def fact_load_query(spark, data_dir: str) -> DataFrame:
-    return load_fact(_wh(spark, data_dir))
+    """The fact table in its declared column order (the season partition
+    column comes back last from storage)."""
+    return load_fact(_wh(spark, data_dir)).select(*FACT_COLUMNS)
 
 
 def grain_check_query(spark, data_dir: str) -> DataFrame:
