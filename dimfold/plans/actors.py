@@ -47,6 +47,7 @@ def yearly(actor_films: DataFrame) -> DataFrame:
 
 
 def yearly_stats(actor_films: DataFrame) -> DataFrame:
+    """Films, mean rating and quality class per actor and year."""
     return yearly(actor_films).select(
         "actorid", "year", "films", "avg_rating",
         quality_class(F.col("avg_rating")).alias("quality_class"))
@@ -134,14 +135,17 @@ def write_backfill(wh: Warehouse) -> DataFrame:
 
 
 def backfill_table(wh: Warehouse) -> DataFrame:
+    """The one-pass snapshots, built once per input and then read back."""
     return write_backfill(wh)
 
 
 def cumulative_backfill_query(spark, data_dir: str) -> DataFrame:
+    """All actors snapshots in one pass, written by year."""
     return write_backfill(_wh(spark, data_dir))
 
 
 def cumulative_step_query(spark, data_dir: str, year: int = END) -> DataFrame:
+    """Actors snapshot ``year`` after one yearly step per year from 1970."""
     wh = _wh(spark, data_dir)
     src = wh.raw("actor_films")
 
@@ -154,6 +158,7 @@ def cumulative_step_query(spark, data_dir: str, year: int = END) -> DataFrame:
 
 
 def history_backfill_query(spark, data_dir: str, as_of: int = END) -> DataFrame:
+    """Dated type-2 history of the actors as of ``as_of``, written."""
     wh = _wh(spark, data_dir)
     hist = history_backfill(backfill_table(wh), as_of)
     return wh.write_partitioned(hist, SCD_TABLE, "current_year").where(
@@ -161,6 +166,7 @@ def history_backfill_query(spark, data_dir: str, as_of: int = END) -> DataFrame:
 
 
 def history_incremental_query(spark, data_dir: str, year: int = END) -> DataFrame:
+    """Actors history as of ``year``: version ``year - 1`` advanced by one step."""
     wh = _wh(spark, data_dir)
     snaps = backfill_table(wh)
     out = history_step(history_backfill(snaps, year - 1),
@@ -170,25 +176,30 @@ def history_incremental_query(spark, data_dir: str, year: int = END) -> DataFram
 
 
 def snapshot_unnest_query(spark, data_dir: str, year: int = END) -> DataFrame:
+    """The latest actors snapshot turned back into one row per film."""
     snap = backfill_table(_wh(spark, data_dir)).where(F.col("current_year") == year)
     return cumulative.unnest_history(snap, KEYS, "films").select(
         "actorid", "filmid", "year", "film", "votes", "rating")
 
 
 def rating_ratio_query(spark, data_dir: str, year: int = END) -> DataFrame:
+    """Latest against first film rating per actor."""
     snap = backfill_table(_wh(spark, data_dir)).where(F.col("current_year") == year)
     return cumulative.first_last_ratio(snap, KEYS, "films", "rating", "first_rating",
                                        "latest_rating", "ratio")
 
 
 def quality_transitions_query(spark, data_dir: str, as_of: int = END) -> DataFrame:
+    """Counts of class changes between consecutive history rows."""
     return quality_transitions(history_backfill(backfill_table(_wh(spark, data_dir)), as_of))
 
 
 def yearly_stats_query(spark, data_dir: str) -> DataFrame:
+    """Films, mean rating and quality class per actor and year."""
     return yearly_stats(_wh(spark, data_dir).raw("actor_films"))
 
 
 def grain_check_query(spark, data_dir: str) -> DataFrame:
+    """Credits that repeat an (actorid, filmid) pair."""
     return checks.grain_violations(_wh(spark, data_dir).raw("actor_films"),
                                    ["actorid", "filmid"])

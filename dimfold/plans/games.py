@@ -35,6 +35,7 @@ def _wh(spark, data_dir) -> Warehouse:
 # -- fact table ----------------------------------------------------------------
 
 def dedup_details(details: DataFrame) -> DataFrame:
+    """One whole box-score row per (game, team, player)."""
     return facts.deduplicate(details, GRAIN)
 
 
@@ -61,6 +62,7 @@ def build_fact(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def fact_table(wh: Warehouse) -> DataFrame:
+    """The fact table, built once per input and then read back."""
     return load_fact(wh)
 
 
@@ -88,14 +90,17 @@ def fact_load_query(spark, data_dir: str) -> DataFrame:
 
 
 def grain_check_query(spark, data_dir: str) -> DataFrame:
+    """Box-score keys found on more than one row."""
     return checks.grain_violations(_wh(spark, data_dir).raw("game_details"), GRAIN)
 
 
 def dedup_query(spark, data_dir: str) -> DataFrame:
+    """The box score with one whole row per (game, team, player)."""
     return dedup_details(_wh(spark, data_dir).raw("game_details"))
 
 
 def home_summary_query(spark, data_dir: str) -> DataFrame:
+    """Games, points and not-with-team games per player name and venue."""
     return facts.fact_summary(fact_table(_wh(spark, data_dir)),
                               ["dim_player_name", "dim_is_playing_at_home"], "m_pts",
                               "dim_not_with_team", "num_games", "total_points", "bailed",
@@ -103,6 +108,7 @@ def home_summary_query(spark, data_dir: str) -> DataFrame:
 
 
 def career_totals_query(spark, data_dir: str) -> DataFrame:
+    """Career totals per player from the fact table."""
     fact = fact_table(_wh(spark, data_dir))
     played = F.col("m_pts").isNotNull()
     return fact.groupBy(F.col("dim_player_id").alias("player_id")).agg(
@@ -117,6 +123,7 @@ def career_totals_query(spark, data_dir: str) -> DataFrame:
 
 
 def season_averages_query(spark, data_dir: str) -> DataFrame:
+    """Per-game averages per player and season over played rows."""
     fact = fact_table(_wh(spark, data_dir)).where(F.col("m_pts").isNotNull())
     return fact.groupBy(F.col("dim_player_id").alias("player_id"),
                         F.col("dim_season").alias("season")).agg(
@@ -156,6 +163,7 @@ def team_records(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def team_records_query(spark, data_dir: str) -> DataFrame:
+    """Wins, losses and win share per team and season."""
     wh = _wh(spark, data_dir)
     return team_records(wh.raw("games"), wh.raw("teams"))
 
@@ -183,11 +191,13 @@ def score_reconciliation_query(spark, data_dir: str) -> DataFrame:
 
 
 def comment_flags_query(spark, data_dir: str) -> DataFrame:
+    """Did-not-play, did-not-dress and not-with-team flags of every box-score row."""
     details = _wh(spark, data_dir).raw("game_details").select(*GRAIN, "comment")
     return facts.marker_flags(details, "comment", COMMENT_MARKERS)
 
 
 def clock_minutes_query(spark, data_dir: str) -> DataFrame:
+    """Every distinct minutes text with its value in minutes."""
     texts = (_wh(spark, data_dir).raw("game_details").select("min")
              .where(F.col("min").isNotNull()).distinct())
     return texts.select("min", clock_minutes(F.col("min")).alias("minutes"))
@@ -203,6 +213,7 @@ PLAYER_PROPS = ("STRUCT<player_name: STRING, number_of_games: BIGINT, total_poin
 
 
 def game_vertices(games: DataFrame) -> DataFrame:
+    """One game vertex per game: scores and winning team."""
     winner = F.when(F.col("home_team_wins") == 1, F.col("home_team_id")).otherwise(
         F.col("visitor_team_id"))
     return graph.vertices(games, F.col("game_id"), "game",
@@ -223,6 +234,7 @@ def player_vertices(details: DataFrame) -> DataFrame:
 
 
 def team_vertices(teams: DataFrame) -> DataFrame:
+    """One team vertex per team_id."""
     one = facts.deduplicate(teams, ["team_id"])
     return graph.vertices(one, F.col("team_id"), "team",
                           {"abbreviation": F.col("abbreviation"),
@@ -236,6 +248,7 @@ def player_game_rows(details: DataFrame) -> DataFrame:
 
 
 def plays_in_edges(details: DataFrame) -> DataFrame:
+    """One plays_in edge per (player, game)."""
     rows = player_game_rows(details)
     return graph.edges(rows, F.col("player_id"), "player", F.col("game_id"), "game",
                        "plays_in",
@@ -262,6 +275,7 @@ def player_pair_edges(details: DataFrame) -> DataFrame:
 
 
 def plays_on_edges(details: DataFrame, games: DataFrame) -> DataFrame:
+    """One plays_on edge per (player, team): seasons and games together."""
     rows = details.select("player_id", "team_id", "game_id").join(
         games.select("game_id", "season"), "game_id", "inner")
     agg = rows.groupBy("player_id", "team_id").agg(
@@ -273,23 +287,27 @@ def plays_on_edges(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def all_vertices(wh: Warehouse) -> DataFrame:
+    """Game, player and team vertices in one table."""
     return graph.union_all([game_vertices(wh.raw("games")),
                             player_vertices(wh.raw("game_details")),
                             team_vertices(wh.raw("teams"))])
 
 
 def all_edges(wh: Warehouse) -> DataFrame:
+    """plays_in, player-pair and plays_on edges in one table."""
     details = wh.raw("game_details")
     return graph.union_all([plays_in_edges(details), player_pair_edges(details),
                             plays_on_edges(details, wh.raw("games"))])
 
 
 def vertex_violations(v: DataFrame) -> DataFrame:
+    """What the vertex key and type domain reject."""
     return checks.constraint_violations(v, "vertices", ["identifier", "type"],
                                         {"type": VERTEX_TYPES})
 
 
 def edge_violations(e: DataFrame, v: DataFrame) -> DataFrame:
+    """What the edge key, type domain and vertex references reject."""
     keyed = checks.constraint_violations(e, "edges", graph.EDGE_KEY,
                                          {"edge_type": EDGE_TYPES})
     dangling = checks.dangling_references(
@@ -300,10 +318,12 @@ def edge_violations(e: DataFrame, v: DataFrame) -> DataFrame:
 
 
 def vertices_table(wh: Warehouse) -> DataFrame:
+    """The vertex table, built once per input and then read back."""
     return write_vertices(wh)
 
 
 def edges_table(wh: Warehouse) -> DataFrame:
+    """The edge table, built once per input and then read back."""
     return write_edges(wh)
 
 
@@ -325,40 +345,49 @@ def write_edges(wh: Warehouse) -> DataFrame:
 
 
 def vertices_assemble_query(spark, data_dir: str) -> DataFrame:
+    """The vertex table, checked and written."""
     return write_vertices(_wh(spark, data_dir))
 
 
 def edges_assemble_query(spark, data_dir: str) -> DataFrame:
+    """The edge table, checked and written."""
     return write_edges(_wh(spark, data_dir)).select(*graph.EDGE_COLUMNS)
 
 
 def graph_violations_query(spark, data_dir: str) -> DataFrame:
+    """Key, domain and dangling-end findings on the graph tables."""
     wh = _wh(spark, data_dir)
     v, e = vertices_table(wh), edges_table(wh)
     return vertex_violations(v).unionByName(edge_violations(e, v))
 
 
 def game_vertices_query(spark, data_dir: str) -> DataFrame:
+    """Game vertices."""
     return game_vertices(_wh(spark, data_dir).raw("games"))
 
 
 def player_vertices_query(spark, data_dir: str) -> DataFrame:
+    """Player vertices."""
     return player_vertices(_wh(spark, data_dir).raw("game_details"))
 
 
 def team_vertices_query(spark, data_dir: str) -> DataFrame:
+    """Team vertices."""
     return team_vertices(_wh(spark, data_dir).raw("teams"))
 
 
 def plays_in_edges_query(spark, data_dir: str) -> DataFrame:
+    """plays_in edges."""
     return plays_in_edges(_wh(spark, data_dir).raw("game_details"))
 
 
 def player_pair_edges_query(spark, data_dir: str) -> DataFrame:
+    """shares_team and plays_against edges."""
     return player_pair_edges(_wh(spark, data_dir).raw("game_details"))
 
 
 def plays_on_edges_query(spark, data_dir: str) -> DataFrame:
+    """plays_on edges."""
     wh = _wh(spark, data_dir)
     return plays_on_edges(wh.raw("game_details"), wh.raw("games"))
 
@@ -432,6 +461,7 @@ def teammate_counts_query(spark, data_dir: str) -> DataFrame:
 
 
 def teammate_components_query(spark, data_dir: str) -> DataFrame:
+    """Smallest player id reachable over shares_team edges, per player."""
     wh = _wh(spark, data_dir)
     checkpoint_dir(spark)
     details = wh.raw("game_details")

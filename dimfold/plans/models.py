@@ -66,6 +66,7 @@ ACTOR_FEATURES = ["n_films", "n_years", "mean_rating", "last_year_rating", "year
 
 
 def _classifier(features, label_col: str, max_iter: int = 50) -> Pipeline:
+    """Label indexing, feature vector and multinomial logistic regression."""
     indexer = StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="keep")
     return Pipeline(stages=[
         indexer,
@@ -101,6 +102,7 @@ def actor_next_year_class(wh: Warehouse, last_year: int = actors.END) -> DataFra
 
 
 def actor_next_year_class_query(spark, data_dir: str) -> DataFrame:
+    """Predicted next-year class of every actor of the latest snapshot."""
     return actor_next_year_class(Warehouse(spark, data_dir))
 
 
@@ -156,4 +158,5 @@ def game_outcome(wh: Warehouse) -> DataFrame:
 
 
 def game_outcome_query(spark, data_dir: str) -> DataFrame:
+    """Held-out games with the predicted home win and its probability."""
     return game_outcome(Warehouse(spark, data_dir))

@@ -98,11 +98,13 @@ def snapshots_by_steps(wh: Warehouse, until: int = END, start: int = START) -> D
 
 
 def scd_backfill(snapshots: DataFrame, as_of: int) -> DataFrame:
+    """Type-2 history of scoring_class and is_active up to ``as_of``."""
     return scd.scd2_backfill(snapshots, KEYS, "current_season", TRACKED, as_of,
                              "start_season", "end_season", "current_season")
 
 
 def scd_step(history: DataFrame, snapshot: DataFrame, season: int) -> DataFrame:
+    """Advance a players history as of ``season - 1`` by snapshot ``season``."""
     return scd.scd2_step(history, snapshot, KEYS, TRACKED, season,
                          "start_season", "end_season", "current_season")
 
@@ -128,19 +130,23 @@ def _wh(spark, data_dir) -> Warehouse:
 
 
 def cumulative_backfill_query(spark, data_dir: str) -> DataFrame:
+    """All players snapshots 1996..2022 in one pass, written by season."""
     return write_backfill(_wh(spark, data_dir))
 
 
 def cumulative_step_query(spark, data_dir: str, season: int = END) -> DataFrame:
+    """Players snapshot ``season`` after one seasonal step per season from 1996."""
     wh = _wh(spark, data_dir)
     return snapshots_by_steps(wh, season).where(F.col("current_season") == season)
 
 
 def snapshots_by_steps_query(spark, data_dir: str) -> DataFrame:
+    """Every players snapshot 1996..2022, each written by its seasonal step."""
     return snapshots_by_steps(_wh(spark, data_dir), END)
 
 
 def scd_backfill_query(spark, data_dir: str, as_of: int = SCD_AS_OF) -> DataFrame:
+    """Players type-2 history as of ``as_of``, collapsed from the snapshots and written."""
     wh = _wh(spark, data_dir)
     hist = scd_backfill(backfill_table(wh).where(F.col("current_season") <= as_of), as_of)
     return wh.write_partitioned(hist, SCD_TABLE, "current_season").where(
@@ -152,6 +158,7 @@ def _scd_as_of(wh: Warehouse, as_of: int) -> DataFrame:
 
 
 def scd_incremental_query(spark, data_dir: str, season: int = END) -> DataFrame:
+    """Players history as of ``season``: version ``season - 1`` advanced by one step."""
     wh = _wh(spark, data_dir)
     snap = backfill_table(wh).where(F.col("current_season") == season)
     out = scd_step(_scd_as_of(wh, season - 1), snap, season)
@@ -160,10 +167,12 @@ def scd_incremental_query(spark, data_dir: str, season: int = END) -> DataFrame:
 
 
 def scd_by_steps_query(spark, data_dir: str) -> DataFrame:
+    """Players history as of 2022 by a 1996 backfill and one step per season."""
     return scd_versions(_wh(spark, data_dir), END).where(F.col("current_season") == END)
 
 
 def scd_change_classes_query(spark, data_dir: str, season: int = END) -> DataFrame:
+    """Unchanged / changed / new / missing players between history and snapshot."""
     wh = _wh(spark, data_dir)
     snap = backfill_table(wh).where(F.col("current_season") == season)
     return scd.scd2_changes(_scd_as_of(wh, season - 1), snap, KEYS, TRACKED, season,
@@ -171,31 +180,37 @@ def scd_change_classes_query(spark, data_dir: str, season: int = END) -> DataFra
 
 
 def scd_expand_query(spark, data_dir: str) -> DataFrame:
+    """The 2022 history expanded back to one row per player and season."""
     hist = _scd_as_of(_wh(spark, data_dir), END)
     return scd.scd2_expand(hist, KEYS, TRACKED, "start_season", "end_season", "season")
 
 
 def scd_as_of_lookup_query(spark, data_dir: str, season: int = 2005) -> DataFrame:
+    """Each player's tracked values in ``season`` as recorded by the history."""
     hist = _scd_as_of(_wh(spark, data_dir), END)
     return scd.scd2_as_of(hist, KEYS, TRACKED, "start_season", "end_season", season)
 
 
 def change_flags_query(spark, data_dir: str) -> DataFrame:
+    """Snapshot rows whose tracked values differ from the previous season's."""
     snaps = backfill_table(_wh(spark, data_dir)).select(*KEYS, "current_season", *TRACKED)
     return scd.change_flags(snaps, KEYS, "current_season", TRACKED)
 
 
 def streaks_query(spark, data_dir: str) -> DataFrame:
+    """Run number of each snapshot row within its player's history."""
     snaps = backfill_table(_wh(spark, data_dir)).select(*KEYS, "current_season", *TRACKED)
     return scd.streak_ids(snaps, KEYS, "current_season", TRACKED).select(
         *KEYS, "current_season", "streak_id")
 
 
 def snapshot_counts_query(spark, data_dir: str) -> DataFrame:
+    """Rows per snapshot season: every player seen so far."""
     return checks.snapshot_counts(backfill_table(_wh(spark, data_dir)), "current_season")
 
 
 def constraint_violations_query(spark, data_dir: str) -> DataFrame:
+    """Key and domain findings on the players snapshots and history."""
     wh = _wh(spark, data_dir)
     dim = checks.constraint_violations(backfill_table(wh), "players",
                                        [*KEYS, "current_season"],
@@ -219,15 +234,18 @@ def snapshot_lookup(snapshots: DataFrame, season: int, names: Sequence[str]) ->
 
 def snapshot_lookup_query(spark, data_dir: str, season: int = 2001,
                           names: Sequence[str] = DEFAULT_LOOKUP_NAMES) -> DataFrame:
+    """Snapshot rows of ``season`` for the given player names."""
     return snapshot_lookup(backfill_table(_wh(spark, data_dir)), season, names)
 
 
 def history_unnest_query(spark, data_dir: str, season: int = END) -> DataFrame:
+    """The latest snapshot turned back into one row per player and season."""
     snap = backfill_table(_wh(spark, data_dir)).where(F.col("current_season") == season)
     return cumulative.unnest_history(snap, KEYS, "season_stats")
 
 
 def improvement_ratio_query(spark, data_dir: str, season: int = END) -> DataFrame:
+    """Latest against first points per game, best first (NULLs first)."""
     snap = backfill_table(_wh(spark, data_dir)).where(F.col("current_season") == season)
     return (cumulative.first_last_ratio(snap, KEYS, "season_stats", "pts", "first_pts",
                                         "latest_pts", "improvement")
@@ -235,17 +253,20 @@ def improvement_ratio_query(spark, data_dir: str, season: int = END) -> DataFram
 
 
 def scoring_tiers_query(spark, data_dir: str) -> DataFrame:
+    """Scoring class of every player_seasons row."""
     src = _wh(spark, data_dir).raw("player_seasons")
     return src.select("player_name", "season", "pts",
                       scoring_class(F.col("pts")).alias("scoring_class"))
 
 
 def static_attributes_query(spark, data_dir: str) -> DataFrame:
+    """Each fixed attribute's latest non-NULL value per player."""
     src = _wh(spark, data_dir).raw("player_seasons")
     return cumulative.static_attributes(src, KEYS, ATTRS, "season", policy="latest")
 
 
 def season_spine_query(spark, data_dir: str, start: int = START, end: int = END) -> DataFrame:
+    """One row per player and season from the first season on, with played."""
     src = _wh(spark, data_dir).raw("player_seasons")
     return cumulative.period_spine(src, KEYS, "season", start, end)
 
@@ -306,4 +327,5 @@ def season_leaders(player_seasons: DataFrame, top: int = LEADERS_PER_SEASON) ->
 
 
 def season_leaders_query(spark, data_dir: str) -> DataFrame:
+    """Top scorers of each season."""
     return season_leaders(_wh(spark, data_dir).raw("player_seasons"))

@@ -80,6 +80,7 @@ HITS_SCHEMA = schemas.WEB_HITS
 
 
 def hits(wh: Warehouse) -> DataFrame:
+    """The typed hit table, ingested once per input."""
     return ingest(wh)
 
 
@@ -94,15 +95,18 @@ def hits_of_day(wh: Warehouse, day: dt.date) -> DataFrame:
 
 
 def ingest_query(spark, data_dir: str) -> DataFrame:
+    """Typed hits by event date, with unparseable rows quarantined."""
     return ingest(_wh(spark, data_dir))
 
 
 def devices_dedup_query(spark, data_dir: str) -> DataFrame:
+    """One whole devices row per device_id, written."""
     wh = _wh(spark, data_dir)
     return wh.build(DEVICES_TABLE, lambda: facts.deduplicate(wh.raw("devices"), ["device_id"]))
 
 
 def devices_conflicts_query(spark, data_dir: str) -> DataFrame:
+    """Devices whose rows disagree, with their browser types."""
     devices = _wh(spark, data_dir).raw("devices")
     cols = [c for c in devices.columns]
     return (devices.groupBy("device_id")
@@ -113,6 +117,7 @@ def devices_conflicts_query(spark, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates_query(spark, data_dir: str) -> DataFrame:
+    """Hits delivered more than once as identical rows."""
     raw = _wh(spark, data_dir).raw("web_events")
     cols = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
     return checks.grain_violations(raw, cols, "copies")
@@ -141,19 +146,23 @@ def with_browser(pairs: DataFrame, devices: DataFrame) -> DataFrame:
 # -- users ---------------------------------------------------------------------
 
 def user_text(col: str = "user_id"):
+    """A user id as its decimal digits (ids exceed 64 bits)."""
     return F.col(col).cast("string")
 
 
 def active_users(h: DataFrame) -> DataFrame:
+    """Distinct (user, day) of hits by known users."""
     return activity.daily_active(h.withColumn("user_id", user_text()), ["user_id"],
                                  "event_date", "date_active")
 
 
 def daily_active_users_query(spark, data_dir: str) -> DataFrame:
+    """Distinct active users per day."""
     return active_users(hits(_wh(spark, data_dir)))
 
 
 def users_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH) -> DataFrame:
+    """Daily users date-list snapshots ``start..until``, one step per day."""
     def step(prev, day):
         prev = prev if prev is not None else empty(wh.spark, schemas.USERS_CUMULATED)
         today = active_users(hits_of_day(wh, day))
@@ -164,19 +173,23 @@ def users_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH
 
 
 def users_snapshot(wh: Warehouse, day: dt.date = LAST_DAY) -> DataFrame:
+    """The users date-list snapshot of ``day``."""
     return users_chain(wh, day).where(F.col("date") == F.lit(day))
 
 
 def users_step_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """The users date list of ``day`` after daily steps from the 1st."""
     return users_snapshot(_wh(spark, data_dir), day)
 
 
 def users_by_steps_query(spark, data_dir: str) -> DataFrame:
+    """Every daily users date-list snapshot of the month."""
     return users_chain(_wh(spark, data_dir), LAST_DAY)
 
 
 def users_backfill_query(spark, data_dir: str, start: dt.date = MONTH,
                          end: dt.date = LAST_DAY) -> DataFrame:
+    """Every daily users date-list snapshot of the month in one pass."""
     wh = _wh(spark, data_dir)
     return wh.build("users_cumulated_backfill", lambda: activity.datelist_backfill(
         active_users(hits(wh)), ["user_id"], "date_active", "dates_active", "date", start, end),
@@ -184,22 +197,26 @@ def users_backfill_query(spark, data_dir: str, start: dt.date = MONTH,
 
 
 def users_bitmap(wh: Warehouse, day: dt.date = LAST_DAY) -> DataFrame:
+    """Each user's trailing 30 days as an integer, bit string and flags."""
     snap = users_snapshot(wh, day)
     return snap.select("user_id", *activity.bitmap_columns(
         F.col("dates_active"), F.col("date"), flags=activity.MONTHLY_WEEKLY_DAILY), "date")
 
 
 def users_bitmap_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Each user's trailing 30 days as an integer, bit string and flags."""
     return users_bitmap(_wh(spark, data_dir), day)
 
 
 def activity_histogram_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Users per number of active days in the trailing 30."""
     b = users_bitmap(_wh(spark, data_dir), day)
     return (b.groupBy(F.bit_count("datelist_int").cast("int").alias("active_days"))
             .agg(F.count(F.lit(1)).alias("users")))
 
 
 def active_user_counts_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Daily, weekly and monthly active users on ``day``."""
     b = users_bitmap(_wh(spark, data_dir), day)
     return b.agg(F.lit(day).alias("date"),
                  F.count_if("dim_is_daily_active").alias("daily_active"),
@@ -219,6 +236,7 @@ def active_user_browsers(h: DataFrame, devices: DataFrame) -> DataFrame:
 
 def user_devices_chain(wh: Warehouse, until: dt.date = LAST_DAY,
                        start: dt.date = MONTH) -> DataFrame:
+    """Daily date lists per user and browser type, one step per day."""
     devices = wh.raw("devices")
     keys = ["user_id", "browser_type"]
 
@@ -233,10 +251,12 @@ def user_devices_chain(wh: Warehouse, until: dt.date = LAST_DAY,
 
 
 def user_devices_snapshot(wh: Warehouse, day: dt.date = LAST_DAY) -> DataFrame:
+    """The user-and-browser date lists of ``day``."""
     return user_devices_chain(wh, day).where(F.col("date") == F.lit(day))
 
 
 def user_devices_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Date lists per user and browser type as of ``day``."""
     return user_devices_snapshot(_wh(spark, data_dir), day)
 
 
@@ -249,6 +269,7 @@ def user_devices_map_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> Dat
 
 
 def user_devices_int_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Each user-and-browser date list as a 30-day integer."""
     snap = user_devices_snapshot(_wh(spark, data_dir), day)
     return snap.select("user_id", "browser_type", *activity.bitmap_columns(
         F.col("device_activity_datelist"), F.col("date"),
@@ -268,6 +289,7 @@ def browser_daily_active_query(spark, data_dir: str) -> DataFrame:
 
 
 def browser_unique_users_approx_query(spark, data_dir: str) -> DataFrame:
+    """Sketch-estimated distinct users per browser type."""
     wh = _wh(spark, data_dir)
     pairs = (hits(wh).where(F.col("user_id").isNotNull())
              .select(user_text().alias("user_id"), "device_id").distinct())
@@ -279,6 +301,7 @@ def browser_unique_users_approx_query(spark, data_dir: str) -> DataFrame:
 # -- hosts ---------------------------------------------------------------------
 
 def hosts_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH) -> DataFrame:
+    """Daily host date lists, one step per day."""
     def step(prev, day):
         prev = prev if prev is not None else empty(wh.spark, schemas.HOSTS_CUMULATED)
         today = hits_of_day(wh, day).select("host").distinct()
@@ -290,10 +313,12 @@ def hosts_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH
 
 
 def hosts_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Dates with any activity per host as of ``day``."""
     return hosts_chain(_wh(spark, data_dir), day).where(F.col("date") == F.lit(day))
 
 
 def hosts_flags_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Each host's trailing 30 days as an integer with flags."""
     snap = hosts_query(spark, data_dir, day)
     return snap.select("host", *activity.bitmap_columns(
         F.col("host_activity_datelist"), F.col("date"), flags=activity.MONTHLY_WEEKLY_DAILY))
@@ -306,6 +331,7 @@ def host_daily(h: DataFrame) -> DataFrame:
 
 
 def host_unique_visitors_approx_query(spark, data_dir: str) -> DataFrame:
+    """Hits and sketch-estimated visitors per host and day."""
     h = hits(_wh(spark, data_dir))
     return h.groupBy("host", F.col("event_date").alias("date")).agg(
         F.count(F.lit(1)).alias("hits"),
@@ -322,12 +348,14 @@ def host_monthly_unique_visitors_approx_query(spark, data_dir: str) -> DataFrame
 
 
 def host_monthly_unique_visitors_query(spark, data_dir: str) -> DataFrame:
+    """Hits and exact distinct visitors per host and month."""
     h = hits(_wh(spark, data_dir))
     return h.groupBy("host", reduced.month_of(F.col("event_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("visitors"))
 
 
 def late_events_query(spark, data_dir: str, start: dt.date = MONTH) -> DataFrame:
+    """Hits dated before the loaded period, per day."""
     h = hits(_wh(spark, data_dir)).where(F.col("event_date") < F.lit(start))
     return h.groupBy(F.col("event_date").alias("date")).agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("users"))
@@ -336,12 +364,14 @@ def late_events_query(spark, data_dir: str, start: dt.date = MONTH) -> DataFrame
 # -- monthly arrays --------------------------------------------------------------
 
 def site_hits(h: DataFrame) -> DataFrame:
+    """Hits per known user and day."""
     return (h.where(F.col("user_id").isNotNull())
             .groupBy("user_id", F.col("event_date").alias("date"))
             .agg(F.count(F.lit(1)).alias("num_site_hits")))
 
 
 def daily_site_hits_query(spark, data_dir: str) -> DataFrame:
+    """Hits per known user and day."""
     return site_hits(hits(_wh(spark, data_dir)))
 
 
@@ -373,10 +403,12 @@ def array_metrics_chain(wh: Warehouse, until: dt.date = LAST_DAY) -> DataFrame:
 
 
 def array_metrics_step_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Month rows of site-hit arrays after daily loads up to ``day``."""
     return array_metrics_chain(_wh(spark, data_dir), day)
 
 
 def array_metrics_backfill(wh: Warehouse) -> DataFrame:
+    """Whole-month site-hit arrays for every month with hits."""
     daily = site_hits(hits(wh))
     months = reduced.month_arrays(daily, ["user_id"], "date",
                                   {"metric_array": "num_site_hits"}, "float", "month_start")
@@ -385,6 +417,7 @@ def array_metrics_backfill(wh: Warehouse) -> DataFrame:
 
 
 def array_metrics_backfill_query(spark, data_dir: str) -> DataFrame:
+    """Whole-month site-hit arrays, written by month and metric."""
     wh = _wh(spark, data_dir)
     table = wh.build("array_metrics_backfill", lambda: array_metrics_backfill(wh),
                      ["month_start", "metric_name"], schemas.ARRAY_METRICS)
@@ -393,12 +426,14 @@ def array_metrics_backfill_query(spark, data_dir: str) -> DataFrame:
 
 
 def array_length_audit_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Rows per month and array length after the daily loads."""
     rows = array_metrics_chain(_wh(spark, data_dir), day)
     return rows.groupBy("month_start", F.size("metric_array").alias("array_length")).agg(
         F.count(F.lit(1)).alias("row_count"))
 
 
 def array_daily_rollup_query(spark, data_dir: str) -> DataFrame:
+    """Site-hit arrays summed slot by slot and expanded to daily totals."""
     months = array_metrics_backfill(_wh(spark, data_dir))
     summed = reduced.sum_metric_arrays(months, ["metric_name", "month_start"], "metric_array",
                                        "total")
@@ -407,6 +442,7 @@ def array_daily_rollup_query(spark, data_dir: str) -> DataFrame:
 
 
 def host_reduced_chain(wh: Warehouse, until: dt.date = LAST_DAY) -> DataFrame:
+    """Monthly host arrays loaded day by day, month rows upserted."""
     month = until.replace(day=1)
     arrays = {"hit_array": "bigint", "unique_visitors": "bigint"}
 
@@ -424,10 +460,12 @@ def host_reduced_chain(wh: Warehouse, until: dt.date = LAST_DAY) -> DataFrame:
 
 
 def host_reduced_step_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Monthly host arrays after daily loads up to ``day``."""
     return host_reduced_chain(_wh(spark, data_dir), day)
 
 
 def host_reduced_backfill(wh: Warehouse) -> DataFrame:
+    """Whole-month host hit and visitor arrays."""
     daily = host_daily(hits(wh))
     return reduced.month_arrays(daily, ["host"], "date",
                                 {"hit_array": "hits", "unique_visitors": "unique_visitors"},
@@ -436,6 +474,7 @@ def host_reduced_backfill(wh: Warehouse) -> DataFrame:
 
 
 def host_reduced_backfill_query(spark, data_dir: str) -> DataFrame:
+    """Whole-month host hit and visitor arrays, written by month."""
     wh = _wh(spark, data_dir)
     table = wh.build("host_activity_reduced_backfill", lambda: host_reduced_backfill(wh),
                      "month", schemas.HOST_ACTIVITY_REDUCED)
@@ -444,6 +483,7 @@ def host_reduced_backfill_query(spark, data_dir: str) -> DataFrame:
 
 
 def host_daily_rollup_query(spark, data_dir: str) -> DataFrame:
+    """Monthly host arrays expanded to one row per host and day."""
     months = host_reduced_backfill(_wh(spark, data_dir))
     days = reduced.expand_arrays(months, ["host"], "month", ["hit_array", "unique_visitors"])
     return days.select("host", "date", F.col("hit_array").alias("hits"), "unique_visitors")
@@ -481,4 +521,5 @@ def retention_cohorts(snapshot: DataFrame) -> DataFrame:
 
 
 def retention_cohorts_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Retention cohorts from the users date lists of ``day``."""
     return retention_cohorts(users_snapshot(_wh(spark, data_dir), day))

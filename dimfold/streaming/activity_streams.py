@@ -88,6 +88,7 @@ def _stream_partials(wh: Warehouse, name: str, partial, source_dir: str | None =
 
 
 def host_hits(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
+    """Hits per host and day, summed from the stream's per-batch partials."""
     parts = _stream_partials(wh, "host_hits", lambda b: b.groupBy(
         "host", F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("hits")),
         source_dir)
@@ -95,6 +96,7 @@ def host_hits(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
 
 
 def site_hits(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
+    """Hits per known user and day, summed from the stream's partials."""
     parts = _stream_partials(wh, "site_hits", web.site_hits, source_dir)
     return parts.groupBy("user_id", "date").agg(
         F.sum("num_site_hits").alias("num_site_hits"))
@@ -150,20 +152,25 @@ def host_activity_reduced(wh: Warehouse, source_dir: str | None = None) -> DataF
 # -- queries over (spark, data folder) ---------------------------------------
 
 def stream_ingest_query(spark, data_dir: str) -> DataFrame:
+    """Typed hits appended from the event stream."""
     return stream_ingest(Warehouse(spark, data_dir))
 
 
 def host_hits_query(spark, data_dir: str) -> DataFrame:
+    """Running hits per host and day from the event stream."""
     return host_hits(Warehouse(spark, data_dir))
 
 
 def site_hits_query(spark, data_dir: str) -> DataFrame:
+    """Running hits per user and day from the event stream."""
     return site_hits(Warehouse(spark, data_dir))
 
 
 def user_daily_active_query(spark, data_dir: str) -> DataFrame:
+    """Distinct daily users from the event stream."""
     return user_daily_active(Warehouse(spark, data_dir))
 
 
 def host_activity_reduced_query(spark, data_dir: str) -> DataFrame:
+    """Monthly host arrays kept current from the event stream."""
     return host_activity_reduced(Warehouse(spark, data_dir))
