@@ -165,7 +165,9 @@ def users_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH
     """Daily users date-list snapshots ``start..until``, one step per day."""
     def step(prev, day):
         prev = prev if prev is not None else empty(wh.spark, schemas.USERS_CUMULATED)
-        today = active_users(hits_of_day(wh, day))
+        # the step keeps one row per active key itself
+        today = (hits_of_day(wh, day).where(F.col("user_id").isNotNull())
+                 .select(user_text().alias("user_id")))
         return activity.datelist_step(prev, today, ["user_id"], "dates_active", "date", day)
 
     return wh.run_chain(USERS_TABLE, "date", _days(start, until), step,
@@ -242,7 +244,9 @@ def user_devices_chain(wh: Warehouse, until: dt.date = LAST_DAY,
 
     def step(prev, day):
         prev = prev if prev is not None else empty(wh.spark, schemas.USER_DEVICES_CUMULATED)
-        today = active_user_browsers(hits_of_day(wh, day), devices)
+        pairs = (hits_of_day(wh, day).where(F.col("user_id").isNotNull())
+                 .select(user_text().alias("user_id"), "device_id").distinct())
+        today = with_browser(pairs, devices).select("user_id", "browser_type")
         return activity.datelist_step(prev, today, keys, "device_activity_datelist",
                                       "date", day)
 
@@ -304,7 +308,7 @@ def hosts_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH
     """Daily host date lists, one step per day."""
     def step(prev, day):
         prev = prev if prev is not None else empty(wh.spark, schemas.HOSTS_CUMULATED)
-        today = hits_of_day(wh, day).select("host").distinct()
+        today = hits_of_day(wh, day).select("host")
         return activity.datelist_step(prev, today, ["host"], "host_activity_datelist",
                                       "date", day)
 
