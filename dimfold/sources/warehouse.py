@@ -1,9 +1,10 @@
 """Where jobs keep the tables they write, and how chained loads resume.
 
 Every table a job writes lives under the warehouse root, in a folder named
-after the input data it was built from (a digest of the input folder's file
-listing).  A rerun over the same input finds its earlier output and
-resumes; a run over different input never mixes with it.
+after the input data it was built from and the version of the jobs that
+built it (a digest of the input folder's listing and of this library's
+source).  A rerun over the same input finds its earlier output and resumes;
+a run over different input, or with changed jobs, never mixes with it.
 
 Chained loads (a daily or seasonal step reading the partition the previous
 step wrote) go through :meth:`Warehouse.run_chain`: each step reads the
@@ -13,8 +14,10 @@ chain and a lost executor costs at most one step.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,18 @@ from dimfold.sources import storage
 from dimfold.sources.tables import read_table
 
 
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this library's source (Python and SQL files), so tables
+    written by one version of the jobs are never reused by another."""
+    root = Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for f in sorted(list(root.rglob("*.py")) + list(root.rglob("*.sql"))):
+        h.update(str(f.relative_to(root)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def input_digest(spark: SparkSession, data_dir: str) -> str:
     """Short digest of the input folder: the names, sizes and times of its
     entries, plus its total size and file count (one summary call, which a
@@ -36,7 +51,7 @@ def input_digest(spark: SparkSession, data_dir: str) -> str:
                for st in fs.listStatus(path)]
     entries.sort()
     entries.append(f"{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}")
-    digest = hashlib.sha1("\n".join([data_dir, *entries]).encode()).hexdigest()
+    digest = hashlib.sha1("\n".join([data_dir, code_digest(), *entries]).encode()).hexdigest()
     return digest[:16]
 
 
