@@ -52,7 +52,8 @@ def cooccurrence_pairs(df: DataFrame, event: str, member: str,
     handling rather than landing on one task.
     """
     a, b = df.alias("a"), df.alias("b")
-    cond = (F.col(f"a.{event}") == F.col(f"b.{event}")) & (F.col(f"a.{member}") > F.col(f"b.{member}"))
+    same_event = F.col(f"a.{event}") == F.col(f"b.{event}")
+    cond = same_event & (F.col(f"a.{member}") > F.col(f"b.{member}"))
     if extra_condition is not None:
         cond = cond & extra_condition
     return a.join(b, cond, "inner")

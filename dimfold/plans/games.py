@@ -205,7 +205,8 @@ def clock_minutes_query(spark, data_dir: str) -> DataFrame:
 
 # -- property graph ------------------------------------------------------------
 
-PLAYS_IN_PROPS = "STRUCT<start_position: STRING, pts: INT, team_id: BIGINT, team_abbreviation: STRING>"
+PLAYS_IN_PROPS = ("STRUCT<start_position: STRING, pts: INT, team_id: BIGINT,"
+                  " team_abbreviation: STRING>")
 PAIR_PROPS = "STRUCT<num_games: BIGINT, subject_points: BIGINT, object_points: BIGINT>"
 GAME_PROPS = "STRUCT<pts_home: INT, pts_away: INT, winning_team: BIGINT>"
 PLAYER_PROPS = ("STRUCT<player_name: STRING, number_of_games: BIGINT, total_points: BIGINT,"

@@ -117,12 +117,14 @@ def team_form(games: DataFrame) -> DataFrame:
     before = (Window.partitionBy("team_id", "season").orderBy("game_date_est", "game_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     form = sides.select("game_id", "side",
-                        F.coalesce(F.sum("won").over(before), F.lit(0)).cast("double").alias("wins"),
+                        F.coalesce(F.sum("won").over(before), F.lit(0))
+                        .cast("double").alias("wins"),
                         F.count(F.lit(1)).over(before).cast("double").alias("played"))
     pct = F.when(F.col("played") > 0, F.col("wins") / F.col("played")).otherwise(F.lit(0.5))
     form = form.withColumn("pct", pct)
     h = form.where(F.col("side") == "home").select(
-        "game_id", F.col("wins").alias("home_prior_wins"), F.col("played").alias("home_prior_games"),
+        "game_id", F.col("wins").alias("home_prior_wins"),
+        F.col("played").alias("home_prior_games"),
         F.col("pct").alias("home_prior_pct"))
     v = form.where(F.col("side") == "visitor").select(
         "game_id", F.col("wins").alias("visitor_prior_wins"),

@@ -150,7 +150,8 @@ DETAIL_COLS = ("game_id bigint, team_id bigint, team_abbreviation string, player
 
 def golden_details(spark):
     rows = [(1, 100, "X", 9, "p9", 10, "30:30", None), (1, 100, "X", 9, "p9", 10, "30:30", None),
-            (1, 100, "X", 10, "p10", 4, "12", None), (1, 200, "Y", 11, "p11", None, None, "NWT - away"),
+            (1, 100, "X", 10, "p10", 4, "12", None),
+            (1, 200, "Y", 11, "p11", None, None, "NWT - away"),
             (2, 100, "X", 9, "p9", 6, "20:15", None), (2, 200, "Y", 10, "p10", 8, "bad", "dnp")]
     return spark.createDataFrame(rows, DETAIL_COLS)
 

@@ -170,7 +170,8 @@ def test_models_score_held_out_rows(spark, odd_dir):
 
 
 def test_plans_stay_in_the_jvm(spark, odd_dir):
-    for df in [web.users_bitmap_query(spark, odd_dir), games.player_pair_edges_query(spark, odd_dir),
+    for df in [web.users_bitmap_query(spark, odd_dir),
+               games.player_pair_edges_query(spark, odd_dir),
                players.cumulative_backfill_query(spark, odd_dir),
                web.array_daily_rollup_query(spark, odd_dir)]:
         plan = df._jdf.queryExecution().executedPlan().toString()
