@@ -78,10 +78,11 @@ def connected_components(vertex_ids: DataFrame, pairs: DataFrame, checkpoint) ->
     of its label.  Labels only fall, so the rounds end when none changes
     (after a number of rounds logarithmic in the graph's diameter).
     Aggregations are partial before the shuffle, so a vertex of huge degree
-    does not stall one task; ``checkpoint`` cuts the lineage every round.
+    does not stall one task; ``checkpoint`` stores the pairs once and cuts
+    the lineage every round.
     """
-    both = pairs.select("src", "dst").unionByName(
-        pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = checkpoint(pairs.select("src", "dst").unionByName(
+        pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     labels = checkpoint(vertex_ids.select(F.col("id"), F.col("id").alias("label")).distinct())
     while True:
         via_edges = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
