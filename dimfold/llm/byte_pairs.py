@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import re
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +52,17 @@ CACHED_PIECES = 400_000   # per Python worker; then the cache starts anew
 CACHED_BYTES = 64         # longer pieces are not cached
 
 
-class BytePairEncoder:
-    """The tokens of one rank table (bytes to rank, lower ranks merge first)."""
+class BytePairEncoder(dict):
+    """The tokens of one rank table (bytes to rank, lower ranks merge first).
+
+    As a dictionary it holds the pieces encoded so far.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self.ranks = ranks
+        self.packed = {token: rank.to_bytes(4, sys.byteorder) for token, rank in ranks.items()}
         self.split, self.split_low = split_pattern(), split_pattern(0x10000)
-        self.pieces: dict[str, list[int]] = {}
         self.stable: dict[tuple[bytes, bytes], bool] = {}
         self.tokens = np.empty(max(ranks.values(), default=-1) + 1, object)
         self.tokens[:] = b""
@@ -109,26 +114,20 @@ class BytePairEncoder:
         half = len(data) // 2
         return self.join(self.reduce(data[:half]), self.reduce(data[half:]))
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
+        """Ids of one piece, as packed 32-bit integers; short pieces are kept."""
         data = piece.encode()
-        whole = self.ranks.get(data)
-        return [whole] if whole is not None else [self.ranks[t] for t in self.reduce(data)]
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text, pieces in order."""
-        ids: list[int] = []
-        cache = self.pieces
+        packed = self.packed.get(data) or b"".join(map(self.packed.__getitem__, self.reduce(data)))
+        if len(piece) <= CACHED_BYTES:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = packed
+        return packed
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text, pieces in order, as packed 32-bit integers."""
         split = self.split if BEYOND_TABLES.search(text) else self.split_low
-        for piece in split.findall(text):
-            found = cache.get(piece)
-            if found is None:
-                found = self.encode_piece(piece)
-                if len(piece) <= CACHED_BYTES:
-                    if len(cache) >= CACHED_PIECES:
-                        cache.clear()
-                    cache[piece] = found
-            ids += found
-        return ids
+        return b"".join(map(self.__getitem__, split.findall(text)))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """Bytes of token ids, which concatenate whatever way they are grouped."""
@@ -164,8 +163,9 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def encode(text: pa.Array) -> pa.Array:
             encoder = _encoder(name)
-            return pa.array([encoder.encode(t) if t else [] for t in text.to_pylist()],
-                            pa.list_(pa.int32()))
+            ids = [encoder.encode(t.as_py() or "") for t in text]
+            ends = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
+            return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
