@@ -54,7 +54,6 @@ def solve_tilts(counts: DataFrame, means: np.ndarray, targets: np.ndarray) -> np
     """
     tilt = np.zeros(len(means))
     low, high = np.full(len(means), -np.inf), np.full(len(means), np.inf)
-    most = means * 0 - 1.0
     spark = counts.sparkSession
     for _ in range(ROUNDS):
         now = spark.createDataFrame([(i, float(t), float(m)) for i, (t, m) in enumerate(zip(tilt, means))],
@@ -66,7 +65,7 @@ def solve_tilts(counts: DataFrame, means: np.ndarray, targets: np.ndarray) -> np
         rows = (counts.join(F.broadcast(now), "s").groupBy("s")
                 .agg(F.sum(tokens).alias("tokens"), F.sum(F.when(free, tokens * x).otherwise(0.0)).alias("slope"))
                 .collect())
-        most = targets.astype(float).copy()
+        most = targets.copy()
         slope = np.zeros(len(means))
         for r in rows:
             most[r["s"]], slope[r["s"]] = r["tokens"], r["slope"]
@@ -78,7 +77,8 @@ def solve_tilts(counts: DataFrame, means: np.ndarray, targets: np.ndarray) -> np
         high = np.where(gap < 0, np.minimum(high, tilt), high)
         newton = tilt + gap / np.maximum(slope, 1e-9)
         beyond = np.clip(newton, tilt * 2 - 8, tilt * 2 + 8)
-        middle = np.where(np.isfinite(low) & np.isfinite(high), (low + high) / 2, beyond)
+        between = np.isfinite(low) & np.isfinite(high)
+        middle = np.where(between, np.where(between, low, 0) / 2 + np.where(between, high, 0) / 2, beyond)
         inside = (newton > low) & (newton < high) & (np.abs(newton - tilt) <= np.abs(tilt) + 8)
         tilt = np.where(unsolved, np.where(inside, newton, middle), tilt)
     return tilt

@@ -1,13 +1,10 @@
 """Toxicity categories from a chain of linear models.
 
-The models read which of a few hundred telling subwords a text holds.  They
-run in order, and each also sees the probabilities that the earlier ones
+The models read how densely a text holds a few hundred telling subwords, which
+catch a word in all its inflections.  They run in order, and each also sees the probabilities that the earlier ones
 gave, so that insults, say, can speak for or against the categories behind
 them.  In training those probabilities come from models that had not seen
 the text (out-of-fold), as they will in use.
-
-A text is judged by what it holds anywhere, so a long one cannot dilute an
-insult.
 """
 
 from __future__ import annotations
@@ -24,10 +21,13 @@ from pyspark.sql import types as T
 from dimfold.llm.sampling import balanced_sample
 from dimfold.llm.textarrays import subwords, text_blocks
 
-SUBWORD_BYTES = 5
+SUBWORD_BYTES = (5, 7)
 FEATURES = 256
 PER_CLASS = 3000       # labelled texts read for training, toxic and not
+LEAST_TEXTS = 3        # a subword in fewer of them is not read
+LEAST_RATIO = 5        # how much commoner than in other texts a subword must be in toxic ones
 FOLDS = 5
+PENALTY = 1.0
 
 # Words that name the category of a text known to be toxic.
 CATEGORY_WORDS = {
@@ -41,44 +41,51 @@ def distinct_subwords(text: pa.Array) -> pa.Array:
     """The different subwords of each text, packed into integers."""
     out: list[np.ndarray] = []
     for _, data, offsets in text_blocks(text):
-        codes, rows = subwords(data, offsets, SUBWORD_BYTES)
-        ends = np.searchsorted(rows, np.arange(len(offsets)))
-        out += [np.unique(codes[a:b]) for a, b in zip(ends, ends[1:])]
+        both = [(codes, np.searchsorted(rows, np.arange(len(offsets))))
+                for codes, rows in (subwords(data, offsets, size) for size in SUBWORD_BYTES)]
+        out += [np.unique(np.concatenate([codes[ends[i]:ends[i + 1]] for codes, ends in both]))
+                for i in range(len(offsets) - 1)]
     return pa.array(out, pa.list_(pa.int64()))
 
 
-def features_held(text: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
-    """Which subwords of the sorted ``vocabulary`` each text holds (0 or 1)."""
-    held = np.zeros((len(text), len(vocabulary)), np.float32)
+def density(text: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
+    """How often each text holds each subword of the sorted ``vocabulary`` per
+    600 bytes, about a hundred words; 3 at most."""
+    counts = np.zeros((len(text), len(vocabulary)), np.float32)
     if not len(vocabulary):
-        return held
-    slots = np.zeros(1 << 16, bool)  # most subwords end here, without a search
+        return counts
+    slots = np.zeros(65521, bool)  # most subwords end here, without a search
     slots[vocabulary % 65521] = True
     for first, data, offsets in text_blocks(text):
-        codes, rows = subwords(data, offsets, SUBWORD_BYTES)
-        maybe = slots[codes % 65521]
-        codes, rows = codes[maybe], rows[maybe]
-        at = np.minimum(np.searchsorted(vocabulary, codes), len(vocabulary) - 1)
-        found = vocabulary[at] == codes
-        held[first + rows[found], at[found]] = 1
-    return held
+        for size in SUBWORD_BYTES:
+            codes, rows = subwords(data, offsets, size)
+            maybe = slots[codes % 65521]
+            codes, rows = codes[maybe], rows[maybe]
+            at = np.minimum(np.searchsorted(vocabulary, codes), len(vocabulary) - 1)
+            found = vocabulary[at] == codes
+            np.add.at(counts, (first + rows[found], at[found]), 1)
+        n = len(offsets) - 1
+        counts[first:first + n] *= (600 / np.maximum(np.diff(offsets), 1))[:, None]
+    return np.minimum(counts, 3)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY) -> np.ndarray:
     """Weights, then the intercept, of a penalised logistic regression by
-    Newton's method.  ``y`` may hold probabilities."""
+    Newton's method.  Both classes weigh the same, however rare one is."""
+    share = min(max(y.mean(), 1 / len(y)), 1 - 1 / len(y)) if len(y) else 0.5
+    balance = np.where(y == 1, 0.5 / share, 0.5 / (1 - share))
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(np.float64)
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
     w = np.zeros(x.shape[1])
     for _ in range(25):
         p = sigmoid(x @ w)
-        gradient = x.T @ (p - y) + ridge * w
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), gradient)
+        gradient = x.T @ (balance * (p - y)) + ridge * w
+        step = np.linalg.solve((x * (balance * p * (1 - p))[:, None]).T @ x + np.diag(ridge), gradient)
         w -= step
         if np.abs(step).max() < 1e-4:
             break
@@ -101,7 +108,7 @@ class ToxicityModel:
 
         @F.arrow_udf(T.StructType([T.StructField(c, T.DoubleType()) for c in categories]))
         def score(text: pa.Array) -> pa.Array:
-            p = run_chain(features_held(text, vocabulary), weights)
+            p = run_chain(density(text, vocabulary), weights)
             return pa.StructArray.from_arrays([pa.array(c) for c in p.T], list(categories))
 
         return score(text)
@@ -154,24 +161,26 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, key: s
             .join(F.broadcast(chosen), "key"))
     categories = category_labels(F.col("text"), F.col("toxic"))
     names = (*categories, "toxic")
-    rows = rows.select("key", "toxic", *[c.alias(n) for n, c in categories.items()],
-                       distinct_subwords(F.col("text")).alias("held")).persist()
+    rows = rows.select("key", "toxic", "text", *[c.alias(n) for n, c in categories.items()]).persist()
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         rows.unpersist()
         silent = [np.append(np.zeros(k), -30.0) for k in range(len(names))]
         return ToxicityModel(names, np.zeros(0, np.int64), tuple(silent))
     hits, misses = F.sum("toxic") / F.lit(sizes[1]), F.sum(1 - F.col("toxic")) / F.lit(sizes[0])
-    telling = (rows.select("toxic", F.explode("held").alias("code")).groupBy("code")
-               .agg(F.abs(hits - misses).alias("gap"), (hits + misses).alias("all"), F.count("*").alias("n"))
-               .where("n >= 5")
-               .orderBy(F.desc(F.col("gap") / F.sqrt("all")), "code").limit(FEATURES))
+    telling = (rows.select("toxic", F.explode(distinct_subwords(F.col("text"))).alias("code")).groupBy("code")
+               .agg(hits.alias("hits"), misses.alias("misses"), F.count("*").alias("n"))
+               .where((F.col("n") >= LEAST_TEXTS) & (F.col("hits") >= LEAST_RATIO * F.col("misses")))
+               .orderBy(F.desc((F.col("hits") - F.col("misses")) / F.sqrt(F.col("hits") + F.col("misses"))), "code")
+               .limit(FEATURES))
     vocabulary = np.array(sorted(r["code"] for r in telling.collect()), np.int64)
-    wanted = F.array(*[F.lit(int(c)) for c in vocabulary]).cast("array<bigint>")
-    sample = (rows.select("key", *names, F.array_intersect("held", wanted).alias("held"))
+
+    @F.arrow_udf("array<float>")
+    def measured(text: pa.Array) -> pa.Array:
+        return pa.array(list(density(text, vocabulary)), pa.list_(pa.float32()))
+
+    sample = (rows.select("key", *names, measured(F.col("text")).alias("x"))
               .toPandas().sort_values(["key", "toxic"], kind="stable"))
     rows.unpersist()
-    x = np.zeros((len(sample), len(vocabulary)), np.float32)
-    for i, held in enumerate(sample["held"]):
-        x[i, np.searchsorted(vocabulary, np.asarray(held, np.int64))] = 1
+    x = np.array(sample["x"].tolist(), np.float32).reshape(len(sample), len(vocabulary))
     return ToxicityModel(names, vocabulary, fit_chain(x, sample[list(names)].to_numpy(float)))
