@@ -16,6 +16,11 @@ def has_marker(text: Column, marker: str) -> Column:
     return F.coalesce(text.contains(marker), F.lit(False))
 
 
+def _decimal(text: Column) -> Column:
+    """A decimal number; NULL for any other text, such as ``12d`` or ``NaN``."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"), text.try_cast("double"))
+
+
 def clock_minutes(text: Column) -> Column:
     """``MM:SS`` (or bare ``MM``, or ``MM:SS:xx``) as fractional minutes.
 
@@ -23,8 +28,8 @@ def clock_minutes(text: Column) -> Column:
     a used part that is not a decimal number gives NULL.
     """
     parts = F.split(text, ":")
-    minutes = F.try_element_at(parts, F.lit(1)).try_cast("double")
+    minutes = _decimal(F.try_element_at(parts, F.lit(1)))
     seconds_text = F.try_element_at(parts, F.lit(2))
     seconds = F.when(seconds_text.isNull(), F.lit(0.0)).otherwise(
-        seconds_text.try_cast("double"))
+        _decimal(seconds_text))
     return minutes + seconds / F.lit(60.0)

@@ -124,7 +124,7 @@ def quality_transitions(history: DataFrame) -> DataFrame:
 # -- tables and queries ------------------------------------------------------
 
 def _wh(spark, data_dir) -> Warehouse:
-    return Warehouse(spark, data_dir)
+    return Warehouse(spark, data_dir, reads=("actor_films",))
 
 
 def write_backfill(wh: Warehouse) -> DataFrame:
@@ -147,34 +147,48 @@ def cumulative_backfill_query(spark, data_dir: str) -> DataFrame:
 def cumulative_step_query(spark, data_dir: str, year: int = END) -> DataFrame:
     """Actors snapshot ``year`` after one yearly step per year from 1970."""
     wh = _wh(spark, data_dir)
-    src = wh.raw("actor_films")
+    src = wh.build("actor_films_by_year", lambda: wh.raw("actor_films")
+                   .withColumn("of_year", F.col("year")), "of_year")
 
     def step(prev, y):
-        return actors_step(prev if prev is not None else empty(spark, schemas.ACTORS), src, y)
+        return actors_step(prev if prev is not None else empty(spark, schemas.ACTORS),
+                           src.where(F.col("of_year") == y), y)
 
     chain = wh.run_chain(STEP_TABLE, "current_year", range(START, year + 1), step,
                          schemas.ACTORS)
     return chain.where(F.col("current_year") == year)
 
 
+def history_versions(wh: Warehouse, table: str, years) -> DataFrame:
+    """Versions of the history as of each of ``years``: the first collapsed
+    from all snapshots up to it, each later one a step from the one before."""
+    snaps = backfill_table(wh)
+
+    def step(version, year):
+        if version is None:
+            return history_backfill(snaps, year)
+        return history_step(version, snaps.where(F.col("current_year") == year), year)
+
+    return wh.run_chain(table, "current_year", years, step, schemas.ACTORS_HISTORY_SCD)
+
+
 def history_backfill_query(spark, data_dir: str, as_of: int = END) -> DataFrame:
-    """Dated type-2 history of the actors as of ``as_of``, written."""
-    wh = _wh(spark, data_dir)
-    hist = history_backfill(backfill_table(wh), as_of)
-    return wh.write_partitioned(hist, SCD_TABLE, "current_year").where(
-        F.col("current_year") == as_of)
+    """Dated type-2 history of the actors as of ``as_of``, in one pass."""
+    return history_versions(_wh(spark, data_dir), SCD_TABLE + "_backfill", [as_of])
 
 
 def history_incremental_query(spark, data_dir: str, year: int = END) -> DataFrame:
     """Actors history as of ``year``: version ``year - 1`` advanced by one step."""
-    wh = _wh(spark, data_dir)
-    snaps = backfill_table(wh)
-    out = history_step(history_backfill(snaps, year - 1),
-                       snaps.where(F.col("current_year") == year), year)
-    return wh.write_partitioned(out, SCD_TABLE, "current_year").where(
+    return history_versions(_wh(spark, data_dir), SCD_TABLE, [year - 1, year]).where(
         F.col("current_year") == year)
 
 
+def history_by_steps_query(spark, data_dir: str) -> DataFrame:
+    """Actors history as of 2021 by a 1970 backfill and one step per year."""
+    return history_versions(_wh(spark, data_dir), SCD_TABLE + "_versions", range(START, END + 1)).where(
+        F.col("current_year") == END)
+
+
 def snapshot_unnest_query(spark, data_dir: str, year: int = END) -> DataFrame:
     """The latest actors snapshot turned back into one row per film."""
     snap = backfill_table(_wh(spark, data_dir)).where(F.col("current_year") == year)

@@ -8,7 +8,7 @@ load first keeps one whole row per grain with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimfold.functions.text import COMMENT_MARKERS, clock_minutes, has_marker
@@ -29,7 +29,7 @@ EDGES_TABLE = "edges"
 
 
 def _wh(spark, data_dir) -> Warehouse:
-    return Warehouse(spark, data_dir)
+    return Warehouse(spark, data_dir, reads=("games", "game_details", "teams"))
 
 
 # -- fact table ----------------------------------------------------------------
@@ -461,14 +461,50 @@ def teammate_counts_query(spark, data_dir: str) -> DataFrame:
         F.count_if(F.col("t") == "plays_against").alias("opponents"))
 
 
+def teammate_links(details: DataFrame) -> DataFrame:
+    """One link from each player of a team in a game to one of its players.
+
+    They connect whom the pairs of teammates connect.  Namesakes are no pair,
+    so a team known by a single name in a game links nobody; with a second
+    name, all its players hang together.
+    """
+    rows = player_game_rows(details).where(F.col("team_abbreviation").isNotNull())
+    hubs = (rows.groupBy("game_id", "team_abbreviation")
+            .agg(F.min("player_id").alias("dst"), F.min("player_name").alias("_a"),
+                 F.max("player_name").alias("_b"))
+            .where(F.col("_a") != F.col("_b")).drop("_a", "_b"))
+    return (rows.where(F.col("player_name").isNotNull()).join(hubs, ["game_id", "team_abbreviation"])
+            .where(F.col("player_id") != F.col("dst"))
+            .select(F.col("player_id").alias("src"), "dst").distinct())
+
+
+def player_team_history(details: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Runs of consecutive seasons in which a player belonged to a team."""
+    seasons = (details.select("player_id", "team_id", "game_id").distinct()
+               .join(games.select("game_id", "season").distinct(), "game_id")
+               .groupBy("player_id", "team_id", "season").agg(F.count_distinct("game_id").alias("games")))
+    place = F.row_number().over(Window.partitionBy("player_id", "team_id").orderBy("season"))
+    runs = (seasons.withColumn("run", F.col("season") - place).groupBy("player_id", "team_id", "run")
+            .agg(F.min("season").alias("start_season"), F.max("season").alias("end_season"),
+                 F.sum("games").alias("num_games")))
+    names = details.groupBy("player_id").agg(F.max("player_name").alias("player_name"))
+    teams = teams.groupBy("team_id").agg(F.max("abbreviation").alias("team_abbreviation"))
+    return (runs.join(names, "player_id").join(teams, "team_id", "left")
+            .select("player_id", "player_name", "team_id", "team_abbreviation",
+                    F.col("start_season").cast("int"), F.col("end_season").cast("int"), "num_games"))
+
+
+def player_team_history_query(spark, data_dir: str) -> DataFrame:
+    """Which players belonged to which team, from season to season."""
+    wh = _wh(spark, data_dir)
+    return player_team_history(wh.raw("game_details"), wh.raw("games"), wh.raw("teams"))
+
+
 def teammate_components_query(spark, data_dir: str) -> DataFrame:
     """Smallest player id reachable over shares_team edges, per player."""
     wh = _wh(spark, data_dir)
     checkpoint_dir(spark)
     details = wh.raw("game_details")
     ids = player_vertices(details).select(F.col("identifier").cast("bigint").alias("id"))
-    pairs = (player_pair_edges(details).where(F.col("edge_type") == "shares_team")
-             .select(F.col("subject_identifier").cast("bigint").alias("src"),
-                     F.col("object_identifier").cast("bigint").alias("dst")))
-    labels = graph.connected_components(ids, pairs, lambda df: df.checkpoint(eager=True))
+    labels = graph.connected_components(ids, teammate_links(details), lambda df: df.checkpoint(eager=True))
     return labels.select(F.col("id").alias("player_id"), F.col("label").alias("component_id"))

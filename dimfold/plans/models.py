@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimfold.functions.tiers import CLASS_DOMAIN
@@ -38,17 +38,26 @@ def _class_rank(col: str):
     return expr
 
 
+def _rated(films: Column) -> Column:
+    return F.size(F.filter(films, lambda f: f["rating"].isNotNull()))
+
+
+def _mean_rating(films: Column) -> Column:
+    """Mean over the films that have a rating; 0 if none has."""
+    total = F.aggregate(films, F.lit(0.0),
+                        lambda acc, f: acc + F.coalesce(f["rating"].cast("double"), F.lit(0.0)))
+    return total / F.greatest(_rated(films), F.lit(1))
+
+
 def actor_features(snapshots: DataFrame) -> DataFrame:
     """Per actor and year: history size and spread, recent and overall mean
     rating, activity and the current class, all read from the snapshot."""
     films = F.col("films")
     n = F.size(films)
-    mean_all = F.aggregate(films, F.lit(0.0), lambda acc, f: acc + f["rating"].cast("double")) / n
+    mean_all = _mean_rating(films)
     last_year = F.array_max(F.transform(films, lambda f: f["year"]))
     last_films = F.filter(films, lambda f: f["year"] == last_year)
-    mean_last = (F.aggregate(last_films, F.lit(0.0),
-                             lambda acc, f: acc + f["rating"].cast("double"))
-                 / F.size(last_films))
+    mean_last = F.when(_rated(last_films) > 0, _mean_rating(last_films)).otherwise(mean_all)
     return snapshots.select(
         "actorid", "current_year", "quality_class",
         n.cast("double").alias("n_films"),
@@ -79,7 +88,9 @@ def _classifier(features, label_col: str, max_iter: int = 50) -> Pipeline:
 def actor_next_year_class(wh: Warehouse, last_year: int = actors.END) -> DataFrame:
     """Train on years before ``last_year - 1``, measure accuracy on the
     year ``last_year - 1`` (labelled by ``last_year``), and predict the
-    class after ``last_year`` for every actor of that snapshot."""
+    class after ``last_year`` for every actor of that snapshot.
+
+    ``unchanged_class_accuracy`` is what repeating the last class scores."""
     snaps = actors.backfill_table(wh)
     feats = actor_features(snaps)
     nxt = snaps.select("actorid", (F.col("current_year") - 1).alias("current_year"),
@@ -93,17 +104,19 @@ def actor_next_year_class(wh: Warehouse, last_year: int = actors.END) -> DataFra
                             labels=labels)
     scored_test = to_text.transform(model.transform(test))
     accuracy = scored_test.agg(F.avg((F.col("predicted_next_class") == F.col("next_class"))
-                                     .cast("double")).alias("heldout_accuracy"))
+                                     .cast("double")).alias("heldout_accuracy"),
+                               F.avg(F.col("quality_class").eqNullSafe(F.col("next_class"))
+                                     .cast("double")).alias("unchanged_class_accuracy"))
     latest = to_text.transform(model.transform(feats.where(F.col("current_year") == last_year)))
     return (_attach(latest, accuracy)
             .select("actorid", "current_year", "quality_class", "predicted_next_class",
                     F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-                    "heldout_accuracy"))
+                    "heldout_accuracy", "unchanged_class_accuracy"))
 
 
 def actor_next_year_class_query(spark, data_dir: str) -> DataFrame:
     """Predicted next-year class of every actor of the latest snapshot."""
-    return actor_next_year_class(Warehouse(spark, data_dir))
+    return actor_next_year_class(Warehouse(spark, data_dir, reads=("actor_films",)))
 
 
 def team_form(games: DataFrame) -> DataFrame:
@@ -140,7 +153,8 @@ GAME_FEATURES = ["home_prior_pct", "visitor_prior_pct", "pct_diff", "home_prior_
 
 
 def game_outcome(wh: Warehouse) -> DataFrame:
-    """Fit on four games in five (by id hash) and score the fifth."""
+    """Fit on four games in five (by id hash) and score the fifth.
+    ``home_always_accuracy`` is what always naming the home team scores."""
     data = team_form(wh.raw("games")).withColumn(
         "label", F.col("home_team_wins").cast("string"))
     held = F.pmod(F.xxhash64("game_id"), F.lit(HOLDOUT_BUCKETS)) == 0
@@ -155,10 +169,11 @@ def game_outcome(wh: Warehouse) -> DataFrame:
         F.col("_pred").cast("int").alias("predicted_home_team_wins"),
         vector_to_array(F.col("probability"))[win_idx].alias("probability_home_win"))
     accuracy = out.agg(F.avg((F.col("predicted_home_team_wins") == F.col("home_team_wins"))
-                             .cast("double")).alias("heldout_accuracy"))
+                             .cast("double")).alias("heldout_accuracy"),
+                       F.avg(F.col("home_team_wins").cast("double")).alias("home_always_accuracy"))
     return _attach(out, accuracy)
 
 
 def game_outcome_query(spark, data_dir: str) -> DataFrame:
     """Held-out games with the predicted home win and its probability."""
-    return game_outcome(Warehouse(spark, data_dir))
+    return game_outcome(Warehouse(spark, data_dir, reads=("games",)))

@@ -87,11 +87,12 @@ def backfill_table(wh: Warehouse) -> DataFrame:
 
 def snapshots_by_steps(wh: Warehouse, until: int = END, start: int = START) -> DataFrame:
     """Snapshots ``start..until``, each step reading the one written before."""
-    src = wh.raw("player_seasons")
+    src = wh.build("player_seasons_by_season", lambda: wh.raw("player_seasons")
+                   .withColumn("of_season", F.col("season")), "of_season")
 
     def step(prev, season):
         return players_step(prev if prev is not None else empty(wh.spark, schemas.PLAYERS),
-                            src, season)
+                            src.where(F.col("of_season") == season), season)
 
     return wh.run_chain(STEP_TABLE, "current_season", range(start, until + 1), step,
                         schemas.PLAYERS)
@@ -126,7 +127,7 @@ def scd_versions(wh: Warehouse, until: int = END, first: int = START) -> DataFra
 # -- queries over (spark, data folder) ---------------------------------------
 
 def _wh(spark, data_dir) -> Warehouse:
-    return Warehouse(spark, data_dir)
+    return Warehouse(spark, data_dir, reads=("player_seasons",))
 
 
 def cumulative_backfill_query(spark, data_dir: str) -> DataFrame:
@@ -145,12 +146,30 @@ def snapshots_by_steps_query(spark, data_dir: str) -> DataFrame:
     return snapshots_by_steps(_wh(spark, data_dir), END)
 
 
+def backfill_latest_query(spark, data_dir: str) -> DataFrame:
+    """Every players snapshot in one pass with the attributes known at the
+    time, written to the table that the seasonal step goes on from."""
+    wh = _wh(spark, data_dir)
+    done = set(storage.written_values(spark, wh.path(STEP_TABLE), "current_season"))
+    missing = [s for s in range(START, END + 1) if str(s) not in done]
+    if missing:
+        src = wh.raw("player_seasons").where(F.col("season").between(START, END))
+        snaps = conform(cumulative.cumulate_backfill(
+            src, KEYS, "season", ATTRS, STATS, START, END, _derive, history="season_stats",
+            out_period="current_season", policy="latest"), schemas.PLAYERS)
+        storage.write_partitioned(snaps.where(F.col("current_season").isin(missing)),
+                                  wh.path(STEP_TABLE), "current_season")
+        for season in missing:
+            storage.mark_complete(spark, storage.partition_path(
+                wh.path(STEP_TABLE), "current_season", season))
+    return snapshots_by_steps(wh)
+
+
 def scd_backfill_query(spark, data_dir: str, as_of: int = SCD_AS_OF) -> DataFrame:
     """Players type-2 history as of ``as_of``, collapsed from the snapshots and written."""
     wh = _wh(spark, data_dir)
-    hist = scd_backfill(backfill_table(wh).where(F.col("current_season") <= as_of), as_of)
-    return wh.write_partitioned(hist, SCD_TABLE, "current_season").where(
-        F.col("current_season") == as_of)
+    return wh.run_chain(SCD_TABLE, "current_season", [as_of],
+                        lambda _, season: _scd_as_of(wh, season), schemas.PLAYERS_SCD)
 
 
 def _scd_as_of(wh: Warehouse, as_of: int) -> DataFrame:
@@ -161,9 +180,12 @@ def scd_incremental_query(spark, data_dir: str, season: int = END) -> DataFrame:
     """Players history as of ``season``: version ``season - 1`` advanced by one step."""
     wh = _wh(spark, data_dir)
     snap = backfill_table(wh).where(F.col("current_season") == season)
-    out = scd_step(_scd_as_of(wh, season - 1), snap, season)
-    return wh.write_partitioned(out, SCD_TABLE, "current_season").where(
-        F.col("current_season") == season)
+
+    def step(version, as_of):
+        return _scd_as_of(wh, as_of) if version is None else scd_step(version, snap, as_of)
+
+    return wh.run_chain(SCD_TABLE, "current_season", [season - 1, season], step,
+                        schemas.PLAYERS_SCD).where(F.col("current_season") == season)
 
 
 def scd_by_steps_query(spark, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ previous day's snapshot, nothing else.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimfold.functions.times import parse_event_time
@@ -21,7 +22,10 @@ from dimfold.sources.warehouse import Warehouse, empty
 MONTH = dt.date(2023, 1, 1)
 LAST_DAY = dt.date(2023, 1, 31)
 UNKNOWN_BROWSER = "unknown"
+NEXT_DELIVERY = "web_events_next"
+SESSION_GAP = "30 minutes"
 SITE_HITS = "site_hits"
+DISTINCT_HOSTS = "distinct_hosts"
 HLL_LG_K = 14  # sketch size: about 0.8% relative standard error
 
 HITS_TABLE = "web_hits"
@@ -31,13 +35,11 @@ USERS_TABLE = "users_cumulated"
 USER_DEVICES_TABLE = "user_devices_cumulated"
 HOSTS_TABLE = "hosts_cumulated"
 ARRAY_METRICS_TABLE = "array_metrics"
-ARRAY_METRICS_LOADS = "array_metrics_loads"
 HOST_REDUCED_TABLE = "host_activity_reduced"
-HOST_REDUCED_LOADS = "host_activity_reduced_loads"
 
 
 def _wh(spark, data_dir) -> Warehouse:
-    return Warehouse(spark, data_dir)
+    return Warehouse(spark, data_dir, reads=("web_events", "devices"))
 
 
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:
@@ -61,8 +63,9 @@ def ingest(wh: Warehouse) -> DataFrame:
     """Parse raw hits; quarantine rows whose time is NULL or unparseable and
     write the others partitioned by event date (once per input).
 
-    Rows are sorted by date within each task before the write, so every
-    task writes one file per date it holds, with no extra shuffle.
+    Rows are dealt out by date before the write: a date gets a few files of
+    even size, however many input files hold its hits, and a heavy date is
+    split over several tasks.
     """
     def make():
         parsed = parse_hits(wh.raw("web_events"))
@@ -71,7 +74,7 @@ def ingest(wh: Warehouse) -> DataFrame:
             F.col("_raw_time").alias("event_time"), F.col("_reason").alias("reason"))
         wh.write(bad, QUARANTINE_TABLE)
         return (parsed.where(F.col("_reason").isNull()).drop("_raw_time", "_reason")
-                .sortWithinPartitions("event_date"))
+                .hint("rebalance", "event_date"))
 
     return wh.build(HITS_TABLE, make, "event_date", schemas.WEB_HITS)
 
@@ -239,7 +242,7 @@ def active_user_browsers(h: DataFrame, devices: DataFrame) -> DataFrame:
 def user_devices_chain(wh: Warehouse, until: dt.date = LAST_DAY,
                        start: dt.date = MONTH) -> DataFrame:
     """Daily date lists per user and browser type, one step per day."""
-    devices = wh.raw("devices")
+    devices = wh.build("device_browsers", lambda: browser_types(wh.raw("devices")))
     keys = ["user_id", "browser_type"]
 
     def step(prev, day):
@@ -379,31 +382,68 @@ def daily_site_hits_query(spark, data_dir: str) -> DataFrame:
     return site_hits(hits(_wh(spark, data_dir)))
 
 
-def _upsert_month(wh: Warehouse, rows: DataFrame, table: str, partition_cols) -> None:
-    """Replace the month partitions present in ``rows`` (dynamic overwrite);
-    other months and metrics are left as they are."""
-    wh.write_partitioned(rows, table, partition_cols)
+def load_month(wh: Warehouse, table: str, daily: Callable[[dt.date, dt.date], DataFrame],
+               keys: Sequence[str], values: dict[str, str], element_type: str, month_col: str,
+               first: dt.date, last: dt.date) -> DataFrame:
+    """Load days ``first..last`` of a month into its arrays, one slot per day.
 
+    Days are stored as they are loaded, and the month's rows are put together
+    from all of them, up to the latest day loaded.  So days can come in any
+    order, a day loaded again changes nothing, and an earlier day never
+    touches the slots of later ones.  ``daily(a, b)`` gives the keys, ``date``
+    and the ``values`` columns (array name to value) of days a to b.
+    """
+    month = first.replace(day=1)
+    store = wh.path(f"{table}_days/{month.isoformat()}")
 
-def array_metrics_chain(wh: Warehouse, until: dt.date = LAST_DAY) -> DataFrame:
-    """Load days ``month start..until`` one at a time.  Each load's month rows
-    are kept under its day (so a stopped run resumes at the next day) and
-    upserted into ``array_metrics``."""
-    month = until.replace(day=1)
+    def loaded() -> dict[int, str]:
+        spans = storage.written_values(wh.spark, store, "days")
+        return {d: span for span in spans for d in range(int(span[:2]), int(span[3:]) + 1)}
 
-    def step(prev, day):
-        prev = prev if prev is not None else empty(wh.spark, schemas.ARRAY_METRICS_LOAD)
-        daily = site_hits(hits_of_day(wh, day)).select(
-            "user_id", F.col("num_site_hits").alias("metric_array"))
-        out = reduced.metric_array_step(prev, daily, ["user_id"], {"metric_array": "float"},
-                                        day, "float", "month_start")
-        return out.withColumn("metric_name", F.lit(SITE_HITS))
+    have = loaded()
+    missing = [d for d in range(first.day, last.day + 1) if d not in have]
+    while missing:
+        run = [d for i, d in enumerate(missing) if d == missing[0] + i]
+        rows = daily(month.replace(day=run[0]), month.replace(day=run[-1]))
+        storage.write_partition(rows, store, "days", f"{run[0]:02d}-{run[-1]:02d}")
+        missing = missing[len(run):]
+    have = loaded()
+    spans = sorted(set(have.values()))
+
+    def rows() -> DataFrame:
+        days = wh.spark.read.parquet(*[storage.partition_path(store, "days", s) for s in spans])
+        whole = reduced.month_arrays(days, keys, "date", values, element_type, month_col)
+        return whole.select(*keys, month_col, *[F.slice(a, 1, max(have)).alias(a) for a in values])
+
+    return wh.build(f"{table}/{month.isoformat()}/{'_'.join(spans)}", rows)
+
+
+def distinct_hosts(h: DataFrame) -> DataFrame:
+    """Different hosts per known user and day."""
+    return (h.where(F.col("user_id").isNotNull())
+            .groupBy("user_id", F.col("event_date").alias("date"))
+            .agg(F.count_distinct("host").alias("num_hosts")))
 
-    loads = wh.run_chain(ARRAY_METRICS_LOADS, "loaded_day", _days(month, until), step,
-                         schemas.ARRAY_METRICS_LOAD)
-    latest = loads.where(F.col("loaded_day") == F.lit(until)).drop("loaded_day")
-    _upsert_month(wh, latest, ARRAY_METRICS_TABLE, ["month_start", "metric_name"])
-    return latest.select("user_id", "month_start", "metric_name", "metric_array")
+
+USER_METRICS = {SITE_HITS: (site_hits, "num_site_hits"),
+                DISTINCT_HOSTS: (distinct_hosts, "num_hosts")}
+
+
+def array_metrics_chain(wh: Warehouse, until: dt.date = LAST_DAY, metric: str = SITE_HITS,
+                        start: dt.date | None = None) -> DataFrame:
+    """Month rows of one user metric after loading the days up to ``until``."""
+    measure, value = USER_METRICS[metric]
+    rows = load_month(wh, f"{ARRAY_METRICS_TABLE}/{metric}",
+                      lambda a, b: measure(hits(wh).where(F.col("event_date").between(a, b))),
+                      ["user_id"], {"metric_array": value}, "float", "month_start",
+                      start or until.replace(day=1), until)
+    return rows.select("user_id", "month_start", F.lit(metric).alias("metric_name"), "metric_array")
+
+
+def array_metrics_two_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Monthly arrays of site hits and of distinct hosts per user, side by side."""
+    wh = _wh(spark, data_dir)
+    return array_metrics_chain(wh, day).unionByName(array_metrics_chain(wh, day, DISTINCT_HOSTS))
 
 
 def array_metrics_step_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
@@ -445,22 +485,59 @@ def array_daily_rollup_query(spark, data_dir: str) -> DataFrame:
     return days.select("metric_name", "date", F.col("total").cast("double").alias("total"))
 
 
-def host_reduced_chain(wh: Warehouse, until: dt.date = LAST_DAY) -> DataFrame:
-    """Monthly host arrays loaded day by day, month rows upserted."""
-    month = until.replace(day=1)
-    arrays = {"hit_array": "bigint", "unique_visitors": "bigint"}
+def host_reduced_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date | None = None,
+                       source: Callable[[], DataFrame] | None = None) -> DataFrame:
+    """Monthly host arrays after loading the days up to ``until`` from the hit
+    table, or from the hits that ``source`` gives."""
+    def daily(a: dt.date, b: dt.date) -> DataFrame:
+        rows = source() if source else hits(wh)
+        return host_daily(rows.where(F.col("event_date").between(a, b)))
+
+    rows = load_month(wh, HOST_REDUCED_TABLE, daily, ["host"],
+                      {"hit_array": "hits", "unique_visitors": "unique_visitors"}, "bigint", "month",
+                      start or until.replace(day=1), until)
+    return rows.select("month", "host", "hit_array", "unique_visitors")
 
-    def step(prev, day):
-        prev = prev if prev is not None else empty(wh.spark, schemas.HOST_ACTIVITY_REDUCED_LOAD)
-        daily = host_daily(hits_of_day(wh, day)).select(
-            "host", F.col("hits").alias("hit_array"), "unique_visitors")
-        return reduced.metric_array_step(prev, daily, ["host"], arrays, day, "bigint", "month")
 
-    loads = wh.run_chain(HOST_REDUCED_LOADS, "loaded_day", _days(month, until), step,
-                         schemas.HOST_ACTIVITY_REDUCED_LOAD)
-    latest = loads.where(F.col("loaded_day") == F.lit(until)).drop("loaded_day")
-    _upsert_month(wh, latest, HOST_REDUCED_TABLE, "month")
-    return latest.select("month", "host", "hit_array", "unique_visitors")
+def _with_delivery(spark, data_dir: str) -> Warehouse:
+    return Warehouse(spark, data_dir, reads=("web_events", "devices", NEXT_DELIVERY))
+
+
+def delivered_hits(wh: Warehouse) -> DataFrame:
+    """Typed hits of the delivery after ``web_events``."""
+    return parse_hits(wh.raw(NEXT_DELIVERY)).where(F.col("_reason").isNull()).drop("_raw_time", "_reason")
+
+
+def host_month_change_query(spark, data_dir: str) -> DataFrame:
+    """Monthly host arrays after all of January and the first day of February."""
+    wh = _with_delivery(spark, data_dir)
+    first = dt.date(2023, 2, 1)
+    return host_reduced_chain(wh, LAST_DAY).unionByName(host_reduced_chain(
+        wh, first, source=lambda: hits(wh).unionByName(delivered_hits(wh))))
+
+
+def delivery_run_query(spark, data_dir: str, end: dt.date = dt.date(2023, 2, 2)) -> DataFrame:
+    """Rows of the users date lists that a further delivery adds or changes.
+
+    January snapshots change only for users with late hits on days that were
+    not in their lists; only those users' snapshots are built again.
+    """
+    wh = _with_delivery(spark, data_dir)
+    known = wh.build("active_users", lambda: active_users(hits(wh)))
+    new = wh.build("active_users_delivered", lambda: active_users(delivered_hits(wh)).join(
+        known, ["user_id", "date_active"], "left_anti"))
+    late = new.where(F.col("date_active").between(MONTH, LAST_DAY))
+    first_late = late.groupBy("user_id").agg(F.min("date_active").alias("changed_from"))
+
+    def lists(days: DataFrame) -> DataFrame:
+        return activity.datelist_backfill(days, ["user_id"], "date_active", "dates_active", "date", MONTH, end)
+
+    both = known.unionByName(new)
+    repaired = (lists(both.join(first_late, "user_id", "left_semi")).join(first_late, "user_id")
+                .where(F.col("date").between(F.col("changed_from"), F.lit(LAST_DAY))).drop("changed_from"))
+    added = lists(both).where(F.col("date") > LAST_DAY)
+    return wh.build("users_cumulated_delivery", lambda: repaired.unionByName(added).select(
+        "user_id", "dates_active", "date"))
 
 
 def host_reduced_step_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
@@ -527,3 +604,54 @@ def retention_cohorts(snapshot: DataFrame) -> DataFrame:
 def retention_cohorts_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
     """Retention cohorts from the users date lists of ``day``."""
     return retention_cohorts(users_snapshot(_wh(spark, data_dir), day))
+
+
+def sessions(h: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Visits of each user: runs of hits at most ``gap`` apart.
+
+    Runs are first found within each day, then those of a user are joined
+    across midnight, so one very busy user is spread over as many tasks as
+    there are days.
+    """
+    def merge(rows: DataFrame, keys: list[str]) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+        before = F.lag("session_end").over(order)
+        opens = before.isNull() | (F.col("session_start") > before + F.expr(f"INTERVAL {gap}"))
+        return (rows.withColumn("run", F.sum(opens.cast("int")).over(order))
+                .groupBy(*keys, "run").agg(F.min("session_start").alias("session_start"),
+                                           F.max("session_end").alias("session_end"),
+                                           F.sum("hits").alias("hits")).drop("run"))
+
+    moments = (h.where(F.col("user_id").isNotNull()).groupBy("user_id", "event_date", "event_time")
+               .agg(F.count(F.lit(1)).alias("hits"))
+               .select("user_id", "event_date", F.col("event_time").alias("session_start"),
+                       F.col("event_time").alias("session_end"), "hits"))
+    return merge(merge(moments, ["user_id", "event_date"]).drop("event_date"), ["user_id"])
+
+
+def user_sessions_query(spark, data_dir: str) -> DataFrame:
+    """Each user's visits, separated by 30 minutes without a hit, written."""
+    wh = _wh(spark, data_dir)
+    return wh.build("user_sessions", lambda: sessions(hits(wh)))
+
+
+def growth_accounting(snapshots: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per day, users by what changed since the day before, from the date
+    lists (newest first) of every day."""
+    latest, day = F.col("dates_active")[0], F.col("date")
+    before = F.try_element_at("dates_active", F.lit(2))
+    kind = (F.when((latest == day) & before.isNull(), "new_users")
+            .when((latest == day) & (before == F.date_sub(day, 1)), "retained_users")
+            .when(latest == day, "resurrected_users")
+            .when(latest == F.date_sub(day, 1), "churned_users").otherwise("stale_users"))
+    counts = snapshots.groupBy("date").agg(*[
+        F.count_if(kind == name).alias(name) for name in
+        ("new_users", "retained_users", "resurrected_users", "churned_users", "stale_users")])
+    days = snapshots.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
+    return days.join(counts, "date", "left").fillna(0)
+
+
+def growth_accounting_query(spark, data_dir: str) -> DataFrame:
+    """New, retained, resurrected, churned and stale users of each day."""
+    return growth_accounting(users_backfill_query(spark, data_dir), MONTH, LAST_DAY)

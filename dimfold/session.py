@@ -38,30 +38,30 @@ def build_session(app_name: str = "dimfold", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Jobs cut long lineages there, so an executor lost late in a chain of
-    steps costs one step, not the whole chain.  When the session names no
-    such folder, a ``checkpoints`` folder inside the warehouse is used.
-    """
+def _shared_dir(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, the folder that all executors share."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = warehouse_dir(spark) + "/checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all "
+                         "executors share; intermediate results are kept there")
     return path.rstrip("/")
 
 
-def warehouse_dir(spark: SparkSession) -> str:
-    """Root under which jobs write their tables.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder, made known to ``DataFrame.checkpoint``.
 
-    ``dimfold.warehouse.dir`` when set; else a folder inside the shared
-    ``spark.checkpoint.dir``; else one inside ``spark.sql.warehouse.dir``.
+    Jobs cut long lineages there, so an executor lost late in a chain of
+    steps costs one step, not the whole chain.
     """
+    path = _shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
+def warehouse_dir(spark: SparkSession) -> str:
+    """Root under which jobs write their tables: ``dimfold.warehouse.dir``, or
+    a folder of its own inside the shared one.  Set the former where the
+    shared folder is cleared between runs."""
     path = spark.conf.get(WAREHOUSE_CONF, None)
-    if path:
-        return path.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if ckpt:
-        return ckpt.rstrip("/") + "/dimfold-warehouse"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/dimfold"
+    return path.rstrip("/") if path else _shared_dir(spark) + "/dimfold-warehouse"

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def partition_path(root: str, column: str, value) -> str:
@@ -33,6 +34,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes with the name, size or change time of any file
+    under ``paths``; absent paths are left out.  Spark lists the files, and
+    their contents are not read."""
+    paths = [path for path in paths if exists(spark, path)]
+    if not paths:
+        return ""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{state[0]}-{state[1]}"
+
+
 def written_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of ``column`` whose partition under ``root`` is complete."""
     fs, _ = _hadoop_fs(spark, root)

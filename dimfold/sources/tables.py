@@ -9,6 +9,7 @@ from dimfold.sources import schemas
 # Raw tables whose columns are declared here rather than taken from files.
 DECLARED = {
     "web_events": schemas.WEB_EVENTS,
+    "web_events_next": schemas.WEB_EVENTS,
     "devices": schemas.DEVICES,
 }
 

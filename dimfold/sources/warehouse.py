@@ -1,10 +1,11 @@
 """Where jobs keep the tables they write, and how chained loads resume.
 
-Every table a job writes lives under the warehouse root, in a folder named
-after the input data it was built from and the version of the jobs that
-built it (a digest of the input folder's listing and of this library's
-source).  A rerun over the same input finds its earlier output and resumes;
-a run over different input, or with changed jobs, never mixes with it.
+A data folder has a home under the warehouse root.  Tables built from raw
+tables lie there under the state of those raw tables (names, sizes and times
+of their files): unchanged files find the earlier tables, changed or added
+ones start new tables beside them, and nothing that an earlier result still
+reads is replaced.  Streams keep their tables and checkpoints in the home
+itself, so they go on where they stopped when files arrive.
 
 Chained loads (a daily or seasonal step reading the partition the previous
 step wrote) go through :meth:`Warehouse.run_chain`: each step reads the
@@ -14,61 +15,47 @@ chain and a lost executor costs at most one step.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimfold.session import warehouse_dir
 from dimfold.sources import storage
-from dimfold.sources.tables import read_table
-
-
-@functools.lru_cache(maxsize=1)
-def code_digest() -> str:
-    """Digest of this library's source (Python and SQL files), so tables
-    written by one version of the jobs are never reused by another."""
-    root = Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for f in sorted(list(root.rglob("*.py")) + list(root.rglob("*.sql"))):
-        h.update(str(f.relative_to(root)).encode())
-        h.update(f.read_bytes())
-    return h.hexdigest()[:12]
-
-
-def input_digest(spark: SparkSession, data_dir: str) -> str:
-    """Short digest of the input folder: the names, sizes and times of its
-    entries, plus its total size and file count (one summary call, which a
-    distributed file system answers without listing every file)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(path)
-    entries = [f"{st.getPath().getName()}|{st.getLen()}|{st.getModificationTime()}"
-               for st in fs.listStatus(path)]
-    entries.sort()
-    entries.append(f"{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}")
-    digest = hashlib.sha1("\n".join([data_dir, code_digest(), *entries]).encode()).hexdigest()
-    return digest[:16]
+from dimfold.sources.tables import read_table, table_path
+
+# Raise when a job's result changes, so that tables written before are rebuilt.
+TABLES_VERSION = 2
+
+RAW_TABLES = ("actor_films", "devices", "game_details", "games", "player_seasons", "teams",
+              "web_events")
+
+
+def _digest(*parts: str) -> str:
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 
 class Warehouse:
-    """The raw tables of one input folder and the tables jobs derive from them."""
+    """The raw tables of one data folder and the tables jobs derive from them.
+
+    ``reads`` names the raw tables that the derived ones depend on.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None,
+                 reads: Sequence[str] = RAW_TABLES):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        base = (root or warehouse_dir(spark)).rstrip("/")
-        self.root = f"{base}/{input_digest(spark, self.data_dir)}"
+        self.home = f"{(root or warehouse_dir(spark)).rstrip('/')}/{_digest(self.data_dir)}"
+        files = storage.files_state(spark, [table_path(self.data_dir, name) for name in reads])
+        self.root = f"{self.home}/{_digest(str(TABLES_VERSION), *reads, files)}"
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """Folder of a table; those under ``streams/`` outlast new files."""
+        return f"{self.home if table.startswith('streams/') else self.root}/{table}"
 
     def exists(self, table: str) -> bool:
         return storage.exists(self.spark, self.path(table) + "/_SUCCESS")
@@ -114,21 +101,19 @@ class Warehouse:
 
     def run_chain(self, table: str, column: str, values: Sequence,
                   step: Callable[[DataFrame | None, object], DataFrame],
-                  schema, replace_last: bool = True) -> DataFrame:
+                  schema) -> DataFrame:
         """Run ``step(previous_partition, value)`` for each value in order.
 
         Each step's result is written as partition ``column=value`` and the
-        next step reads it back.  Partitions already complete are skipped
-        (resume after a stop); the last one is recomputed when
-        ``replace_last`` (a rerun replaces it).  Returns the partitions of
-        ``values`` read back.
+        next step reads it back.  Partitions already complete are skipped:
+        they were built from the same files, and earlier results may still
+        read them.  Returns the partitions of ``values`` read back.
         """
         root = self.path(table)
         done = set(storage.written_values(self.spark, root, column))
         values = list(values)
         for i, value in enumerate(values):
-            last = i == len(values) - 1
-            if storage.partition_text(value) in done and not (last and replace_last):
+            if storage.partition_text(value) in done:
                 continue
             prev = (self.read_partitions(table, column, [values[i - 1]], schema)
                     if i > 0 else None)

@@ -3,11 +3,10 @@
 Every stream runs with a checkpoint in the warehouse, so a stopped run
 resumes at the first unfinished micro-batch.  Two exactly-once patterns:
 
-* Spark's file sink (typed hits, quarantine, distinct daily users): its
-  commit log makes a replayed batch invisible until it commits.
+* Spark's file sink (typed hits, quarantine): its commit log makes a replayed batch invisible until it commits.
 * ``foreachBatch`` writing the batch's partial aggregate into a folder named
   by the batch id, overwritten on replay; results recombine the partials
-  (sums, distinct sets), and changed month rows are rewritten from them.
+  (sums, distinct sets).
 
 No watermark drops late rows: every load here keeps late hits in
 their own day and month.
@@ -20,20 +19,24 @@ from pyspark.sql import functions as F
 
 from dimfold.operators import reduced
 from dimfold.plans import web
-from dimfold.sources import schemas
+from dimfold.sources import schemas, storage
+from dimfold.sources.tables import table_path
 from dimfold.sources.warehouse import Warehouse
 
-EVENT_FILES = "web_events.parquet"
+EVENT_TABLE = "web_events"
+FILES_PER_BATCH = 1000
 
 
-def event_stream(spark: SparkSession, source_dir: str, file_glob: str = EVENT_FILES,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Raw hits as a stream over the files of ``source_dir`` matching
-    ``file_glob``, read with the declared schema."""
-    return (spark.readStream.schema(schemas.WEB_EVENTS)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def event_stream(spark: SparkSession, source_dir: str, table: str = EVENT_TABLE,
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Raw hits of a table as a stream of its files, read with the declared
+    schema.  The table is a folder of files or a single one."""
+    path = table_path(source_dir, table)
+    reader = (spark.readStream.schema(schemas.WEB_EVENTS)
+              .option("maxFilesPerTrigger", files_per_batch))
+    if storage.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
 
 
 def _checkpoint(wh: Warehouse, name: str) -> str:
@@ -67,20 +70,16 @@ def stream_ingest(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
     return wh.spark.read.schema(schemas.WEB_HITS).parquet(hits_path)
 
 
-def _stream_partials(wh: Warehouse, name: str, partial, source_dir: str | None = None,
-                     after_batch=None) -> DataFrame:
+def _stream_partials(wh: Warehouse, name: str, partial,
+                     source_dir: str | None = None) -> DataFrame:
     """Write ``partial(batch)`` per micro-batch under ``batch_id=N``
-    (overwritten on replay); ``after_batch(partial_df)`` may then refresh a
-    target from it.  Returns all partials."""
+    (overwritten on replay).  Returns all partials."""
     root = wh.path(f"streams/{name}/partials")
     src = _typed(event_stream(wh.spark, source_dir or wh.data_dir)).where(
         F.col("_reason").isNull()).drop("_raw_time", "_reason")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        path = f"{root}/batch_id={batch_id}"
-        partial(batch).write.mode("overwrite").parquet(path)
-        if after_batch is not None:
-            after_batch(wh.spark.read.parquet(path))
+        partial(batch).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
     _run(src.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", _checkpoint(wh, name)))
@@ -103,50 +102,26 @@ def site_hits(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
 
 
 def user_daily_active(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
-    """Distinct (user, day) kept by streaming deduplication (its state lives
-    in the checkpoint) and appended through a file sink."""
-    src = _typed(event_stream(wh.spark, source_dir or wh.data_dir)).where(
-        F.col("_reason").isNull())
-    pairs = (src.where(F.col("user_id").isNotNull())
-             .select(F.col("user_id").cast("string").alias("user_id"),
-                     F.col("event_date").alias("date_active"))
-             .dropDuplicates(["user_id", "date_active"]))
-    path = wh.path("streams/user_daily_active/table")
-    _run(pairs.writeStream.format("parquet").outputMode("append")
-         .option("path", path)
-         .option("checkpointLocation", _checkpoint(wh, "user_daily_active")))
-    return wh.spark.read.parquet(path)
+    """Distinct (user, day): each batch stores its own, combined when read, so
+    no state grows with the stream."""
+    parts = _stream_partials(wh, "user_daily_active", web.active_users, source_dir)
+    return parts.select("user_id", "date_active").distinct()
 
 
 def host_activity_reduced(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
-    """Monthly host arrays kept current: each batch stores its (host, day,
-    visitor) partial, then the months it touched are rebuilt from every
-    partial of those months and their partitions replaced."""
+    """Monthly host arrays kept current: each batch only stores its (host, day,
+    visitor) partial; after the last one the arrays are built once from all."""
     name = "host_activity_reduced"
-    parts_root = wh.path(f"streams/{name}/partials")
-    table = f"streams/{name}/table"
-
     def partial(batch: DataFrame) -> DataFrame:
         return (batch.groupBy("host", F.col("event_date").alias("date"), "user_id")
-                .agg(F.count(F.lit(1)).alias("hits"))
-                .withColumn("month", reduced.month_of(F.col("date"))))
-
-    def refresh(batch_part: DataFrame) -> None:
-        months = [r["month"] for r in batch_part.select("month").distinct().collect()]
-        if not months:
-            return
-        every = wh.spark.read.parquet(parts_root).where(F.col("month").isin(months))
-        daily = every.groupBy("host", "date").agg(
-            F.sum("hits").alias("hits"), F.count_distinct("user_id").alias("unique_visitors"))
-        arrays = reduced.month_arrays(daily, ["host"], "date",
-                                      {"hit_array": "hits", "unique_visitors": "unique_visitors"},
-                                      "bigint", "month")
-        wh.write_partitioned(arrays.select("month", "host", "hit_array", "unique_visitors"),
-                             table, "month")
-
-    _stream_partials(wh, name, partial, source_dir, refresh)
-    return wh.read(table, schemas.HOST_ACTIVITY_REDUCED).select(
-        "month", "host", "hit_array", "unique_visitors")
+                .agg(F.count(F.lit(1)).alias("hits")))
+
+    daily = _stream_partials(wh, name, partial, source_dir).groupBy("host", "date").agg(
+        F.sum("hits").alias("hits"), F.count_distinct("user_id").alias("unique_visitors"))
+    arrays = reduced.month_arrays(daily, ["host"], "date",
+                                  {"hit_array": "hits", "unique_visitors": "unique_visitors"},
+                                  "bigint", "month")
+    return arrays.select("month", "host", "hit_array", "unique_visitors")
 
 
 # -- queries over (spark, data folder) ---------------------------------------

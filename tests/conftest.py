@@ -5,7 +5,11 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(__file__))
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path.insert(0, HERE)
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    filter(None, [os.path.dirname(HERE), os.environ.get("PYTHONPATH")]))
 
 # Folder holding the sf0.001, sf0.01, sf0.1 and odd table folders.
 DATA_ROOT = os.environ["TEST_DATA_DIR"]

@@ -3,12 +3,15 @@ steps equal backfills, streams equal batch loads, reruns change nothing,
 approximations stay within their bounds, and plans stay in the JVM."""
 
 import datetime as dt
+import tempfile
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dimfold.plans import actors, games, models, players, web
+from dimfold.session import WAREHOUSE_CONF
 from dimfold.sources.warehouse import Warehouse
 from dimfold.streaming import activity_streams
 
@@ -59,6 +62,82 @@ def test_reruns_change_nothing(spark, odd_dir):
     assert run == rerun and len(run) == 5
 
 
+@pytest.fixture
+def fresh(spark):
+    """A warehouse root of its own, so that loads start from nothing."""
+    spark.conf.set(WAREHOUSE_CONF, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    yield
+    spark.conf.unset(WAREHOUSE_CONF)
+
+
+def test_month_loads_take_days_in_any_order(spark, odd_dir, fresh):
+    day = lambda n: dt.date(2023, 1, n)
+    wh = web._wh(spark, odd_dir)
+    web.array_metrics_chain(wh, day(4), start=day(3))
+    later = web.host_reduced_chain(wh, day(4)).collect()
+    out_of_order = web.array_metrics_chain(wh, day(2))
+    assert {len(r.metric_array) for r in out_of_order.collect()} == {4}
+    again = web.array_metrics_chain(wh, day(2)).collect()
+    assert sorted(again) == sorted(out_of_order.collect())
+    assert sorted(web.host_reduced_chain(wh, day(2)).collect()) == sorted(later)
+    whole = web.array_metrics_backfill_query(spark, odd_dir).where("month_start = '2023-01-01'")
+    first_days = {r.user_id: r.metric_array[:4] for r in whole.collect() if any(r.metric_array[:4])}
+    assert {r.user_id: r.metric_array for r in again} == first_days
+
+
+def test_second_metric_leaves_the_first_alone(spark, odd_dir):
+    both = web.array_metrics_two_query(spark, odd_dir)
+    hits = both.where("metric_name = 'site_hits'")
+    assert same_rows(hits, web.array_metrics_step_query(spark, odd_dir))
+    of_user = {r.user_id: r.metric_array for r in hits.collect()}
+    for r in both.where("metric_name = 'distinct_hosts'").collect():
+        assert all(h <= n and (h == 0) == (n == 0) for h, n in zip(r.metric_array, of_user[r.user_id]))
+
+
+def test_next_month_leaves_the_last_one_alone(spark, odd_dir):
+    rows = web.host_month_change_query(spark, odd_dir)
+    january = rows.where("month = '2023-01-01'")
+    assert same_rows(january, web.host_reduced_step_query(spark, odd_dir))
+    february = rows.where("month = '2023-02-01'").collect()
+    assert february and all(len(r.hit_array) == 1 and r.hit_array[0] > 0 for r in february)
+
+
+def test_history_by_steps_equals_backfill(spark, odd_dir):
+    assert same_rows(actors.history_by_steps_query(spark, odd_dir),
+                     actors.history_backfill_query(spark, odd_dir))
+
+
+def test_one_pass_players_table_feeds_the_seasonal_step(spark, odd_dir, fresh):
+    one_pass = players.backfill_latest_query(spark, odd_dir).collect()
+    spark.conf.set(WAREHOUSE_CONF, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    stepped = players.snapshots_by_steps_query(spark, odd_dir).collect()
+    assert sorted(map(repr, one_pass)) == sorted(map(repr, stepped))
+
+
+def test_streams_read_a_folder_and_what_arrives_later(spark, odd_dir, fresh):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{folder}/web_events.parquet"
+    raw = spark.read.parquet(f"{odd_dir}/web_events.parquet")
+    raw.repartition(3).write.parquet(table)
+    count = lambda: activity_streams.host_hits_query(spark, folder).agg(F.sum("hits")).first()[0]
+    dated = web.parse_hits(raw).where("_reason IS NULL").count()
+    assert count() == dated and count() == dated
+    raw.limit(50).coalesce(1).write.mode("append").parquet(table)
+    more = web.parse_hits(spark.read.parquet(table)).where("_reason IS NULL").count()
+    assert count() == more > dated
+
+
+def test_tables_follow_their_own_files(spark, odd_dir, fresh):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(3).write.parquet(f"{folder}/games.parquet")
+    root = lambda: Warehouse(spark, folder, reads=("games",)).root
+    first = root()
+    spark.range(3).write.parquet(f"{folder}/teams.parquet")
+    assert root() == first
+    spark.range(3).write.mode("append").parquet(f"{folder}/games.parquet")
+    assert root() != first
+
+
 def test_season_dimension_run(spark, odd_dir):
     got = {r.target: r.row_count for r in players.season_dimension_run(spark, odd_dir).collect()}
     snap = players.backfill_table(Warehouse(spark, odd_dir)).where("current_season = 2022")
@@ -96,10 +175,11 @@ def test_approximate_distinct_counts(spark, odd_dir):
                for r in web.host_monthly_unique_visitors_query(spark, odd_dir).collect()}
     for r in web.host_monthly_unique_visitors_approx_query(spark, odd_dir).collect():
         assert _within(r.approx_visitors, monthly[(r.host, r.month)])
-    users = {r.browser_type: r.users for r in web.browser_daily_active_query(spark, odd_dir)
-             .groupBy("browser_type").agg(F.sum("users").alias("users")).collect()}
+    wh = Warehouse(spark, odd_dir)
+    users = {r.browser_type: r.users for r in web.active_user_browsers(web.hits(wh), wh.raw("devices"))
+             .groupBy("browser_type").agg(F.count_distinct("user_id").alias("users")).collect()}
     for r in web.browser_unique_users_approx_query(spark, odd_dir).collect():
-        assert r.approx_users <= users[r.browser_type] + 1
+        assert _within(r.approx_users, users[r.browser_type])
 
 
 def test_quantiles_within_rank_tolerance(spark, odd_dir):
@@ -164,9 +244,11 @@ def test_grain_holds_after_dedup(spark, odd_dir):
 
 def test_models_score_held_out_rows(spark, odd_dir):
     out = models.game_outcome_query(spark, odd_dir)
-    assert out.count() > 0 and 0.0 <= out.first().heldout_accuracy <= 1.0
+    assert out.count() > 0 and abs(out.first().heldout_accuracy - out.first().home_always_accuracy) < 0.2
     pred = models.actor_next_year_class_query(spark, odd_dir)
     assert {r.predicted_next_class for r in pred.collect()} <= {"star", "good", "average", "bad"}
+    latest = actors.backfill_table(Warehouse(spark, odd_dir)).where("current_year = 2021")
+    assert pred.count() == latest.count()
 
 
 def test_plans_stay_in_the_jvm(spark, odd_dir):
