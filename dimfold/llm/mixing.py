@@ -103,13 +103,13 @@ def mix_sources(df: DataFrame, size: Column, weights: Sequence[float], source: s
 
     Sources in order of code point, the NULL source last, weigh ``weights``,
     which repeat.  ``copies`` (0 to 2) says how often the mix takes the
-    document.  A document of size 0 or NULL is taken as it is, once.  Repeated
-    rows may get different copies.  Reruns agree; an existing column ``mix``
-    is replaced.
+    document.  A document of size 0 or NULL is taken as it is, once.  Rows of
+    one source with equal key and size get equal copies.  Reruns agree; an
+    existing column ``mix`` is replaced.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns if c != "mix"])
     rows = df.select(row.alias("row"), F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"),
-                     F.col(source).alias("source"), F.xxhash64(key).alias("order"))
+                     F.col(source).alias("source"), F.col(key).alias("key"))
     counts = durable(rows.select("source", "size").groupBy("source", "size").agg(F.count("*").alias("n")))
     sources = (counts.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("tokens"),
                                             F.sum("n").alias("n"))
@@ -129,20 +129,27 @@ def mix_sources(df: DataFrame, size: Column, weights: Sequence[float], source: s
           int(1 + tokens[i] // GROUP_TOKENS)) for i, r in enumerate(sources)],
         "s int, name string, source_size bigint, target double, tilt double, parts int")
     rate = F.exp(F.least(F.col("tilt") * F.col("size"), F.lit(math.log(MOST_COPIES))))
-    rated = (rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
-             .select("row", "size", "order", "source_size", "target", rate.alias("rate"), "s",
-                     F.pmod(F.xxhash64("order"), F.col("parts")).alias("part")))
-    copied = T.StructType([f for f in rated.schema.fields if f.name not in ("order", "rate", "s", "part")]
-                          + [T.StructField("copies", T.IntegerType())])
+    # Only keys and numbers are rounded; the rows themselves join in afterwards.
+    rated = (rows.groupBy("key", "source", "size").agg(F.count("*").alias("n"))
+             .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
+             .select("key", "size", "n", "source_size", "target", rate.alias("rate"), "s",
+                     F.pmod(F.xxhash64("key"), F.col("parts")).alias("part"), F.xxhash64("key").alias("order")))
+    copied = T.StructType([T.StructField("of_key", rated.schema["key"].dataType),
+                           T.StructField("of_size", T.LongType()), T.StructField("of_source", T.IntegerType()),
+                           T.StructField("copies", T.IntegerType())])
 
     def round_group(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("size", "descending"), ("order", "ascending")])
-        size = table["size"].to_numpy()
-        copies = np.where(size > 0, whole_copies(size, table["rate"].to_numpy()), 1).astype(np.int32)
-        return (table.select([f for f in copied.fieldNames() if f != "copies"])
-                .append_column("copies", pa.array(copies)))
-
-    return (rated.groupBy("s", "part").applyInArrow(round_group, copied)
+        size, n = table["size"].to_numpy(), table["n"].to_numpy()
+        order = np.lexsort((table["order"].to_numpy(), -size))
+        copies = np.ones(len(size), np.int32)
+        copies[order] = whole_copies((size * n)[order], table["rate"].to_numpy()[order])
+        return pa.table({"of_key": table["key"], "of_size": table["size"], "of_source": table["s"],
+                         "copies": pa.array(np.where(size > 0, copies, 1), pa.int32())})
+
+    copies = rated.groupBy("s", "part").applyInArrow(round_group, copied)
+    return (rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
+            .join(copies, F.col("key").eqNullSafe(F.col("of_key")) & (F.col("size") == F.col("of_size"))
+                  & (F.col("s") == F.col("of_source")))
             .select("row.*", F.struct("size", "source_size", "target", "copies").alias("mix")))
 
 
