@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["player_seasons", "actor_films", "teams", "games", "game_details", "devices",
-          "web_events"]
+          "web_events", "web_events_next"]
 
 
 def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
