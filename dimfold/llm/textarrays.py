@@ -131,13 +131,20 @@ def subwords(data: np.ndarray, offsets: np.ndarray, size: int
     Letters are compared in lower case where they are ASCII.  Each text is
     read as if a blank stood before and after it.
     """
+    return placed_subwords(data, offsets, size)[:2]
+
+
+def placed_subwords(data: np.ndarray, offsets: np.ndarray, size: int
+                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`subwords`, the text each belongs to, and the byte of that
+    text at which each starts (-1 for the blank before the text)."""
     n = len(offsets) - 1
     rows = np.repeat(np.arange(n), np.diff(offsets) + 2)
     padded = np.full(len(data) + 2 * n, 0x20, np.uint8)
     padded[np.arange(len(data)) + 2 * np.repeat(np.arange(n), np.diff(offsets)) + 1] = _LETTER[data]
     count = len(padded) - size + 1
     if count <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     codes = np.zeros(count, np.int64)
     inner = np.ones(count, bool)
     for k in range(size):
@@ -146,4 +153,6 @@ def subwords(data: np.ndarray, offsets: np.ndarray, size: int
         if 0 < k < size - 1:
             inner &= piece != 0x20
     inner &= (rows[:count] == rows[size - 1:]) & ((padded[:count] != 0x20) | (padded[size - 1:] != 0x20))
-    return codes[inner], rows[:count][inner]
+    at = np.flatnonzero(inner)
+    rows = rows[at]
+    return codes[at], rows, at - offsets[rows] - 2 * rows - 1

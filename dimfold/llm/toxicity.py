@@ -1,15 +1,19 @@
 """Toxicity categories from a chain of linear models.
 
-The models read how densely a text holds a few hundred telling subwords, which
-catch a word in all its inflections.  They run in order, and each also sees the probabilities that the earlier ones
-gave, so that insults, say, can speak for or against the categories behind
-them.  In training those probabilities come from models that had not seen
-the text (out-of-fold), as they will in use.
+The models read how densely a passage holds a few hundred telling subwords,
+which catch a word in all its inflections.  They run in order, and each also
+sees the probabilities that the earlier ones gave, so that insults, say, can
+speak for or against the categories behind them.  In training those
+probabilities come from models that had not seen the text (out-of-fold), as
+they will in use.
+
+A text is read in overlapping windows that cover all of it, and its worst
+window decides, so a long text cannot dilute an abusive passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimfold.llm.sampling import balanced_sample
-from dimfold.llm.textarrays import subwords, text_blocks
+from dimfold.llm.textarrays import placed_subwords, subwords, text_blocks
 
+WINDOW = 600           # bytes read together, about a hundred words
 SUBWORD_BYTES = (5, 7)
 FEATURES = 256
 PER_CLASS = 3000       # labelled texts read for training, toxic and not
@@ -48,25 +53,49 @@ def distinct_subwords(text: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
-def density(text: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
-    """How often each text holds each subword of the sorted ``vocabulary`` per
-    600 bytes, about a hundred words; 3 at most."""
-    counts = np.zeros((len(text), len(vocabulary)), np.float32)
-    if not len(vocabulary):
-        return counts
+def window_density(text: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """How often each window of each text holds each subword of the sorted
+    ``vocabulary`` per ``WINDOW`` bytes, 3 at most; and where each text's
+    windows start.  Yields runs of texts, in order.
+
+    A longer text is cut into even parts of at most half a window, and every
+    two neighbours make a window.  A subword counts where it starts.
+    """
     slots = np.zeros(65521, bool)  # most subwords end here, without a search
     slots[vocabulary % 65521] = True
-    for first, data, offsets in text_blocks(text):
-        for size in SUBWORD_BYTES:
-            codes, rows = subwords(data, offsets, size)
+    for _, data, offsets in text_blocks(text):
+        length = np.diff(offsets)
+        parts = np.where(length > WINDOW, -(-length // (WINDOW // 2)), 1)
+        ends = np.cumsum(parts)
+        counts = np.zeros((ends[-1], len(vocabulary)), np.float32)
+        for size in SUBWORD_BYTES if len(vocabulary) else ():
+            codes, rows, places = placed_subwords(data, offsets, size)
             maybe = slots[codes % 65521]
-            codes, rows = codes[maybe], rows[maybe]
+            codes, rows, places = codes[maybe], rows[maybe], places[maybe]
             at = np.minimum(np.searchsorted(vocabulary, codes), len(vocabulary) - 1)
             found = vocabulary[at] == codes
-            np.add.at(counts, (first + rows[found], at[found]), 1)
-        n = len(offsets) - 1
-        counts[first:first + n] *= (600 / np.maximum(np.diff(offsets), 1))[:, None]
-    return np.minimum(counts, 3)
+            rows, places = rows[found], np.maximum(places[found], 0)
+            part = (ends - parts)[rows] + places * parts[rows] // length[rows]
+            np.add.at(counts, (part, at[found]), 1)
+        paired = np.ones(len(counts), bool)
+        paired[ends - 1] = False
+        first = np.flatnonzero(paired)
+        counts[first] += counts[first + 1]
+        windows = np.maximum(parts - 1, 1)
+        paired[(ends - 1)[parts == 1]] = True
+        width = np.maximum(length, 1) / parts * np.minimum(parts, 2)
+        counts = counts[paired] * np.repeat(WINDOW / width, windows)[:, None].astype(np.float32)
+        yield np.minimum(counts, 3), np.cumsum(windows) - windows
+
+
+def richest_window(text: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
+    """The densities of each text's window that holds the most subwords."""
+    out = [np.zeros((0, len(vocabulary)), np.float32)]
+    for x, starts in window_density(text, vocabulary):
+        total = x.sum(axis=1)
+        rows = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(x))))
+        out.append(x[np.lexsort((-total, rows))[starts]])
+    return np.concatenate(out)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -102,20 +131,22 @@ class ToxicityModel:
     weights: tuple[np.ndarray, ...]
 
     def score(self, text: Column) -> Column:
-        """struct of one probability per category.  A NULL or empty text is
-        scored on the intercepts alone."""
+        """struct of one probability per category, each that of the window where
+        it is highest.  A NULL or empty text is scored on the intercepts alone."""
         vocabulary, weights, categories = self.vocabulary, self.weights, self.categories
 
         @F.arrow_udf(T.StructType([T.StructField(c, T.DoubleType()) for c in categories]))
         def score(text: pa.Array) -> pa.Array:
-            p = run_chain(density(text, vocabulary), weights)
+            p = np.concatenate([np.zeros((0, len(weights))), *[
+                np.maximum.reduceat(run_chain(x, weights), starts)
+                for x, starts in window_density(text, vocabulary)]])
             return pa.StructArray.from_arrays([pa.array(c) for c in p.T], list(categories))
 
         return score(text)
 
 
 def run_chain(x: np.ndarray, weights: Sequence[np.ndarray]) -> np.ndarray:
-    """Probability per text (row) and category (column)."""
+    """Probability per window (row) and category (column)."""
     p = np.zeros((len(x), len(weights)))
     for k, w in enumerate(weights):
         p[:, k] = sigmoid(x @ w[:x.shape[1]] + p[:, :k] @ w[x.shape[1]:-1] + w[-1])
@@ -151,8 +182,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, key: s
     """Fit on about ``per_class`` toxic and as many other labelled texts.
 
     ``labels`` holds the key and the 0/1 column ``toxic``; rows with NULL
-    there, and labels of absent texts, are ignored.  Without a toxic and a
-    clean example the model finds every text clean.
+    there, and labels of absent texts, are ignored.  A label says nothing of
+    where in its text the abuse stands, so each text is learned from its window
+    with the most telling subwords.  Without a toxic and a clean example the model finds every text clean.
     """
     chosen = balanced_sample(labels.select(F.col(key).alias("key"), F.col(toxic).alias("toxic")),
                              "toxic", per_class, "key")
@@ -177,7 +209,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, key: s
 
     @F.arrow_udf("array<float>")
     def measured(text: pa.Array) -> pa.Array:
-        return pa.array(list(density(text, vocabulary)), pa.list_(pa.float32()))
+        return pa.array(list(richest_window(text, vocabulary)), pa.list_(pa.float32()))
 
     sample = (rows.select("key", *names, measured(F.col("text")).alias("x"))
               .toPandas().sort_values(["key", "toxic"], kind="stable"))

@@ -1,6 +1,7 @@
 """Language, toxicity and quality models on held-out texts."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,26 @@ def test_toxicity_of_texts_not_learned_from(spark, small_dir):
     assert got.found[got.toxic == 1].mean() >= 0.95 and got.found[got.toxic == 0].mean() <= 0.01
 
 
+@pytest.mark.parametrize("at", [0, 777, 2000])
+def test_a_toxic_passage_counts_in_a_text_of_any_length(spark, at):
+    # Labelled texts made up for the test; "grobian" stands for an insult.
+    calm, abuse = "the quiet river runs past the old mill. ", "you grobian, what a grobian you are. "
+    rows = [(i, calm * 9 + abuse * 3 * (i % 2), i % 2) for i in range(60)]
+    train = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = toxicity.train(train.drop("toxic"), train.drop("text"))
+    texts = spark.createDataFrame([(calm * 2000,), (calm * at + abuse * 3 + calm * (2000 - at),)], "text string")
+    assert [r.p >= 0.5 for r in texts.select(model.score(F.col("text"))["toxic"].alias("p")).collect()] == [False, True]
+
+
+def test_windows_cover_all_of_a_text():
+    vocabulary = np.array([int.from_bytes(b"abcde", "big")])
+    texts = pa.array(["x " * 500 + "abcde " + "x " * n for n in range(0, 700, 7)] + ["", None, "abcde"])
+    (x, starts), = toxicity.window_density(texts, vocabulary)
+    assert len(starts) == len(texts) and (np.diff(starts) > 0).all()
+    best = np.maximum.reduceat(x[:, 0], starts)
+    assert (best[:-3] >= 1).all() and (best[:-3] <= 1.5).all() and best[-3:].tolist() == [0, 0, 3]
+
+
 def test_toxicity_without_examples(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "idiot")], "doc_id int, text string")
     for labels in ([], [(3, 1)], [(1, 0), (9, 1)]):
