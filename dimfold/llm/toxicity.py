@@ -34,7 +34,7 @@ LEAST_RATIO = 5        # how much commoner than in other texts a subword must be
 FOLDS = 5
 PENALTY = 1.0
 
-# Words that name the category of a text known to be toxic.
+# English words that name the category of a text known to be toxic.
 CATEGORY_WORDS = {
     "insult": ("idiot", "moron", "stupid", "clown", "fool", "dumb"),
     "contempt": ("loser", "pathetic", "worthless", "scum", "trash", "disgusting", "garbage"),
@@ -154,17 +154,19 @@ def run_chain(x: np.ndarray, weights: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def fit_chain(x: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Fit one model per column of ``labels``, in order."""
+    """Fit one model per column of ``labels``, in order, on the rows whose label
+    is known (not NaN)."""
     folds = np.arange(len(x)) % FOLDS
     unseen = np.zeros(labels.shape)
     weights = []
     for k in range(labels.shape[1]):
         inputs = np.hstack([x, unseen[:, :k].astype(x.dtype)])
-        weights.append(fit_logistic(inputs, labels[:, k]))
+        known = ~np.isnan(labels[:, k])
+        weights.append(fit_logistic(inputs[known], labels[known, k]))
         if k + 1 < labels.shape[1]:
             for fold in range(FOLDS):
                 out = folds == fold
-                w = fit_logistic(inputs[~out], labels[~out, k])
+                w = fit_logistic(inputs[~out & known], labels[~out & known, k])
                 unseen[out, k] = sigmoid(inputs[out] @ w[:-1] + w[-1])
     return tuple(weights)
 
@@ -172,9 +174,11 @@ def fit_chain(x: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
 def category_labels(text: Column, toxic: Column,
                     words: Mapping[str, Sequence[str]] = CATEGORY_WORDS) -> dict[str, Column]:
     """0/1 labels per category where only an overall label exists: a toxic text
-    is of a category if it holds one of the category's words."""
-    return {name: ((toxic == 1) & text.rlike(r"(?i)\b(" + "|".join(terms) + r")\b")).cast("int")
-            for name, terms in words.items()}
+    is of the categories whose words it holds.  One without any such word, as
+    in another language, may be of any category: its labels are NULL."""
+    holds = {name: text.rlike(r"(?i)\b(" + "|".join(terms) + r")\b") for name, terms in words.items()}
+    named = F.greatest(F.lit(False), *holds.values())
+    return {name: F.when(toxic == 0, 0).when(named, held.cast("int")) for name, held in holds.items()}
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, key: str = "doc_id",

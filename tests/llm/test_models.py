@@ -63,6 +63,18 @@ def test_windows_cover_all_of_a_text():
     assert (best[:-3] >= 1).all() and (best[:-3] <= 1.5).all() and best[-3:].tolist() == [0, 0, 3]
 
 
+def test_toxic_texts_without_a_category_word_teach_no_category(spark):
+    # Texts made up for the test.
+    rows = [("you fool", 1), ("du Dummkopf", 1), ("a fool and his money", 0), ("guten Tag", 0)]
+    labels = toxicity.category_labels(F.col("text"), F.col("toxic"))
+    got = spark.createDataFrame(rows, "text string, toxic int").select(labels["insult"], labels["contempt"])
+    assert [tuple(r) for r in got.collect()] == [(1, 0), (None, None), (0, 0), (0, 0)]
+    x = np.array([[1, 0], [0, 1], [0, 0]] * 100, np.float32)
+    known, unknown = np.array([[1.0], [0], [0]] * 100), np.array([[1.0], [np.nan], [0]] * 100)
+    assert toxicity.fit_chain(x, known)[0][1] < -0.5
+    assert toxicity.fit_chain(x, unknown)[0][1] == 0
+
+
 def test_toxicity_without_examples(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "idiot")], "doc_id int, text string")
     for labels in ([], [(3, 1)], [(1, 0), (9, 1)]):
