@@ -42,6 +42,12 @@ def _wh(spark, data_dir) -> Warehouse:
     return Warehouse(spark, data_dir, reads=("web_events", "devices"))
 
 
+def _with_delivery(spark, data_dir) -> Warehouse:
+    """The web tables after the delivery that follows ``web_events``."""
+    return Warehouse(spark, data_dir, reads=("web_events", "devices", NEXT_DELIVERY),
+                     before=_wh(spark, data_dir))
+
+
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
@@ -60,7 +66,8 @@ def parse_hits(raw: DataFrame) -> DataFrame:
 
 
 def ingest(wh: Warehouse) -> DataFrame:
-    """Parse raw hits; quarantine rows whose time is NULL or unparseable and
+    """Parse the raw hits of ``wh`` (after a delivery, those it brought);
+    quarantine rows whose time is NULL or unparseable and
     write the others partitioned by event date (once per input).
 
     Rows are dealt out by date before the write: a date gets a few files of
@@ -68,7 +75,7 @@ def ingest(wh: Warehouse) -> DataFrame:
     split over several tasks.
     """
     def make():
-        parsed = parse_hits(wh.raw("web_events"))
+        parsed = parse_hits(wh.raw(NEXT_DELIVERY if wh.before else "web_events"))
         bad = parsed.where(F.col("_reason").isNotNull()).select(
             "url", "referrer", "user_id", "device_id", "host",
             F.col("_raw_time").alias("event_time"), F.col("_reason").alias("reason"))
@@ -83,18 +90,24 @@ HITS_SCHEMA = schemas.WEB_HITS
 
 
 def hits(wh: Warehouse) -> DataFrame:
-    """The typed hit table, ingested once per input."""
-    return ingest(wh)
+    """The typed hit table, ingested once per input.  A delivery is appended as
+    files of its own."""
+    return hits(wh.before).unionByName(ingest(wh)) if wh.before else ingest(wh)
 
 
 def hits_of_day(wh: Warehouse, day: dt.date) -> DataFrame:
-    """One day of hits, read from that date's partition folder alone."""
+    """One day of hits, read from that date's partition folders alone."""
     if not wh.exists(HITS_TABLE):
         ingest(wh)
     path = storage.partition_path(wh.path(HITS_TABLE), "event_date", day)
-    if not storage.exists(wh.spark, path):
-        return empty(wh.spark, HITS_SCHEMA)
-    return wh.read_partitions(HITS_TABLE, "event_date", [day], HITS_SCHEMA)
+    rows = (wh.read_partitions(HITS_TABLE, "event_date", [day], HITS_SCHEMA)
+            if storage.exists(wh.spark, path) else empty(wh.spark, HITS_SCHEMA))
+    return hits_of_day(wh.before, day).unionByName(rows) if wh.before else rows
+
+
+def delivered_days(wh: Warehouse) -> set[dt.date]:
+    """Dates for which the delivery of ``wh`` brought hits."""
+    return {r.event_date for r in ingest(wh).select("event_date").distinct().collect()}
 
 
 def ingest_query(spark, data_dir: str) -> DataFrame:
@@ -165,16 +178,27 @@ def daily_active_users_query(spark, data_dir: str) -> DataFrame:
 
 
 def users_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH) -> DataFrame:
-    """Daily users date-list snapshots ``start..until``, one step per day."""
+    """Daily users date-list snapshots ``start..until``, one step per day.
+    After a delivery, those before its earliest hit stay as they are."""
+    days = _days(start, until)
+    kept: list[dt.date] = []
+    if wh.before:
+        changed = min((d for d in delivered_days(wh) if d >= start), default=dt.date.max)
+        kept = [d for d in days if d < changed]
+    earlier = users_chain(wh.before, kept[-1], start) if kept else empty(wh.spark, schemas.USERS_CUMULATED)
+    if len(kept) == len(days):
+        return earlier
+
     def step(prev, day):
-        prev = prev if prev is not None else empty(wh.spark, schemas.USERS_CUMULATED)
+        if prev is None:
+            prev = earlier.where(F.col("date") == F.lit(kept[-1])) if kept else earlier
         # the step keeps one row per active key itself
         today = (hits_of_day(wh, day).where(F.col("user_id").isNotNull())
                  .select(user_text().alias("user_id")))
         return activity.datelist_step(prev, today, ["user_id"], "dates_active", "date", day)
 
-    return wh.run_chain(USERS_TABLE, "date", _days(start, until), step,
-                        schemas.USERS_CUMULATED)
+    rows = wh.run_chain(USERS_TABLE, "date", days[len(kept):], step, schemas.USERS_CUMULATED)
+    return earlier.unionByName(rows) if kept else rows
 
 
 def users_snapshot(wh: Warehouse, day: dt.date = LAST_DAY) -> DataFrame:
@@ -382,40 +406,47 @@ def daily_site_hits_query(spark, data_dir: str) -> DataFrame:
     return site_hits(hits(_wh(spark, data_dir)))
 
 
-def load_month(wh: Warehouse, table: str, daily: Callable[[dt.date, dt.date], DataFrame],
+def load_days(wh: Warehouse, table: str, measure: Callable[[DataFrame], DataFrame],
+              month: dt.date, days: set[dt.date]) -> dict[dt.date, str]:
+    """Store what ``measure`` makes of the hits of each of the ``days``, unless
+    that was done; the folders of all days of the month stored so far.
+
+    After a delivery, only days that it brought hits for are measured again.
+    """
+    folders: dict[dt.date, str] = {}
+    if wh.before:
+        changed = delivered_days(wh)
+        earlier = load_days(wh.before, table, measure, month, days - changed)
+        folders = {day: path for day, path in earlier.items() if day not in changed}
+        days = (days | earlier.keys()) - folders.keys()
+    store = wh.path(f"{table}_days/{month.isoformat()}")
+    have = {dt.date.fromisoformat(day) for day in storage.written_values(wh.spark, store, "day")}
+    for day in sorted(days - have):
+        storage.write_partition(measure(hits_of_day(wh, day)), store, "day", day)
+    return folders | {day: storage.partition_path(store, "day", day) for day in have | days}
+
+
+def load_month(wh: Warehouse, table: str, measure: Callable[[DataFrame], DataFrame],
                keys: Sequence[str], values: dict[str, str], element_type: str, month_col: str,
                first: dt.date, last: dt.date) -> DataFrame:
     """Load days ``first..last`` of a month into its arrays, one slot per day.
 
-    Days are stored as they are loaded, and the month's rows are put together
-    from all of them, up to the latest day loaded.  So days can come in any
-    order, a day loaded again changes nothing, and an earlier day never
-    touches the slots of later ones.  ``daily(a, b)`` gives the keys, ``date``
-    and the ``values`` columns (array name to value) of days a to b.
+    Each day is stored as soon as it is loaded, so a stopped run goes on at the
+    next day, and the month's rows are put together from all of them, up to the
+    latest day loaded.  So days can come in any order, a day loaded again
+    changes nothing, and an earlier day never touches the slots of later ones.
+    ``measure`` turns hits into the keys, ``date`` and the ``values`` columns
+    (array name to value).
     """
     month = first.replace(day=1)
-    store = wh.path(f"{table}_days/{month.isoformat()}")
-
-    def loaded() -> dict[int, str]:
-        spans = storage.written_values(wh.spark, store, "days")
-        return {d: span for span in spans for d in range(int(span[:2]), int(span[3:]) + 1)}
-
-    have = loaded()
-    missing = [d for d in range(first.day, last.day + 1) if d not in have]
-    while missing:
-        run = [d for i, d in enumerate(missing) if d == missing[0] + i]
-        rows = daily(month.replace(day=run[0]), month.replace(day=run[-1]))
-        storage.write_partition(rows, store, "days", f"{run[0]:02d}-{run[-1]:02d}")
-        missing = missing[len(run):]
-    have = loaded()
-    spans = sorted(set(have.values()))
+    folders = load_days(wh, table, measure, month, set(_days(first, last)))
 
     def rows() -> DataFrame:
-        days = wh.spark.read.parquet(*[storage.partition_path(store, "days", s) for s in spans])
+        days = wh.spark.read.parquet(*[folders[day] for day in sorted(folders)])
         whole = reduced.month_arrays(days, keys, "date", values, element_type, month_col)
-        return whole.select(*keys, month_col, *[F.slice(a, 1, max(have)).alias(a) for a in values])
+        return whole.select(*keys, month_col, *[F.slice(a, 1, max(folders).day).alias(a) for a in values])
 
-    return wh.build(f"{table}/{month.isoformat()}/{'_'.join(spans)}", rows)
+    return wh.build(f"{table}/{month.isoformat()}/{sum(1 << day.day for day in folders):08x}", rows)
 
 
 def distinct_hosts(h: DataFrame) -> DataFrame:
@@ -434,8 +465,7 @@ def array_metrics_chain(wh: Warehouse, until: dt.date = LAST_DAY, metric: str =
     """Month rows of one user metric after loading the days up to ``until``."""
     measure, value = USER_METRICS[metric]
     rows = load_month(wh, f"{ARRAY_METRICS_TABLE}/{metric}",
-                      lambda a, b: measure(hits(wh).where(F.col("event_date").between(a, b))),
-                      ["user_id"], {"metric_array": value}, "float", "month_start",
+                      measure, ["user_id"], {"metric_array": value}, "float", "month_start",
                       start or until.replace(day=1), until)
     return rows.select("user_id", "month_start", F.lit(metric).alias("metric_name"), "metric_array")
 
@@ -486,58 +516,37 @@ def array_daily_rollup_query(spark, data_dir: str) -> DataFrame:
 
 
 def host_reduced_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date | None = None,
-                       source: Callable[[], DataFrame] | None = None) -> DataFrame:
-    """Monthly host arrays after loading the days up to ``until`` from the hit
-    table, or from the hits that ``source`` gives."""
-    def daily(a: dt.date, b: dt.date) -> DataFrame:
-        rows = source() if source else hits(wh)
-        return host_daily(rows.where(F.col("event_date").between(a, b)))
-
-    rows = load_month(wh, HOST_REDUCED_TABLE, daily, ["host"],
+                       table: str = HOST_REDUCED_TABLE) -> DataFrame:
+    """Monthly host arrays after loading the days up to ``until``."""
+    rows = load_month(wh, table, host_daily, ["host"],
                       {"hit_array": "hits", "unique_visitors": "unique_visitors"}, "bigint", "month",
                       start or until.replace(day=1), until)
     return rows.select("month", "host", "hit_array", "unique_visitors")
 
 
-def _with_delivery(spark, data_dir: str) -> Warehouse:
-    return Warehouse(spark, data_dir, reads=("web_events", "devices", NEXT_DELIVERY))
-
-
-def delivered_hits(wh: Warehouse) -> DataFrame:
-    """Typed hits of the delivery after ``web_events``."""
-    return parse_hits(wh.raw(NEXT_DELIVERY)).where(F.col("_reason").isNull()).drop("_raw_time", "_reason")
-
-
 def host_month_change_query(spark, data_dir: str) -> DataFrame:
     """Monthly host arrays after all of January and the first day of February."""
     wh = _with_delivery(spark, data_dir)
-    first = dt.date(2023, 2, 1)
-    return host_reduced_chain(wh, LAST_DAY).unionByName(host_reduced_chain(
-        wh, first, source=lambda: hits(wh).unionByName(delivered_hits(wh))))
+    # A table of its own: the arrays that deliveries are loaded into go on to later days.
+    return host_reduced_chain(wh.before, LAST_DAY).unionByName(
+        host_reduced_chain(wh, dt.date(2023, 2, 1), table=f"{HOST_REDUCED_TABLE}_first_day"))
 
 
 def delivery_run_query(spark, data_dir: str, end: dt.date = dt.date(2023, 2, 2)) -> DataFrame:
-    """Rows of the users date lists that a further delivery adds or changes.
-
-    January snapshots change only for users with late hits on days that were
-    not in their lists; only those users' snapshots are built again.
+    """Take a further delivery into the hit table, the users date lists and both
+    monthly tables: January is repaired for its late hits, and the days up to
+    ``end`` are loaded.  Returns the rows of the users date lists that it adds
+    or changes.
     """
     wh = _with_delivery(spark, data_dir)
-    known = wh.build("active_users", lambda: active_users(hits(wh)))
-    new = wh.build("active_users_delivered", lambda: active_users(delivered_hits(wh)).join(
-        known, ["user_id", "date_active"], "left_anti"))
-    late = new.where(F.col("date_active").between(MONTH, LAST_DAY))
-    first_late = late.groupBy("user_id").agg(F.min("date_active").alias("changed_from"))
-
-    def lists(days: DataFrame) -> DataFrame:
-        return activity.datelist_backfill(days, ["user_id"], "date_active", "dates_active", "date", MONTH, end)
-
-    both = known.unionByName(new)
-    repaired = (lists(both.join(first_late, "user_id", "left_semi")).join(first_late, "user_id")
-                .where(F.col("date").between(F.col("changed_from"), F.lit(LAST_DAY))).drop("changed_from"))
-    added = lists(both).where(F.col("date") > LAST_DAY)
-    return wh.build("users_cumulated_delivery", lambda: repaired.unionByName(added).select(
-        "user_id", "dates_active", "date"))
+    for last in (LAST_DAY, end):
+        array_metrics_chain(wh, last)
+        host_reduced_chain(wh, last)
+    added = LAST_DAY + dt.timedelta(days=1)
+    changed = F.col("date") >= F.lit(min([added, *(d for d in delivered_days(wh) if d >= MONTH)]))
+    after, loaded = users_chain(wh, end).where(changed), users_chain(wh.before, LAST_DAY).where(changed)
+    return after.join(loaded, ["user_id", "date", "dates_active"], "left_anti").select(
+        "user_id", "dates_active", "date")
 
 
 def host_reduced_step_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:

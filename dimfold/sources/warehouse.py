@@ -26,7 +26,7 @@ from dimfold.sources import storage
 from dimfold.sources.tables import read_table, table_path
 
 # Raise when a job's result changes, so that tables written before are rebuilt.
-TABLES_VERSION = 2
+TABLES_VERSION = 3
 
 RAW_TABLES = ("actor_films", "devices", "game_details", "games", "player_seasons", "teams",
               "web_events")
@@ -39,12 +39,15 @@ def _digest(*parts: str) -> str:
 class Warehouse:
     """The raw tables of one data folder and the tables jobs derive from them.
 
-    ``reads`` names the raw tables that the derived ones depend on.
+    ``reads`` names the raw tables that the derived ones depend on.  ``before``
+    is the warehouse that a further delivery came to: this one holds what the
+    delivery adds or changes, and jobs read everything else from there.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None,
-                 reads: Sequence[str] = RAW_TABLES):
+                 reads: Sequence[str] = RAW_TABLES, before: Warehouse | None = None):
         self.spark = spark
+        self.before = before
         self.data_dir = data_dir.rstrip("/")
         self.home = f"{(root or warehouse_dir(spark)).rstrip('/')}/{_digest(self.data_dir)}"
         files = storage.files_state(spark, [table_path(self.data_dir, name) for name in reads])

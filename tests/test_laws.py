@@ -85,6 +85,36 @@ def test_month_loads_take_days_in_any_order(spark, odd_dir, fresh):
     assert {r.user_id: r.metric_array for r in again} == first_days
 
 
+def test_a_delivery_reaches_every_web_table(spark, odd_dir, fresh):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("web_events", "devices", "web_events_next"):
+        rows = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        if name == "web_events_next":  # two hits with times made up for the test
+            bad = rows.limit(1).withColumn("event_time", F.explode(F.array(F.lit("yesterday"), F.lit(None))))
+            rows = rows.unionByName(bad)
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    january = web.array_metrics_step_query(spark, folder).collect()
+    changes = web.delivery_run_query(spark, folder).collect()
+    wh = web._with_delivery(spark, folder)
+    assert wh.read(web.QUARANTINE_TABLE).count() == 2
+    every = web.parse_hits(wh.raw("web_events").unionByName(wh.raw("web_events_next"))).where("_reason IS NULL")
+    assert web.hits(wh).count() == every.count()
+    for last in (dt.date(2023, 1, 31), dt.date(2023, 2, 2)):
+        days = every.where(F.col("event_date").between(last.replace(day=1), last))
+        sums = lambda df, array: {r[0]: r[1] for r in df.select(
+            df.columns[0], F.slice(array, 1, last.day)).collect()}
+        users = web.reduced.month_arrays(web.site_hits(days), ["user_id"], "date",
+                                         {"metric_array": "num_site_hits"}, "float", "month_start")
+        assert sums(web.array_metrics_chain(wh, last), "metric_array") == sums(users, "metric_array")
+        hosts = web.reduced.month_arrays(web.host_daily(days), ["host"], "date",
+                                         {"unique_visitors": "unique_visitors"}, "bigint", "month")
+        assert sums(web.host_reduced_chain(wh, last).drop("month"), "unique_visitors") == sums(hosts, "unique_visitors")
+    root = wh.path("array_metrics/site_hits_days/2023-01-01")
+    assert [d[-2:] for d in web.storage.written_values(spark, root, "day")] == ["27", "28", "29", "30", "31"]
+    assert sorted(web.delivery_run_query(spark, folder).collect()) == sorted(changes)
+    assert sorted(web.array_metrics_step_query(spark, folder).collect()) == sorted(january)
+
+
 def test_second_metric_leaves_the_first_alone(spark, odd_dir):
     both = web.array_metrics_two_query(spark, odd_dir)
     hits = both.where("metric_name = 'site_hits'")
