@@ -85,6 +85,23 @@ def test_month_loads_take_days_in_any_order(spark, odd_dir, fresh):
     assert {r.user_id: r.metric_array for r in again} == first_days
 
 
+def test_stopped_month_load_keeps_its_finished_days(spark, odd_dir, fresh, monkeypatch):
+    wh, read = web._wh(spark, odd_dir), web.hits_of_day
+
+    def stops_on_the_third(wh, day):
+        if day.day == 3:
+            raise InterruptedError
+        return read(wh, day)
+
+    monkeypatch.setattr(web, "hits_of_day", stops_on_the_third)
+    with pytest.raises(InterruptedError):
+        web.array_metrics_chain(wh, dt.date(2023, 1, 4))
+    asked = []
+    monkeypatch.setattr(web, "hits_of_day", lambda wh, day: asked.append(day.day) or read(wh, day))
+    assert {len(r.metric_array) for r in web.array_metrics_chain(wh, dt.date(2023, 1, 4)).collect()} == {4}
+    assert asked == [3, 4]
+
+
 def test_a_delivery_reaches_every_web_table(spark, odd_dir, fresh):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("web_events", "devices", "web_events_next"):
