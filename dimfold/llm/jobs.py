@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.llm import (byte_pairs, chat_format, language, mixing, ngram_join, quality_rules,
-                         toxicity, url_filter, weak_labels)
+from dimfold.llm import (byte_pairs, chat_format, language, lexical_search, line_dedup, mixing, ngram_join,
+                         quality_rules, toxicity, url_filter, weak_labels)
 from dimfold.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -107,3 +107,16 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines that an earlier document holds; digest of what is left of each."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs).select(
+        "doc.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search_documents(read_table(spark, data_dir, "documents"),
+                                           read_table(spark, data_dir, "benchmark"))
