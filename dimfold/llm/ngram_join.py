@@ -174,6 +174,17 @@ def similar_documents(df: DataFrame, text: str = "text", key: str = "doc_id",
     run holding them all.  Rows with a NULL key are compared as well.
     Repeated rows are copies of each other.
     """
+    return (_classes(df, text, key, threshold, recall)
+            .select(F.col("key").alias(key),
+                    F.when(F.col("n_links").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def _classes(df: DataFrame, text: str, key: str, threshold: float = THRESHOLD,
+             recall: float = RECALL) -> DataFrame:
+    """For every row its ``key`` and ``text_id``, the ``class_id`` and
+    ``n_links`` of its text, and ``class_text``, the class's text with the
+    smallest key.  The last three are NULL for a text without words."""
     bands, rows = band_shape(threshold, recall)
     docs = df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     docs = docs.withColumn("text_id", F.xxhash64("text"))
@@ -201,12 +212,11 @@ def similar_documents(df: DataFrame, text: str = "text", key: str = "doc_id",
     known = (texts.join(linked, "text_id", "left").join(classes, "text_id", "left")
              .select("text_id", "first_key", F.coalesce("label", "text_id").alias("label"),
                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    firsts = known.groupBy("label").agg(F.min("first_key").alias("class_id"))
-    known = known.join(firsts, "label").select("text_id", "class_id", "n_links")
-    return (sketches.select("key", "text_id").join(known, "text_id", "left")
-            .select(F.col("key").alias(key),
-                    F.when(F.col("n_links").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    first = F.min(F.struct(F.col("first_key").isNull().alias("no_key"), "first_key", "text_id"))
+    firsts = known.groupBy("label").agg(first.alias("first")).select(
+        "label", F.col("first.first_key").alias("class_id"), F.col("first.text_id").alias("class_text"))
+    known = known.join(firsts, "label").select("text_id", "class_id", "class_text", "n_links")
+    return sketches.select("key", "text_id").join(known, "text_id", "left")
 
 
 def _compare_groups(docs: DataFrame, texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -235,8 +245,26 @@ def _compare_groups(docs: DataFrame, texts: DataFrame, groups: DataFrame, thresh
 
 
 def keep_one_of_each(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows of ``df`` less near copies: of each class the document with the
-    smallest key stays (with its repeated rows, if any), columns unchanged."""
-    alike = similar_documents(df, text, key)
-    extra = alike.where(F.col("class_id") != F.col(key)).select(F.col(key).alias("extra_key"))
-    return df.join(extra, df[key] == extra["extra_key"], "left_anti")
+    """One row of every class of near copies, columns unchanged: that with the
+    smallest key, rows without a key last.
+
+    Rows are told apart by key and text, so a key that repeats with another
+    text loses nothing.  Of rows that repeat in both, one stays.  Rows without
+    words are no copies and all stay.
+    """
+    first = F.col("key").eqNullSafe(F.col("class_id")) & (F.col("text_id") == F.col("class_text"))
+    rows = durable(_classes(df, text, key).where("class_text IS NOT NULL")
+                   .groupBy("key", "text_id").agg(F.first(first).alias("first"), F.count("*").alias("rows")))
+
+    def among(marked: DataFrame, how: str, of: DataFrame) -> DataFrame:
+        marked = marked.select(F.col("key").alias("marked_key"), F.col("text_id").alias("marked_text"))
+        return of.join(marked, (F.xxhash64(F.coalesce(of[text], F.lit(""))) == F.col("marked_text"))
+                       & of[key].eqNullSafe(F.col("marked_key")), how)
+
+    kept = among(rows.where(~F.col("first")), "left_anti", df)
+    repeated = rows.where(F.col("first") & (F.col("rows") > 1))
+    if repeated.isEmpty():
+        return kept
+    one = (among(repeated, "left_semi", df).groupBy(key, text)
+           .agg(F.min_by(F.struct(*df.columns), F.xxhash64(*df.columns)).alias("row")).select("row.*"))
+    return among(repeated, "left_anti", kept).unionByName(one)

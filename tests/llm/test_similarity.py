@@ -51,9 +51,24 @@ def test_links_and_classes_match_all_pairs(spark, monkeypatch, task_shingles):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label))
 
 
+def test_one_row_of_each_class_stays(spark):
+    """Keys that repeat or are missing cost no text that is the only one of its kind."""
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join(["edited", *words[1:]]), "a text that nothing else is like"
+    rows = [(1, text), (2, text), (2, other), (3, near), (None, near), (None, "without a key"), (None, "without a key"),
+            (4, "twice the same row"), (4, "twice the same row"), (5, ""), (5, ""), (6, None), (None, None)]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, key string")
+    kept = ngram_join.keep_one_of_each(df)
+    assert kept.columns == df.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, text), (2, other), (None, "without a key"), (4, "twice the same row"), (5, ""), (5, ""), (6, None),
+         (None, None)], key=str)
+
+
 def test_join_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.similar_documents(empty).count() == 0
+    assert ngram_join.keep_one_of_each(empty).count() == 0
 
 
 def test_bands_reach_the_recall():
