@@ -155,7 +155,7 @@ def cumulative_step_query(spark, data_dir: str, year: int = END) -> DataFrame:
                            src.where(F.col("of_year") == y), y)
 
     chain = wh.run_chain(STEP_TABLE, "current_year", range(START, year + 1), step,
-                         schemas.ACTORS)
+                         schemas.ACTORS, KEYS)
     return chain.where(F.col("current_year") == year)
 
 

@@ -21,6 +21,7 @@ from dimfold.functions.tiers import CLASS_DOMAIN, scoring_class
 from dimfold.operators import checks, cumulative, scd
 from dimfold.operators.tables import conform
 from dimfold.sources import schemas, storage
+from dimfold.sources.bucketed import write_bucketed
 from dimfold.sources.warehouse import Warehouse, empty
 
 START, END = 1996, 2022
@@ -33,6 +34,7 @@ SEASON_STATS_DDL = "STRUCT<season: INT, gp: INT, pts: FLOAT, reb: FLOAT, ast: FL
 
 BACKFILL_TABLE = "players_backfill"
 STEP_TABLE = "players"
+LATEST_TABLE = "players_latest"
 SCD_TABLE = "players_scd"
 SCD_STEP_TABLE = "players_scd_versions"
 
@@ -85,7 +87,8 @@ def backfill_table(wh: Warehouse) -> DataFrame:
     return write_backfill(wh)
 
 
-def snapshots_by_steps(wh: Warehouse, until: int = END, start: int = START) -> DataFrame:
+def snapshots_by_steps(wh: Warehouse, until: int = END, start: int = START,
+                       table: str = STEP_TABLE) -> DataFrame:
     """Snapshots ``start..until``, each step reading the one written before."""
     src = wh.build("player_seasons_by_season", lambda: wh.raw("player_seasons")
                    .withColumn("of_season", F.col("season")), "of_season")
@@ -94,8 +97,8 @@ def snapshots_by_steps(wh: Warehouse, until: int = END, start: int = START) -> D
         return players_step(prev if prev is not None else empty(wh.spark, schemas.PLAYERS),
                             src.where(F.col("of_season") == season), season)
 
-    return wh.run_chain(STEP_TABLE, "current_season", range(start, until + 1), step,
-                        schemas.PLAYERS)
+    return wh.run_chain(table, "current_season", range(start, until + 1), step,
+                        schemas.PLAYERS, KEYS)
 
 
 def scd_backfill(snapshots: DataFrame, as_of: int) -> DataFrame:
@@ -148,21 +151,20 @@ def snapshots_by_steps_query(spark, data_dir: str) -> DataFrame:
 
 def backfill_latest_query(spark, data_dir: str) -> DataFrame:
     """Every players snapshot in one pass with the attributes known at the
-    time, written to the table that the seasonal step goes on from."""
+    time, in a table of its own that seasonal steps can go on from."""
     wh = _wh(spark, data_dir)
-    done = set(storage.written_values(spark, wh.path(STEP_TABLE), "current_season"))
-    missing = [s for s in range(START, END + 1) if str(s) not in done]
-    if missing:
+    root = wh.path(LATEST_TABLE)
+    if not wh.exists(LATEST_TABLE):
         src = wh.raw("player_seasons").where(F.col("season").between(START, END))
         snaps = conform(cumulative.cumulate_backfill(
             src, KEYS, "season", ATTRS, STATS, START, END, _derive, history="season_stats",
             out_period="current_season", policy="latest"), schemas.PLAYERS)
-        storage.write_partitioned(snaps.where(F.col("current_season").isin(missing)),
-                                  wh.path(STEP_TABLE), "current_season")
-        for season in missing:
-            storage.mark_complete(spark, storage.partition_path(
-                wh.path(STEP_TABLE), "current_season", season))
-    return snapshots_by_steps(wh)
+        buckets = wh.buckets(LATEST_TABLE)
+        write_bucketed(snaps.repartition(buckets, *KEYS), root, KEYS, buckets, "current_season")
+        for season in range(START, END + 1):
+            storage.mark_complete(spark, storage.partition_path(root, "current_season", season))
+        storage.mark_complete(spark, root)
+    return snapshots_by_steps(wh, table=LATEST_TABLE)
 
 
 def scd_backfill_query(spark, data_dir: str, as_of: int = SCD_AS_OF) -> DataFrame:

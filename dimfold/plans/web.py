@@ -197,7 +197,7 @@ def users_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH
                  .select(user_text().alias("user_id")))
         return activity.datelist_step(prev, today, ["user_id"], "dates_active", "date", day)
 
-    rows = wh.run_chain(USERS_TABLE, "date", days[len(kept):], step, schemas.USERS_CUMULATED)
+    rows = wh.run_chain(USERS_TABLE, "date", days[len(kept):], step, schemas.USERS_CUMULATED, ["user_id"])
     return earlier.unionByName(rows) if kept else rows
 
 
@@ -278,7 +278,7 @@ def user_devices_chain(wh: Warehouse, until: dt.date = LAST_DAY,
                                       "date", day)
 
     return wh.run_chain(USER_DEVICES_TABLE, "date", _days(start, until), step,
-                        schemas.USER_DEVICES_CUMULATED)
+                        schemas.USER_DEVICES_CUMULATED, keys)
 
 
 def user_devices_snapshot(wh: Warehouse, day: dt.date = LAST_DAY) -> DataFrame:
@@ -340,7 +340,7 @@ def hosts_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH
                                       "date", day)
 
     return wh.run_chain(HOSTS_TABLE, "date", _days(start, until), step,
-                        schemas.HOSTS_CUMULATED)
+                        schemas.HOSTS_CUMULATED, ["host"])
 
 
 def hosts_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:

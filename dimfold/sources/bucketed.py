@@ -14,25 +14,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _table(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int) -> str:
+BUCKET_BYTES = 32 << 20
+
+
+def bucket_count(spark: SparkSession, source_bytes: int) -> int:
+    """Buckets for a table made from ``source_bytes`` of files: one for every
+    ``BUCKET_BYTES``, and no more than the session's shuffle partitions."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(1, -(-source_bytes // BUCKET_BYTES)))
+
+
+def _table(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int,
+           partition: str | None = None) -> str:
     """Name of the session's table over ``path``, registered if it wasn't."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     by = ", ".join(f"`{key}`" for key in keys)
+    parts = f"PARTITIONED BY (`{partition}`)" if partition else ""
     name = "bucketed_" + hashlib.sha1(f"{path} {columns} {by} {buckets}".encode()).hexdigest()[:24]
     location = path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY ({by}) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {parts} CLUSTERED BY ({by}) "
               f"SORTED BY ({by}) INTO {buckets} BUCKETS LOCATION '{location}'")
     return name
 
 
-def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
-    """Write (or replace) the table at ``path``.
+def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int,
+                   partition: str | None = None) -> None:
+    """Write (or replace) the table at ``path``, in a folder for each value of
+    its last column if that is named as ``partition``.  Each such folder can be
+    read as a table of its own.
 
     What a join with another table of as many buckets returns is dealt out
     already.  Anything else should be repartitioned by the keys before, or each
     task leaves a file in every bucket.
     """
-    name = _table(df.sparkSession, path, df.schema, keys, buckets)
+    name = _table(df.sparkSession, path, df.schema, keys, buckets, partition)
     df.write.insertInto(name, overwrite=True)
 
 

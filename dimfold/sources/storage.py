@@ -39,6 +39,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``; 0 if it is absent."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
+
+
+def noted(spark: SparkSession, root: str, name: str, value: int) -> int:
+    """The number noted in ``root`` under ``name``, which is ``value`` if there
+    was none.  Readers of the table don't see the note."""
+    fs, jpath = _hadoop_fs(spark, f"{root.rstrip('/')}/_{name}=*")
+    found = fs.globStatus(jpath) or []
+    if len(found):
+        return int(found[0].getPath().getName().partition("=")[2])
+    fs.create(_hadoop_fs(spark, f"{root.rstrip('/')}/_{name}={value}")[1], True).close()
+    return value
+
+
 def files_state(spark: SparkSession, paths: list[str]) -> str:
     """A short text that changes with the name, size or change time of any file
     under ``paths``; absent paths are left out.  Spark lists the files, and

@@ -20,13 +20,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dimfold.session import warehouse_dir
 from dimfold.sources import storage
+from dimfold.sources.bucketed import bucket_count, read_bucketed, write_bucketed
 from dimfold.sources.tables import read_table, table_path
 
 # Raise when a job's result changes, so that tables written before are rebuilt.
-TABLES_VERSION = 3
+TABLES_VERSION = 4
 
 RAW_TABLES = ("actor_films", "devices", "game_details", "games", "player_seasons", "teams",
               "web_events")
@@ -49,6 +51,7 @@ class Warehouse:
         self.spark = spark
         self.before = before
         self.data_dir = data_dir.rstrip("/")
+        self.reads = tuple(reads)
         self.home = f"{(root or warehouse_dir(spark)).rstrip('/')}/{_digest(self.data_dir)}"
         files = storage.files_state(spark, [table_path(self.data_dir, name) for name in reads])
         self.root = f"{self.home}/{_digest(str(TABLES_VERSION), *reads, files)}"
@@ -102,29 +105,45 @@ class Warehouse:
         return (self.spark.read.schema(schema).option("basePath", root)
                 .parquet(*paths))
 
+    def buckets(self, table: str) -> int:
+        """Number of buckets of a bucketed table, settled when it is first written."""
+        source = sum(storage.size_of(self.spark, table_path(self.data_dir, name)) for name in self.reads)
+        return storage.noted(self.spark, self.path(table), "buckets", bucket_count(self.spark, source))
+
     def run_chain(self, table: str, column: str, values: Sequence,
                   step: Callable[[DataFrame | None, object], DataFrame],
-                  schema) -> DataFrame:
+                  schema, keys: Sequence[str] | None = None) -> DataFrame:
         """Run ``step(previous_partition, value)`` for each value in order.
 
         Each step's result is written as partition ``column=value`` and the
-        next step reads it back.  Partitions already complete are skipped:
-        they were built from the same files, and earlier results may still
-        read them.  Returns the partitions of ``values`` read back.
+        next step reads it back.  With ``keys``, partitions are bucketed and
+        sorted by them, so a step that joins on the keys reads the previous
+        partition as it lies and shuffles only what is new.
+
+        Partitions already complete are skipped: they were built from the same
+        files, and earlier results may still read them.  Returns the partitions
+        of ``values`` read back.
         """
         root = self.path(table)
         done = set(storage.written_values(self.spark, root, column))
         values = list(values)
-        for i, value in enumerate(values):
-            if storage.partition_text(value) in done:
+        missing = [i for i, v in enumerate(values) if storage.partition_text(v) not in done]
+        buckets = self.buckets(table) if keys and missing else 0
+        stored = StructType([f for f in schema.fields if f.name != column])
+        for i in missing:
+            path = storage.partition_path(root, column, values[i])
+            if i == 0:
+                prev = None
+            elif keys:
+                prev = read_bucketed(self.spark, storage.partition_path(root, column, values[i - 1]), stored, keys,
+                                     buckets).withColumn(column, F.lit(values[i - 1]).cast(schema[column].dataType))
+            else:
+                prev = self.read_partitions(table, column, [values[i - 1]], schema)
+            out = step(prev, values[i]).select(*stored.names)
+            if not keys:
+                storage.write_dataset(out, path)
                 continue
-            prev = (self.read_partitions(table, column, [values[i - 1]], schema)
-                    if i > 0 else None)
-            out = step(prev, value)
-            if column not in out.columns:
-                out = out.withColumn(column, F.lit(value))
-            storage.write_partition(
-                out.select(*[f.name for f in schema.fields]), root, column, value)
+            write_bucketed(out.repartition(buckets, *keys) if prev is None else out, path, keys, buckets)
         return self.read_partitions(table, column, values, schema)
 
 
