@@ -158,3 +158,26 @@ def from_dated(scd: DataFrame, start: str, end: str, start_date: str = "start_da
     """Dated bounds back to years."""
     return (scd.withColumn(start, F.year(start_date)).withColumn(end, F.year(end_date))
             .drop(start_date, end_date))
+
+
+def scd2_corrections(current: DataFrame, fresh: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                     version: int) -> DataFrame:
+    """What ``version`` changes in a recorded history: rows it adds
+    (``recorded_version``) and rows it replaces (``replaced_version``).
+
+    ``fresh`` holds the whole corrected history of the entities concerned,
+    ``current`` the rows recorded so far and not replaced.  Runs that are split,
+    merged or moved are replaced; rows of equal ``columns`` stay as they are.
+    """
+    concerned = current.join(fresh.select(*keys).distinct(), list(keys), "left_semi")
+    rows = concerned.select(*columns, "recorded_version", F.lit(False).alias("_fresh")).unionByName(
+        fresh.select(*columns, F.lit(version).alias("recorded_version"), F.lit(True).alias("_fresh")))
+    return (rows.groupBy(*columns).agg(F.min("recorded_version").alias("recorded_version"),
+                                       F.bool_or("_fresh").alias("_after"), F.bool_and("_fresh").alias("_added"))
+            .where(~F.col("_after") | F.col("_added"))
+            .select(*columns, "recorded_version", F.when(~F.col("_after"), version).alias("replaced_version")))
+
+
+def scd2_recorded(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The recorded history that the changes of all versions so far add up to."""
+    return changes.groupBy(*columns, "recorded_version").agg(F.max("replaced_version").alias("replaced_version"))

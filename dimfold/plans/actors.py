@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimfold.functions.arrays import last_item, or_empty
 from dimfold.functions.tiers import quality_class
-from dimfold.operators import checks, cumulative, scd
+from dimfold.operators import checks, cumulative, intervals, scd
 from dimfold.operators.tables import conform
 from dimfold.sources import schemas
 from dimfold.sources.warehouse import Warehouse, empty
@@ -217,3 +217,19 @@ def grain_check_query(spark, data_dir: str) -> DataFrame:
     """Credits that repeat an (actorid, filmid) pair."""
     return checks.grain_violations(_wh(spark, data_dir).raw("actor_films"),
                                    ["actorid", "filmid"])
+
+
+def film_credits(actor_films: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per credit with the class that the actor's history had on the
+    last day before the film's year, NULL for an actor new that year."""
+    facts = credits(actor_films).select("actorid", "filmid", "actor", "film", "year", "votes", "rating")
+    return intervals.valid_at(
+        facts, history, KEYS, scd.year_end(F.col("year") - 1), "start_date", "end_date",
+        {"quality_class": "prior_quality_class", "is_active": "prior_is_active", "start_date": "prior_start_date"})
+
+
+def film_credits_query(spark, data_dir: str) -> DataFrame:
+    """The fact table of film credits, written."""
+    wh = _wh(spark, data_dir)
+    return wh.build("film_credits", lambda: film_credits(
+        wh.raw("actor_films"), history_backfill_query(spark, data_dir)))

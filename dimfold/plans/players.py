@@ -12,6 +12,7 @@ by a window over each player, or advanced one season at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ STEP_TABLE = "players"
 LATEST_TABLE = "players_latest"
 SCD_TABLE = "players_scd"
 SCD_STEP_TABLE = "players_scd_versions"
+RECORDED_TABLE = "players_scd_recorded"
+HISTORY_COLUMNS = ["player_name", "scoring_class", "is_active", "start_season", "end_season"]
 
 
 def _derive(history: Column, current: Column) -> dict[str, Column]:
@@ -190,6 +193,39 @@ def scd_incremental_query(spark, data_dir: str, season: int = END) -> DataFrame:
                         schemas.PLAYERS_SCD).where(F.col("current_season") == season)
 
 
+def recorded_history(wh: Warehouse, version: int) -> DataFrame:
+    """The history as known after ``version`` deliveries, with all rows that
+    earlier versions had: ``recorded_version`` is the first version that has a
+    row, ``replaced_version`` the first that no longer has it, else NULL."""
+    changes = wh.read_partitions(RECORDED_TABLE, "version", range(1, version + 1), schemas.PLAYERS_SCD_RECORDED)
+    return scd.scd2_recorded(changes, HISTORY_COLUMNS)
+
+
+def take_in_seasons(wh: Warehouse, deliveries: Sequence[DataFrame], as_of: int = END) -> DataFrame:
+    """The recorded type-2 history after deliveries of ``player_seasons`` rows
+    that may come late and concern any season.
+
+    Each delivery is stored as the changes it makes: only its players are
+    collapsed anew, runs in the middle of their history are split or merged,
+    and what was recorded before stays readable.  Deliveries taken in before
+    are skipped, and rows that come again change nothing.
+    """
+    def step(prev, version):
+        rows = deliveries[version - 1]
+        if version > 1:
+            so_far = reduce(DataFrame.unionByName, deliveries[:version]).distinct()
+            rows = so_far.join(rows.select(*KEYS).distinct(), KEYS, "left_semi")
+        fresh = scd_backfill(players_backfill(rows, START, as_of), as_of)
+        if version == 1:
+            return fresh.select(*HISTORY_COLUMNS, F.lit(1).alias("recorded_version"),
+                                F.lit(None).cast("int").alias("replaced_version"))
+        current = recorded_history(wh, version - 1).where(F.col("replaced_version").isNull())
+        return scd.scd2_corrections(current, fresh, KEYS, HISTORY_COLUMNS, version)
+
+    wh.run_chain(RECORDED_TABLE, "version", range(1, len(deliveries) + 1), step, schemas.PLAYERS_SCD_RECORDED)
+    return recorded_history(wh, len(deliveries))
+
+
 def scd_by_steps_query(spark, data_dir: str) -> DataFrame:
     """Players history as of 2022 by a 1996 backfill and one step per season."""
     return scd_versions(_wh(spark, data_dir), END).where(F.col("current_season") == END)

@@ -42,7 +42,7 @@ def _wh(spark, data_dir) -> Warehouse:
     return Warehouse(spark, data_dir, reads=("web_events", "devices"))
 
 
-def _with_delivery(spark, data_dir) -> Warehouse:
+def with_delivery(spark, data_dir) -> Warehouse:
     """The web tables after the delivery that follows ``web_events``."""
     return Warehouse(spark, data_dir, reads=("web_events", "devices", NEXT_DELIVERY),
                      before=_wh(spark, data_dir))
@@ -526,7 +526,7 @@ def host_reduced_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date
 
 def host_month_change_query(spark, data_dir: str) -> DataFrame:
     """Monthly host arrays after all of January and the first day of February."""
-    wh = _with_delivery(spark, data_dir)
+    wh = with_delivery(spark, data_dir)
     # A table of its own: the arrays that deliveries are loaded into go on to later days.
     return host_reduced_chain(wh.before, LAST_DAY).unionByName(
         host_reduced_chain(wh, dt.date(2023, 2, 1), table=f"{HOST_REDUCED_TABLE}_first_day"))
@@ -538,7 +538,7 @@ def delivery_run_query(spark, data_dir: str, end: dt.date = dt.date(2023, 2, 2))
     ``end`` are loaded.  Returns the rows of the users date lists that it adds
     or changes.
     """
-    wh = _with_delivery(spark, data_dir)
+    wh = with_delivery(spark, data_dir)
     for last in (LAST_DAY, end):
         array_metrics_chain(wh, last)
         host_reduced_chain(wh, last)

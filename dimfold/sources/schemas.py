@@ -73,6 +73,13 @@ PLAYERS_SCD = T.StructType([
     T.StructField("current_season", T.IntegerType()),
 ])
 
+PLAYERS_SCD_RECORDED = T.StructType([
+    *PLAYERS_SCD.fields[:-1],
+    T.StructField("recorded_version", T.IntegerType()),
+    T.StructField("replaced_version", T.IntegerType()),
+    T.StructField("version", T.IntegerType()),
+])
+
 ACTORS = T.StructType([
     T.StructField("actorid", T.StringType()),
     T.StructField("actor", T.StringType()),
