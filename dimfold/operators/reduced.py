@@ -23,11 +23,11 @@ def days_in_month(month: Column) -> Column:
     return F.dayofmonth(F.last_day(month))
 
 
-def slot_write(prev_arr: Column, day: int, value: Column, element_type: str) -> Column:
+def slot_write(prev_arr: Column, day: int, value: Column, element_type: str, slots: int = 1) -> Column:
     """``prev_arr`` with slot ``day`` set to ``value`` (0 when NULL), padded
-    with 0 up to ``day`` and keeping any later slots."""
+    with 0 up to ``day`` and to ``slots``, and keeping any later slots."""
     zero = F.lit(0).cast(element_type)
-    size = F.greatest(F.lit(day), F.coalesce(F.size(prev_arr), F.lit(0)))
+    size = F.greatest(F.lit(max(day, slots)), F.coalesce(F.size(prev_arr), F.lit(0)))
     return F.transform(
         F.sequence(F.lit(1), size),
         lambda i: F.when(i == day, F.coalesce(value.cast(element_type), zero))
@@ -36,22 +36,22 @@ def slot_write(prev_arr: Column, day: int, value: Column, element_type: str) ->
 
 def metric_array_step(prev: DataFrame, daily: DataFrame, keys: Sequence[str],
                       arrays: dict[str, str], as_of, element_type: str,
-                      month_col: str) -> DataFrame:
-    """Load one day's values into the month rows.
+                      month_col: str, slots: int = 1) -> DataFrame:
+    """Load one day's values into the month rows, of ``slots`` slots or more.
 
     ``prev`` holds the month's rows (keys, ``month_col``, each array);
-    ``daily`` the day's values (keys and one column per array, named like
-    the array).  Entities new this month get zero-padded arrays; entities
+    ``daily`` the day's values (keys and the columns that ``arrays`` maps each
+    array to).  Entities new this month get zero-padded arrays; entities
     idle today get a 0 in today's slot.
     """
     day = F.lit(as_of).cast("date")
     dom = as_of.day
     month = month_of(day)
     p = prev.where(F.col(month_col) == month).select(*keys, *arrays)
-    d = daily.select(*keys, *[F.col(a).alias(f"_v_{a}") for a in arrays])
+    d = daily.select(*keys, *[F.col(v).alias(f"_v_{a}") for a, v in arrays.items()])
     j = p.join(d, list(keys), "full")
     return j.select(*keys, month.alias(month_col),
-                    *[slot_write(F.col(a), dom, F.col(f"_v_{a}"), element_type).alias(a)
+                    *[slot_write(F.col(a), dom, F.col(f"_v_{a}"), element_type, slots).alias(a)
                       for a in arrays])
 
 

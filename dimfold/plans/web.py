@@ -9,14 +9,17 @@ previous day's snapshot, nothing else.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dimfold.functions.times import parse_event_time
 from dimfold.operators import activity, checks, facts, reduced
 from dimfold.sources import schemas, storage
+from dimfold.sources.bucketed import read_bucketed, write_bucketed
 from dimfold.sources.warehouse import Warehouse, empty
 
 MONTH = dt.date(2023, 1, 1)
@@ -406,47 +409,58 @@ def daily_site_hits_query(spark, data_dir: str) -> DataFrame:
     return site_hits(hits(_wh(spark, data_dir)))
 
 
-def load_days(wh: Warehouse, table: str, measure: Callable[[DataFrame], DataFrame],
-              month: dt.date, days: set[dt.date]) -> dict[dt.date, str]:
-    """Store what ``measure`` makes of the hits of each of the ``days``, unless
-    that was done; the folders of all days of the month stored so far.
-
-    After a delivery, only days that it brought hits for are measured again.
+@dataclass(frozen=True)
+class MonthTable:
+    """A table of monthly arrays, one row per entity and month with a slot for
+    each day.  ``measure`` turns a day's hits into the keys and the ``values``
+    columns (array to value) of its slot."""
+
+    name: str
+    schema: StructType
+    month: str
+    keys: list[str]
+    values: dict[str, str]
+    element_type: str
+    measure: Callable[[DataFrame], DataFrame]
+
+
+def load_month(wh: Warehouse, table: MonthTable, first: dt.date, last: dt.date,
+               again: Collection[dt.date] = ()) -> tuple[DataFrame, set[dt.date]]:
+    """Load days ``first..last`` of a month into ``table``; its month rows and
+    the days that they hold.
+
+    Each load joins one day's values to the month rows as they stand and stores
+    the outcome as the next state of the month, so it reads those rows and that
+    day alone.  Days can come in any order.  Loaded days are skipped, unless
+    named in ``again``: their slots are written anew.  A stopped run goes on at
+    the next day.  After a delivery, loading starts from the rows before it, and
+    of the days loaded there only those that it has hits for are loaded again.
     """
-    folders: dict[dt.date, str] = {}
+    month, days = first.replace(day=1), set(_days(first, last))
+    rows, loaded = empty(wh.spark, table.schema), set()
     if wh.before:
         changed = delivered_days(wh)
-        earlier = load_days(wh.before, table, measure, month, days - changed)
-        folders = {day: path for day, path in earlier.items() if day not in changed}
-        days = (days | earlier.keys()) - folders.keys()
-    store = wh.path(f"{table}_days/{month.isoformat()}")
-    have = {dt.date.fromisoformat(day) for day in storage.written_values(wh.spark, store, "day")}
-    for day in sorted(days - have):
-        storage.write_partition(measure(hits_of_day(wh, day)), store, "day", day)
-    return folders | {day: storage.partition_path(store, "day", day) for day in have | days}
-
-
-def load_month(wh: Warehouse, table: str, measure: Callable[[DataFrame], DataFrame],
-               keys: Sequence[str], values: dict[str, str], element_type: str, month_col: str,
-               first: dt.date, last: dt.date) -> DataFrame:
-    """Load days ``first..last`` of a month into its arrays, one slot per day.
-
-    Each day is stored as soon as it is loaded, so a stopped run goes on at the
-    next day, and the month's rows are put together from all of them, up to the
-    latest day loaded.  So days can come in any order, a day loaded again
-    changes nothing, and an earlier day never touches the slots of later ones.
-    ``measure`` turns hits into the keys, ``date`` and the ``values`` columns
-    (array name to value).
-    """
-    month = first.replace(day=1)
-    folders = load_days(wh, table, measure, month, set(_days(first, last)))
-
-    def rows() -> DataFrame:
-        days = wh.spark.read.parquet(*[folders[day] for day in sorted(folders)])
-        whole = reduced.month_arrays(days, keys, "date", values, element_type, month_col)
-        return whole.select(*keys, month_col, *[F.slice(a, 1, max(folders).day).alias(a) for a in values])
-
-    return wh.build(f"{table}/{month.isoformat()}/{sum(1 << day.day for day in folders):08x}", rows)
+        if days - changed:
+            rows, loaded = load_month(wh.before, table, min(days - changed), max(days - changed))
+        days = (days | loaded) - (loaded - changed)
+    root = wh.path(f"{table.name}/{month.isoformat()}")
+    loads = storage.written_values(wh.spark, root, "load")
+    have = {dt.date.fromisoformat(load.partition("_")[2]) for load in loads}
+    buckets = wh.buckets(f"{table.name}/{month.isoformat()}")
+
+    def state(load: str) -> DataFrame:
+        return read_bucketed(wh.spark, storage.partition_path(root, "load", load), table.schema, table.keys, buckets)
+
+    loaded |= have
+    for day in sorted((days - have) | set(again)):
+        loaded.add(day)
+        new = reduced.metric_array_step(
+            state(loads[-1]) if loads else rows, table.measure(hits_of_day(wh, day)), table.keys, table.values, day,
+            table.element_type, table.month, max(loaded).day).select(*table.schema.names)
+        loads.append(f"{len(loads):04d}_{day.isoformat()}")
+        write_bucketed(new if len(loads) > 1 else new.repartition(buckets, *table.keys),
+                       storage.partition_path(root, "load", loads[-1]), table.keys, buckets)
+    return (state(loads[-1]) if loads else rows), loaded
 
 
 def distinct_hosts(h: DataFrame) -> DataFrame:
@@ -456,17 +470,22 @@ def distinct_hosts(h: DataFrame) -> DataFrame:
             .agg(F.count_distinct("host").alias("num_hosts")))
 
 
-USER_METRICS = {SITE_HITS: (site_hits, "num_site_hits"),
-                DISTINCT_HOSTS: (distinct_hosts, "num_hosts")}
+def _user_metric(metric: str, measure: Callable[[DataFrame], DataFrame], value: str) -> MonthTable:
+    fields = [f for f in schemas.ARRAY_METRICS if f.name != "metric_name"]
+    return MonthTable(f"{ARRAY_METRICS_TABLE}/{metric}", StructType(fields), "month_start", ["user_id"],
+                      {"metric_array": value}, "float", measure)
+
+
+USER_METRICS = {SITE_HITS: _user_metric(SITE_HITS, site_hits, "num_site_hits"),
+                DISTINCT_HOSTS: _user_metric(DISTINCT_HOSTS, distinct_hosts, "num_hosts")}
+HOST_MONTHS = MonthTable(HOST_REDUCED_TABLE, schemas.HOST_ACTIVITY_REDUCED, "month", ["host"],
+                         {"hit_array": "hits", "unique_visitors": "unique_visitors"}, "bigint", host_daily)
 
 
 def array_metrics_chain(wh: Warehouse, until: dt.date = LAST_DAY, metric: str = SITE_HITS,
                         start: dt.date | None = None) -> DataFrame:
     """Month rows of one user metric after loading the days up to ``until``."""
-    measure, value = USER_METRICS[metric]
-    rows = load_month(wh, f"{ARRAY_METRICS_TABLE}/{metric}",
-                      measure, ["user_id"], {"metric_array": value}, "float", "month_start",
-                      start or until.replace(day=1), until)
+    rows, _ = load_month(wh, USER_METRICS[metric], start or until.replace(day=1), until)
     return rows.select("user_id", "month_start", F.lit(metric).alias("metric_name"), "metric_array")
 
 
@@ -518,9 +537,7 @@ def array_daily_rollup_query(spark, data_dir: str) -> DataFrame:
 def host_reduced_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date | None = None,
                        table: str = HOST_REDUCED_TABLE) -> DataFrame:
     """Monthly host arrays after loading the days up to ``until``."""
-    rows = load_month(wh, table, host_daily, ["host"],
-                      {"hit_array": "hits", "unique_visitors": "unique_visitors"}, "bigint", "month",
-                      start or until.replace(day=1), until)
+    rows, _ = load_month(wh, replace(HOST_MONTHS, name=table), start or until.replace(day=1), until)
     return rows.select("month", "host", "hit_array", "unique_visitors")
 
 
@@ -615,6 +632,17 @@ def retention_cohorts_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> Da
     return retention_cohorts(users_snapshot(_wh(spark, data_dir), day))
 
 
+def join_visits(visits: DataFrame, keys: list[str], gap: str = SESSION_GAP) -> DataFrame:
+    """Visits that don't overlap, joined where they lie at most ``gap`` apart."""
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    before = F.lag("session_end").over(order)
+    opens = before.isNull() | (F.col("session_start") > before + F.expr(f"INTERVAL {gap}"))
+    return (visits.withColumn("run", F.sum(opens.cast("int")).over(order))
+            .groupBy(*keys, "run").agg(F.min("session_start").alias("session_start"),
+                                       F.max("session_end").alias("session_end"),
+                                       F.sum("hits").alias("hits")).drop("run"))
+
+
 def sessions(h: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Visits of each user: runs of hits at most ``gap`` apart.
 
@@ -622,20 +650,11 @@ def sessions(h: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     across midnight, so one very busy user is spread over as many tasks as
     there are days.
     """
-    def merge(rows: DataFrame, keys: list[str]) -> DataFrame:
-        order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
-        before = F.lag("session_end").over(order)
-        opens = before.isNull() | (F.col("session_start") > before + F.expr(f"INTERVAL {gap}"))
-        return (rows.withColumn("run", F.sum(opens.cast("int")).over(order))
-                .groupBy(*keys, "run").agg(F.min("session_start").alias("session_start"),
-                                           F.max("session_end").alias("session_end"),
-                                           F.sum("hits").alias("hits")).drop("run"))
-
     moments = (h.where(F.col("user_id").isNotNull()).groupBy("user_id", "event_date", "event_time")
                .agg(F.count(F.lit(1)).alias("hits"))
                .select("user_id", "event_date", F.col("event_time").alias("session_start"),
                        F.col("event_time").alias("session_end"), "hits"))
-    return merge(merge(moments, ["user_id", "event_date"]).drop("event_date"), ["user_id"])
+    return join_visits(join_visits(moments, ["user_id", "event_date"], gap).drop("event_date"), ["user_id"], gap)
 
 
 def user_sessions_query(spark, data_dir: str) -> DataFrame:

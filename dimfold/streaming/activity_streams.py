@@ -14,8 +14,13 @@ their own day and month.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from dimfold.operators import reduced
 from dimfold.plans import web
@@ -124,6 +129,57 @@ def host_activity_reduced(wh: Warehouse, source_dir: str | None = None) -> DataF
     return arrays.select("month", "host", "hit_array", "unique_visitors")
 
 
+VISIT_GAP_MICROS = 30 * 60 * 1_000_000
+VISITS = "starts array<bigint>, ends array<bigint>, hits array<bigint>"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def _take_in_hits(key: tuple, hits: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fit hits into the visits of one user and day held in ``state``."""
+    times = np.concatenate([batch["at"].to_numpy(np.int64) for batch in hits])
+    held = np.array(state.get if state.exists else ([], [], []), np.int64)
+    starts, ends = np.concatenate([held[0], times]), np.concatenate([held[1], times])
+    counts = np.concatenate([held[2], np.ones(len(times), np.int64)])
+    order = np.argsort(starts, kind="stable")
+    starts, counts, ends = starts[order], counts[order], np.maximum.accumulate(ends[order])
+    first = np.flatnonzero(np.concatenate([[True], starts[1:] > ends[:-1] + VISIT_GAP_MICROS]))
+    last = np.append(first[1:], len(starts)) - 1
+    visits = starts[first].tolist(), ends[last].tolist(), np.add.reduceat(counts, first).tolist()
+    state.update(visits)
+    yield pd.DataFrame({"user_id": [key[0]], "event_date": [key[1]],
+                        **{name: [values] for name, values in zip(("starts", "ends", "hits"), visits)}})
+
+
+def user_sessions(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
+    """Each user's visits, kept current as hits arrive in any order.
+
+    The state store holds the visits of each user and day, 48 at most, so
+    neither a busy user nor a long stream makes a large state, and a hit may be
+    as late as it likes: it extends a visit, starts one, or joins two.  Each
+    batch stores the days that it changed.  The latest of each are read, and
+    visits are joined across midnight.
+    """
+    root = wh.path("streams/user_sessions/days")
+    src = _typed(event_stream(wh.spark, source_dir or wh.data_dir)).where(
+        F.col("_reason").isNull() & F.col("user_id").isNotNull())
+    days = (src.select(F.col("user_id").cast("string").alias("user_id"), "event_date",
+                       F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, event_time)").alias("at"))
+            .groupBy("user_id", "event_date").applyInPandasWithState(
+                _take_in_hits, f"user_id string, event_date date, {VISITS}", VISITS, "update", "NoTimeout"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    _run(days.writeStream.outputMode("update").foreachBatch(write_batch)
+         .option("checkpointLocation", _checkpoint(wh, "user_sessions")))
+    latest = (wh.spark.read.parquet(root).groupBy("user_id", "event_date")
+              .agg(F.max_by(F.arrays_zip("starts", "ends", "hits"), "batch_id").alias("visits")))
+    visits = latest.select(F.col("user_id").cast(schemas.ID).alias("user_id"), F.inline("visits"))
+    return web.join_visits(visits.select(
+        "user_id", *[F.expr(f"timestampadd(MICROSECOND, {at}, {EPOCH})").alias(name)
+                     for at, name in (("starts", "session_start"), ("ends", "session_end"))], "hits"), ["user_id"])
+
+
 # -- queries over (spark, data folder) ---------------------------------------
 
 def stream_ingest_query(spark, data_dir: str) -> DataFrame:
@@ -149,3 +205,8 @@ def user_daily_active_query(spark, data_dir: str) -> DataFrame:
 def host_activity_reduced_query(spark, data_dir: str) -> DataFrame:
     """Monthly host arrays kept current from the event stream."""
     return host_activity_reduced(Warehouse(spark, data_dir))
+
+
+def user_sessions_query(spark, data_dir: str) -> DataFrame:
+    """Visits of each user from the event stream."""
+    return user_sessions(Warehouse(spark, data_dir))
