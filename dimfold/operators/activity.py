@@ -29,14 +29,18 @@ def daily_active(hits: DataFrame, keys: Sequence[str], date: str,
 
 
 def datelist_step(prev: DataFrame, active_today: DataFrame, keys: Sequence[str],
-                  list_col: str, date_col: str, as_of) -> DataFrame:
+                  list_col: str, date_col: str, as_of, buckets: int | None = None) -> DataFrame:
     """Snapshot ``as_of`` from snapshot ``as_of - 1`` and today's active keys.
 
     Active entities get ``as_of`` in front of their list; the others are
-    carried unchanged.  Nobody is dropped.
+    carried unchanged.  Nobody is dropped.  If ``prev`` lies in ``buckets`` by
+    key, today's keys are dealt into as many and ``prev`` is not shuffled.
     """
     day = F.lit(as_of).cast("date")
-    today = active_today.select(*keys).distinct().withColumn("_active", F.lit(True))
+    today = active_today.select(*keys).distinct()
+    if buckets:
+        today = today.repartition(buckets, *keys)
+    today = today.withColumn("_active", F.lit(True))
     p = prev.select(*keys, list_col)
     j = p.join(today, list(keys), "full")
     new_list = F.when(F.col("_active").isNotNull(),

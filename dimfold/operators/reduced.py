@@ -36,19 +36,22 @@ def slot_write(prev_arr: Column, day: int, value: Column, element_type: str, slo
 
 def metric_array_step(prev: DataFrame, daily: DataFrame, keys: Sequence[str],
                       arrays: dict[str, str], as_of, element_type: str,
-                      month_col: str, slots: int = 1) -> DataFrame:
+                      month_col: str, slots: int = 1, buckets: int | None = None) -> DataFrame:
     """Load one day's values into the month rows, of ``slots`` slots or more.
 
     ``prev`` holds the month's rows (keys, ``month_col``, each array);
     ``daily`` the day's values (keys and the columns that ``arrays`` maps each
     array to).  Entities new this month get zero-padded arrays; entities
-    idle today get a 0 in today's slot.
+    idle today get a 0 in today's slot.  If ``prev`` lies in ``buckets`` by
+    key, the day's values are dealt into as many and ``prev`` is not shuffled.
     """
     day = F.lit(as_of).cast("date")
     dom = as_of.day
     month = month_of(day)
     p = prev.where(F.col(month_col) == month).select(*keys, *arrays)
     d = daily.select(*keys, *[F.col(v).alias(f"_v_{a}") for a, v in arrays.items()])
+    if buckets:
+        d = d.repartition(buckets, *keys)
     j = p.join(d, list(keys), "full")
     return j.select(*keys, month.alias(month_col),
                     *[slot_write(F.col(a), dom, F.col(f"_v_{a}"), element_type, slots).alias(a)

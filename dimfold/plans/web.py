@@ -191,6 +191,7 @@ def users_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH
     earlier = users_chain(wh.before, kept[-1], start) if kept else empty(wh.spark, schemas.USERS_CUMULATED)
     if len(kept) == len(days):
         return earlier
+    buckets = wh.buckets(USERS_TABLE)
 
     def step(prev, day):
         if prev is None:
@@ -198,7 +199,7 @@ def users_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH
         # the step keeps one row per active key itself
         today = (hits_of_day(wh, day).where(F.col("user_id").isNotNull())
                  .select(user_text().alias("user_id")))
-        return activity.datelist_step(prev, today, ["user_id"], "dates_active", "date", day)
+        return activity.datelist_step(prev, today, ["user_id"], "dates_active", "date", day, buckets)
 
     rows = wh.run_chain(USERS_TABLE, "date", days[len(kept):], step, schemas.USERS_CUMULATED, ["user_id"])
     return earlier.unionByName(rows) if kept else rows
@@ -271,6 +272,7 @@ def user_devices_chain(wh: Warehouse, until: dt.date = LAST_DAY,
     """Daily date lists per user and browser type, one step per day."""
     devices = wh.build("device_browsers", lambda: browser_types(wh.raw("devices")))
     keys = ["user_id", "browser_type"]
+    buckets = wh.buckets(USER_DEVICES_TABLE)
 
     def step(prev, day):
         prev = prev if prev is not None else empty(wh.spark, schemas.USER_DEVICES_CUMULATED)
@@ -278,7 +280,7 @@ def user_devices_chain(wh: Warehouse, until: dt.date = LAST_DAY,
                  .select(user_text().alias("user_id"), "device_id").distinct())
         today = with_browser(pairs, devices).select("user_id", "browser_type")
         return activity.datelist_step(prev, today, keys, "device_activity_datelist",
-                                      "date", day)
+                                      "date", day, buckets)
 
     return wh.run_chain(USER_DEVICES_TABLE, "date", _days(start, until), step,
                         schemas.USER_DEVICES_CUMULATED, keys)
@@ -336,11 +338,13 @@ def browser_unique_users_approx_query(spark, data_dir: str) -> DataFrame:
 
 def hosts_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH) -> DataFrame:
     """Daily host date lists, one step per day."""
+    buckets = wh.buckets(HOSTS_TABLE)
+
     def step(prev, day):
         prev = prev if prev is not None else empty(wh.spark, schemas.HOSTS_CUMULATED)
         today = hits_of_day(wh, day).select("host")
         return activity.datelist_step(prev, today, ["host"], "host_activity_datelist",
-                                      "date", day)
+                                      "date", day, buckets)
 
     return wh.run_chain(HOSTS_TABLE, "date", _days(start, until), step,
                         schemas.HOSTS_CUMULATED, ["host"])
@@ -456,7 +460,7 @@ def load_month(wh: Warehouse, table: MonthTable, first: dt.date, last: dt.date,
         loaded.add(day)
         new = reduced.metric_array_step(
             state(loads[-1]) if loads else rows, table.measure(hits_of_day(wh, day)), table.keys, table.values, day,
-            table.element_type, table.month, max(loaded).day).select(*table.schema.names)
+            table.element_type, table.month, max(loaded).day, buckets).select(*table.schema.names)
         loads.append(f"{len(loads):04d}_{day.isoformat()}")
         write_bucketed(new if len(loads) > 1 else new.repartition(buckets, *table.keys),
                        storage.partition_path(root, "load", loads[-1]), table.keys, buckets)
