@@ -142,8 +142,3 @@ def first_last_ratio(snapshot: DataFrame, keys: Sequence[str], history: str,
     return (snapshot
             .select(*keys, first.alias(first_name), latest.alias(latest_name))
             .withColumn(ratio_name, safe_ratio(F.col(latest_name), F.col(first_name))))
-
-
-def snapshot_counts(snapshots: DataFrame, period: str) -> DataFrame:
-    """Row count per snapshot period."""
-    return snapshots.groupBy(period).agg(F.count(F.lit(1)).alias("row_count"))

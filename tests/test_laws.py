@@ -112,7 +112,7 @@ def test_a_delivery_reaches_every_web_table(spark, odd_dir, fresh):
         rows.write.parquet(f"{folder}/{name}.parquet")
     january = web.array_metrics_step_query(spark, folder).collect()
     changes = web.delivery_run_query(spark, folder).collect()
-    wh = web._with_delivery(spark, folder)
+    wh = web.with_delivery(spark, folder)
     assert wh.read(web.QUARANTINE_TABLE).count() == 2
     every = web.parse_hits(wh.raw("web_events").unionByName(wh.raw("web_events_next"))).where("_reason IS NULL")
     assert web.hits(wh).count() == every.count()
@@ -126,8 +126,8 @@ def test_a_delivery_reaches_every_web_table(spark, odd_dir, fresh):
         hosts = web.reduced.month_arrays(web.host_daily(days), ["host"], "date",
                                          {"unique_visitors": "unique_visitors"}, "bigint", "month")
         assert sums(web.host_reduced_chain(wh, last).drop("month"), "unique_visitors") == sums(hosts, "unique_visitors")
-    root = wh.path("array_metrics/site_hits_days/2023-01-01")
-    assert [d[-2:] for d in web.storage.written_values(spark, root, "day")] == ["27", "28", "29", "30", "31"]
+    root = wh.path("array_metrics/site_hits/2023-01-01")
+    assert [load[-2:] for load in web.storage.written_values(spark, root, "load")] == ["27", "28", "29", "30", "31"]
     assert sorted(web.delivery_run_query(spark, folder).collect()) == sorted(changes)
     assert sorted(web.array_metrics_step_query(spark, folder).collect()) == sorted(january)
 
