@@ -48,6 +48,7 @@ def split_pattern(stop: int = 0x110000) -> re.Pattern:
 BEYOND_TABLES = re.compile("[\U00010000-\U0010ffff]")
 NO_RANK = 1 << 62
 LEAF_BYTES = 24           # parts of this size are merged directly
+LEAF_TOKENS = 1024        # runs of this length are decoded directly
 CACHED_PIECES = 400_000   # per Python worker; then the cache starts anew
 CACHED_BYTES = 64         # longer pieces are not cached
 
@@ -130,8 +131,11 @@ class BytePairEncoder(dict):
         return b"".join(map(self.__getitem__, split.findall(text)))
 
     def decode(self, ids: np.ndarray) -> bytes:
-        """Bytes of token ids, which concatenate whatever way they are grouped."""
-        return b"".join(self.tokens[ids])
+        """Bytes of token ids: runs of tokens first, then neighbours up a tree."""
+        parts = [b"".join(self.tokens[ids[i:i + LEAF_TOKENS]]) for i in range(0, len(ids), LEAF_TOKENS)]
+        while len(parts) > 1:
+            parts = [b"".join(parts[i:i + 2]) for i in range(0, len(parts), 2)]
+        return parts[0] if parts else b""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -16,15 +16,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimfold.llm.storage import durable
+
 ROLES = ("", "system", "user", "assistant")   # position 0: before the first turn
 START, SYSTEM, USER, ASSISTANT = range(4)
 FOLLOWS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 MERGE, INSERT, RELABEL = 1, 3, 4
 NEVER = 1 << 40
-BLOCK_TURNS = 2048                             # turn numbers in a block
+BLOCK_TURNS = 2048                             # a block holds under twice as many
+SMALL_TABLE_ROWS = 100_000                     # up to as many rows, of some 50 bytes, go to every executor
 
 ALIASES = {"human": "user", "prompter": "user", "bot": "assistant", "gpt": "assistant",
            "model": "assistant", "ai": "assistant"}
@@ -115,13 +118,47 @@ def role_number(role: Column) -> Column:
     return F.coalesce(*[F.when(name == r, i) for i, r in enumerate(ROLES) if i], F.lit(0))
 
 
+def cut_blocks(turns: DataFrame) -> DataFrame:
+    """Add ``block``, which follows the order of a conversation's turns and
+    holds under twice ``BLOCK_TURNS`` of them.
+
+    Turn numbers alone settle it for nearly every conversation.  Where numbers
+    repeat or are NULL, turns are counted by number and role and placed by the
+    turns before them; turns that agree in both are cut by the hash of their
+    text, which also orders them.
+    """
+    span = F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(1 << 53))
+    turns = turns.withColumn("span", span)
+    # A span has at most BLOCK_TURNS numbers and four roles, so its window is small.
+    earlier = (Window.partitionBy("conversation", "span").orderBy("turn", "role")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    placed = (turns.groupBy("conversation", "span", "turn", "role").agg(F.count("*").alias("n"))
+              .withColumn("at", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    crowded = durable(placed.where((F.col("at") >= BLOCK_TURNS) | (F.col("n") > BLOCK_TURNS)).select(
+        F.col("conversation").alias("of"), F.col("turn").alias("of_turn"), F.col("role").alias("of_role"),
+        F.floor(F.col("at") / BLOCK_TURNS).alias("piece"),
+        F.when(F.col("n") > BLOCK_TURNS, F.ceil(F.col("n") / BLOCK_TURNS)).otherwise(0).alias("slices")))
+    rows = crowded.count()
+    if not rows:
+        return turns.withColumn("block", F.struct("span", F.lit(0).cast("bigint").alias("piece"),
+                                                  F.lit(0).cast("bigint").alias("slice"))).drop("span")
+    slice_ = F.when(F.col("slices") > 0, 1 + F.floor(
+        (F.col("hash") / F.lit(2.0 ** 64) + 0.5) * F.col("slices"))).otherwise(0)
+    return (turns.join(F.broadcast(crowded) if rows <= SMALL_TABLE_ROWS else crowded,
+                       F.col("conversation").eqNullSafe(F.col("of")) & F.col("turn").eqNullSafe(F.col("of_turn"))
+                       & (F.col("role") == F.col("of_role")), "left")
+            .withColumn("block", F.struct("span", F.coalesce("piece", F.lit(0)).alias("piece"),
+                                          F.coalesce(slice_, F.lit(0)).alias("slice")))
+            .drop("span", "of", "of_turn", "of_role", "piece", "slices"))
+
+
 def format_conversations(df: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                          role: str = "role", text: str = "text") -> DataFrame:
-    """One row per conversation and part of at most ``BLOCK_TURNS`` turn
-    numbers: the conversation, ``part`` (from 0), ``parts``, ``rendered``,
-    ``roles`` (given to its turns, in order) and ``cost`` of the whole repair.
-    Nearly every conversation has one part; the texts of several, in order,
-    make up the whole.
+    """One row per conversation and block of turns (see :func:`cut_blocks`):
+    the conversation, ``part`` (from 0), ``parts``, ``rendered``, ``roles``
+    (given to its turns, in order) and ``cost`` of the whole repair.  Nearly
+    every conversation has one part; the texts of several, in order, make up
+    the whole.  Only 16 numbers of each part meet in one task.
 
     Turns are ordered by number, NULL last, then role and text.  Rows repeated
     in full count once.  A NULL text is an empty turn.  Rows with a NULL
@@ -129,8 +166,8 @@ def format_conversations(df: DataFrame, conversation: str = "conv_id", turn: str
     """
     turns = df.select(F.col(conversation).alias("conversation"), F.col(turn).cast("bigint").alias("turn"),
                       role_number(F.col(role)).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    turns = turns.withColumn("block", F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit((1 << 53))))
-    order = [F.col("turn").isNull().alias("late"), "turn", "role", F.xxhash64("text").alias("hash")]
+    turns = cut_blocks(turns.withColumn("hash", F.xxhash64("text")))
+    order = ["turn", "role", "hash"]
 
     @F.arrow_udf("array<bigint>")
     def table(roles: pa.Array) -> pa.Array:

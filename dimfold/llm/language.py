@@ -28,6 +28,7 @@ BUCKETS = 1 << 13
 DIMENSIONS = 16
 SPREAD = 64            # how much faster embeddings learn than the softmax: a text names each rarely
 PER_LANGUAGE = 800     # labelled texts per language that are read for training
+MOST_TEXTS = 20_000    # and in total; each takes 6 bytes per different subword bucket on the driver
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 
@@ -40,16 +41,41 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
             np.concatenate([rows for _, rows in parts]))
 
 
-@F.arrow_udf(T.ArrayType(T.FloatType()))
+@F.arrow_udf(T.StructType([T.StructField("buckets", T.ArrayType(T.ShortType())),
+                           T.StructField("shares", T.ArrayType(T.FloatType()))]))
 def subword_shares(text: pa.Array) -> pa.Array:
-    """Share of each bucket among a text's subwords, as BUCKETS numbers."""
-    out: list[np.ndarray] = []
+    """The buckets of a text's subwords, and the share of each among them."""
+    ends, found, shares = [np.zeros(1, np.int64)], [], []
     for _, data, offsets in text_blocks(text):
         buckets, rows = _buckets(data, offsets)
-        for i in range(len(offsets) - 1):
-            counts = np.bincount(buckets[rows == i], minlength=BUCKETS).astype(np.float32)
-            out.append(counts / max(1.0, counts.sum()))
-    return pa.array(out, pa.list_(pa.float32()))
+        n = len(offsets) - 1
+        pairs, counts = np.unique(rows * BUCKETS + buckets, return_counts=True)
+        found.append((pairs % BUCKETS).astype(np.int16))
+        shares.append((counts / np.bincount(rows, minlength=n)[pairs // BUCKETS]).astype(np.float32))
+        ends.append(ends[-1][-1] + np.searchsorted(pairs, np.arange(1, n + 1) * BUCKETS))
+    offsets = pa.array(np.concatenate(ends), pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found) if found else [], pa.int16())),
+         pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(shares) if shares else [], pa.float32()))],
+        ["buckets", "shares"])
+
+
+@dataclass(frozen=True)
+class Shares:
+    """Subword shares of many texts; those of text ``i`` lie from ``starts[i]``
+    to ``starts[i + 1]``."""
+
+    starts: np.ndarray
+    buckets: np.ndarray
+    values: np.ndarray
+
+    def dense(self, texts: np.ndarray) -> np.ndarray:
+        """One row of BUCKETS numbers for each of a few texts."""
+        out = np.zeros((len(texts), BUCKETS), np.float32)
+        for row, i in zip(out, texts):
+            part = slice(self.starts[i], self.starts[i + 1])
+            row[self.buckets[part]] = self.values[part]
+        return out
 
 
 @dataclass(frozen=True)
@@ -99,7 +125,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit(shares: np.ndarray, labels: np.ndarray, languages: tuple[str, ...],
+def fit(shares: Shares, labels: np.ndarray, languages: tuple[str, ...],
         epochs: int = 12, rate: float = 1.0, seed: int = 0) -> LanguageModel:
     """Train on texts given by their subword shares; every fifth text is kept
     for calibration."""
@@ -112,7 +138,7 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: tuple[str, ...],
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(train), max(1, len(train) // 32)):
-            x = shares[batch]
+            x = shares.dense(batch)
             hidden = x @ embedding
             error = softmax(hidden @ weights + bias)
             error[np.arange(len(batch)), labels[batch]] -= 1
@@ -123,8 +149,9 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: tuple[str, ...],
             used = np.flatnonzero(x.any(0))
             embedding[used] -= step * SPREAD * (x[:, used].T @ back)
     table = embedding @ weights
-    check = aside if aside.any() else ~aside
-    logits, truth = shares[check] @ table + bias, labels[check]
+    check = np.flatnonzero(aside if aside.any() else ~aside)
+    batches = np.array_split(check, max(1, len(check) // 256))
+    logits, truth = np.concatenate([shares.dense(b) @ table for b in batches]) + bias, labels[check]
     temperatures = np.geomspace(0.05, 20, 60)
     losses = [-np.log(softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean()
               for t in temperatures] if len(truth) else [0.0] * 60
@@ -145,18 +172,22 @@ def _least_score(p: np.ndarray, truth: np.ndarray, precision: float = 0.99) -> f
 
 def train(df: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
           per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Fit on a sample of about ``per_language`` texts of each language.
+    """Fit on a sample of about ``per_language`` texts of each language, and
+    ``MOST_TEXTS`` in total.
 
     Rows with a NULL language are ignored; without any labelled row the model
     knows no language and answers ``und`` to every text.
     """
-    sample = balanced_sample(df, lang, per_language, key)
+    sample = balanced_sample(df, lang, per_language, key, most=MOST_TEXTS)
     rows = sample.select(F.col(lang).alias("lang"), F.xxhash64(key).alias("order"),
-                         subword_shares(F.col(text)).alias("shares")).toArrow()
+                         subword_shares(F.col(text)).alias("found")).select("lang", "order", "found.*").toArrow()
     if not len(rows):
         return LanguageModel((UNKNOWN,), np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 1.0)
     rows = rows.sort_by([("order", "ascending")]).combine_chunks()
-    shares = rows["shares"].combine_chunks().flatten().to_numpy().reshape(len(rows), BUCKETS)
+    buckets, values = rows["buckets"].combine_chunks(), rows["shares"].combine_chunks()
+    shares = Shares(np.concatenate([[0], np.cumsum(buckets.value_lengths().to_numpy())]),
+                    buckets.flatten().to_numpy(), values.flatten().to_numpy())
     names = rows["lang"].to_pylist()
     languages = tuple(sorted(set(names)))
-    return fit(shares, np.array([languages.index(n) for n in names]), languages)
+    number = {name: i for i, name in enumerate(languages)}
+    return fit(shares, np.array([number[n] for n in names]), languages)

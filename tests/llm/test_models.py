@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimfold.llm import jobs, language, toxicity, weak_labels
+from dimfold.llm.sampling import balanced_sample
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +116,10 @@ def test_quality_of_odd_texts(spark):
     scores = [r.s for r in rows.select(model.score(F.col("text")).alias("s")).collect()]
     assert scores[:3] == [0, 0, 0] and scores[3] == scores[4]
     assert not weak_labels.train(rows.limit(0)).weights.any()
+
+
+def test_sample_is_bounded_per_label_and_in_total(spark):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 10 > 0, F.col("id") % 4).alias("label"))
+    taken = {r.label: r["count"] for r in balanced_sample(rows, "label", 1000, "id").groupBy("label").count().collect()}
+    assert taken.keys() == {0, 1, 2, 3} and all(850 < n < 1150 for n in taken.values())
+    assert 300 < balanced_sample(rows, "label", 1000, "id", most=400).count() < 500

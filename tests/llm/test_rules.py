@@ -137,3 +137,21 @@ def test_conversations_are_rendered_whole(spark, monkeypatch):
     assert [b.part for b in blocks] == [0, 1, 2] and {b.cost for b in blocks} == {0}
     assert re.findall(r"\n(\d+)<", "".join(b.rendered for b in blocks)) == [str(i) for i in range(5000)]
     assert chat.format_conversations(rows.limit(0)).count() == 0
+
+
+def test_crowded_turn_numbers_are_cut_into_small_blocks(spark, monkeypatch):
+    """Most turns share a number or have none, and one turn is repeated often."""
+    rng = random.Random(4)
+    # Turns made up for the test.
+    turns = [(1, rng.choice([0, 1, 1, 1, 2, 9, None, None]), rng.choice(["user", "assistant", None]), f"({i})")
+             for i in range(600)] + [(1, 3, "user", "(again)")] * 100 + [(None, None, "user", "(alone)")]
+    rows = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    whole = chat.format_conversations(rows).orderBy("part").where("conv_id = 1").collect()
+    monkeypatch.setattr(chat, "BLOCK_TURNS", 16)
+    for small_table in (100_000, 0):
+        monkeypatch.setattr(chat, "SMALL_TABLE_ROWS", small_table)
+        parts = chat.format_conversations(rows).orderBy("part").where("conv_id = 1").collect()
+        assert len(whole) == 2 and len(parts) > 30 and max(len(p.roles) for p in parts) < 3 * 16
+        assert {p.cost for p in parts} == {p.cost for p in whole}
+        said = [re.findall(r"\(\w+\)", "".join(p.rendered for p in answer)) for answer in (whole, parts)]
+        assert said[0] == said[1] and len(said[0]) == 601
