@@ -80,6 +80,13 @@ def written_values(spark: SparkSession, root: str, column: str) -> list[str]:
                   for s in statuses)
 
 
+def greatest_number(spark: SparkSession, root: str) -> int | None:
+    """The greatest number among the names in folder ``root``; None without any."""
+    fs, jpath = _hadoop_fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
 def write_partition(df: DataFrame, root: str, column: str, value) -> None:
     """Write ``df`` (without ``column``) as partition ``column=value``.
 

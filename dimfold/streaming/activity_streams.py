@@ -5,8 +5,9 @@ resumes at the first unfinished micro-batch.  Two exactly-once patterns:
 
 * Spark's file sink (typed hits, quarantine): its commit log makes a replayed batch invisible until it commits.
 * ``foreachBatch`` writing the batch's partial aggregate into a folder named
-  by the batch id, overwritten on replay; results recombine the partials
-  (sums, distinct sets).
+  by the batch id, overwritten on replay.  Every ``MERGE_EVERY`` partials are
+  combined into one, and as many of those again, so a result reads a few
+  folders however long the stream has run.
 
 No watermark drops late rows: every load here keeps late hits in
 their own day and month.
@@ -14,7 +15,7 @@ their own day and month.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,15 +31,16 @@ from dimfold.sources.warehouse import Warehouse
 
 EVENT_TABLE = "web_events"
 FILES_PER_BATCH = 1000
+MERGE_EVERY = 16
 
 
 def event_stream(spark: SparkSession, source_dir: str, table: str = EVENT_TABLE,
-                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Raw hits of a table as a stream of its files, read with the declared
     schema.  The table is a folder of files or a single one."""
     path = table_path(source_dir, table)
     reader = (spark.readStream.schema(schemas.WEB_EVENTS)
-              .option("maxFilesPerTrigger", files_per_batch))
+              .option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH))
     if storage.is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
@@ -75,53 +77,91 @@ def stream_ingest(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
     return wh.spark.read.schema(schemas.WEB_HITS).parquet(hits_path)
 
 
-def _stream_partials(wh: Warehouse, name: str, partial,
-                     source_dir: str | None = None) -> DataFrame:
-    """Write ``partial(batch)`` per micro-batch under ``batch_id=N``
-    (overwritten on replay).  Returns all partials."""
-    root = wh.path(f"streams/{name}/partials")
-    src = _typed(event_stream(wh.spark, source_dir or wh.data_dir)).where(
-        F.col("_reason").isNull()).drop("_raw_time", "_reason")
+def partial_runs(batches: int) -> list[tuple[int, int]]:
+    """The fewest runs (first batch, length) that make up the first ``batches``
+    batches, if lengths are powers of ``MERGE_EVERY``, longest first."""
+    runs, first, length = [], 0, 1
+    while length * MERGE_EVERY <= batches:
+        length *= MERGE_EVERY
+    while first < batches:
+        if first + length <= batches:
+            runs.append((first, length))
+            first += length
+        else:
+            length //= MERGE_EVERY
+    return runs
+
+
+def _keep_partials(wh: Warehouse, name: str, stream: DataFrame, combine: Callable[[DataFrame], DataFrame],
+                   partial: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """Run ``stream``, store ``partial(batch)`` of each micro-batch, and return
+    all of them combined.
+
+    ``combine`` turns stored rows into fewer of the same columns; combining
+    results again must give the same as combining all at once.  A replayed
+    batch writes the same folders anew.
+    """
+    root = wh.path(f"streams/{name}/levels")
+    checkpoint = f"{root}/checkpoint"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    def folder(first: int, length: int) -> str:
+        return f"{root}/length={length}/first={first}"
 
-    _run(src.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", _checkpoint(wh, name)))
-    return wh.spark.read.parquet(root)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(folder(batch_id, 1))
+        length = MERGE_EVERY
+        while (batch_id + 1) % length == 0:
+            part = length // MERGE_EVERY
+            parts = [folder(first, part) for first in range(batch_id + 1 - length, batch_id + 1, part)]
+            combine(batch.sparkSession.read.parquet(*parts)).write.mode("overwrite").parquet(
+                folder(batch_id + 1 - length, length))
+            length *= MERGE_EVERY
+
+    _run(stream.writeStream.outputMode("update").foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint))
+    last = storage.greatest_number(wh.spark, f"{checkpoint}/commits")
+    if last is None:
+        return partial(wh.spark.createDataFrame([], stream.schema))
+    return combine(wh.spark.read.parquet(*[folder(*run) for run in partial_runs(last + 1)]))
+
+
+def _good_hits(wh: Warehouse, source_dir: str | None) -> DataFrame:
+    return _typed(event_stream(wh.spark, source_dir or wh.data_dir)).where(
+        F.col("_reason").isNull()).drop("_raw_time", "_reason")
 
 
 def host_hits(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
     """Hits per host and day, summed from the stream's per-batch partials."""
-    parts = _stream_partials(wh, "host_hits", lambda b: b.groupBy(
-        "host", F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("hits")),
-        source_dir)
-    return parts.groupBy("host", "date").agg(F.sum("hits").alias("hits"))
+    return _keep_partials(
+        wh, "host_hits", _good_hits(wh, source_dir),
+        lambda parts: parts.groupBy("host", "date").agg(F.sum("hits").alias("hits")),
+        lambda hits: hits.groupBy("host", F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("hits")))
 
 
 def site_hits(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
     """Hits per known user and day, summed from the stream's partials."""
-    parts = _stream_partials(wh, "site_hits", web.site_hits, source_dir)
-    return parts.groupBy("user_id", "date").agg(
-        F.sum("num_site_hits").alias("num_site_hits"))
+    return _keep_partials(
+        wh, "site_hits", _good_hits(wh, source_dir),
+        lambda parts: parts.groupBy("user_id", "date").agg(F.sum("num_site_hits").alias("num_site_hits")),
+        web.site_hits)
 
 
 def user_daily_active(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
     """Distinct (user, day): each batch stores its own, combined when read, so
     no state grows with the stream."""
-    parts = _stream_partials(wh, "user_daily_active", web.active_users, source_dir)
-    return parts.select("user_id", "date_active").distinct()
+    return _keep_partials(wh, "user_daily_active", _good_hits(wh, source_dir),
+                          lambda parts: parts.select("user_id", "date_active").distinct(), web.active_users)
 
 
 def host_activity_reduced(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
     """Monthly host arrays kept current: each batch only stores its (host, day,
     visitor) partial; after the last one the arrays are built once from all."""
-    name = "host_activity_reduced"
-    def partial(batch: DataFrame) -> DataFrame:
-        return (batch.groupBy("host", F.col("event_date").alias("date"), "user_id")
-                .agg(F.count(F.lit(1)).alias("hits")))
-
-    daily = _stream_partials(wh, name, partial, source_dir).groupBy("host", "date").agg(
+    visitors = _keep_partials(
+        wh, "host_activity_reduced", _good_hits(wh, source_dir),
+        lambda parts: parts.groupBy("host", "date", "user_id").agg(F.sum("hits").alias("hits")),
+        lambda hits: (hits.groupBy("host", F.col("event_date").alias("date"), "user_id")
+                      .agg(F.count(F.lit(1)).alias("hits"))))
+    daily = visitors.groupBy("host", "date").agg(
         F.sum("hits").alias("hits"), F.count_distinct("user_id").alias("unique_visitors"))
     arrays = reduced.month_arrays(daily, ["host"], "date",
                                   {"hit_array": "hits", "unique_visitors": "unique_visitors"},
@@ -156,25 +196,23 @@ def user_sessions(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
     The state store holds the visits of each user and day, 48 at most, so
     neither a busy user nor a long stream makes a large state, and a hit may be
     as late as it likes: it extends a visit, starts one, or joins two.  Each
-    batch stores the days that it changed.  The latest of each are read, and
-    visits are joined across midnight.
+    batch stores the days that it changed.  The latest of each, which count the
+    most hits, are read, and visits are joined across midnight.
     """
-    root = wh.path("streams/user_sessions/days")
-    src = _typed(event_stream(wh.spark, source_dir or wh.data_dir)).where(
-        F.col("_reason").isNull() & F.col("user_id").isNotNull())
+    src = _good_hits(wh, source_dir).where(F.col("user_id").isNotNull())
     days = (src.select(F.col("user_id").cast("string").alias("user_id"), "event_date",
                        F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, event_time)").alias("at"))
             .groupBy("user_id", "event_date").applyInPandasWithState(
                 _take_in_hits, f"user_id string, event_date date, {VISITS}", VISITS, "update", "NoTimeout"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    def latest_days(parts: DataFrame) -> DataFrame:
+        total = F.aggregate("hits", F.lit(0).cast("bigint"), lambda a, b: a + b)
+        return (parts.groupBy("user_id", "event_date")
+                .agg(F.max_by(F.struct("starts", "ends", "hits"), total).alias("day"))
+                .select("user_id", "event_date", "day.*"))
 
-    _run(days.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", _checkpoint(wh, "user_sessions")))
-    latest = (wh.spark.read.parquet(root).groupBy("user_id", "event_date")
-              .agg(F.max_by(F.arrays_zip("starts", "ends", "hits"), "batch_id").alias("visits")))
-    visits = latest.select(F.col("user_id").cast(schemas.ID).alias("user_id"), F.inline("visits"))
+    latest = _keep_partials(wh, "user_sessions", days, latest_days)
+    visits = latest.select(F.col("user_id").cast(schemas.ID).alias("user_id"), F.inline(F.arrays_zip("starts", "ends", "hits")))
     return web.join_visits(visits.select(
         "user_id", *[F.expr(f"timestampadd(MICROSECOND, {at}, {EPOCH})").alias(name)
                      for at, name in (("starts", "session_start"), ("ends", "session_end"))], "hits"), ["user_id"])

@@ -192,6 +192,20 @@ def test_season_dimension_run(spark, odd_dir):
     assert got["players_scd"] == players.scd_incremental_query(spark, odd_dir).count()
 
 
+def test_long_streams_merge_their_partial_results(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(activity_streams, "MERGE_EVERY", 2)
+    assert activity_streams.partial_runs(7) == [(0, 4), (4, 2), (6, 1)]
+    assert activity_streams.partial_runs(0) == []
+    events = spark.read.parquet(f"{odd_dir}/web_events.parquet")
+    events.repartition(7).write.parquet(f"{tmp_path}/data/web_events.parquet")
+    monkeypatch.setattr(activity_streams, "FILES_PER_BATCH", 1)
+    wh = Warehouse(spark, f"{tmp_path}/data", root=f"{tmp_path}/warehouse", reads=["web_events"])
+    hits = activity_streams.host_hits(wh)
+    assert len({f.rsplit("/", 1)[0] for f in hits.inputFiles()}) == 3
+    good = web.parse_hits(events).where("_reason IS NULL")
+    assert same_rows(hits, good.groupBy("host", F.col("event_date").alias("date")).agg(F.count("*").alias("hits")))
+
+
 def test_streams_equal_batch(spark, odd_dir):
     assert same_rows(activity_streams.stream_ingest_query(spark, odd_dir),
                      web.ingest_query(spark, odd_dir))
