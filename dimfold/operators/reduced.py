@@ -9,7 +9,8 @@ from daily values in one aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,15 +59,21 @@ def metric_array_step(prev: DataFrame, daily: DataFrame, keys: Sequence[str],
                       for a in arrays])
 
 
+def _by_month(daily: DataFrame, keys: Sequence[str], date: str, values: dict[str, str],
+              month_col: str) -> DataFrame:
+    """One row per entity and month, with each array's values as a map by day of the month."""
+    return (daily.groupBy(*keys, month_of(F.col(date)).alias(month_col))
+            .agg(*[F.map_from_entries(F.collect_list(
+                F.struct(F.dayofmonth(date), F.col(v)))).alias(f"_m_{a}")
+                for a, v in values.items()]))
+
+
 def month_arrays(daily: DataFrame, keys: Sequence[str], date: str,
                  values: dict[str, str], element_type: str, month_col: str) -> DataFrame:
     """Whole-month arrays from daily values: one slot per day of the month,
     0 where an entity has no value.  ``values`` maps array name to the
     daily value column."""
-    grouped = (daily.groupBy(*keys, month_of(F.col(date)).alias(month_col))
-               .agg(*[F.map_from_entries(F.collect_list(
-                   F.struct(F.dayofmonth(date), F.col(v)))).alias(f"_m_{a}")
-                   for a, v in values.items()]))
+    grouped = _by_month(daily, keys, date, values, month_col)
     zero = F.lit(0).cast(element_type)
     n = days_in_month(F.col(month_col))
 
@@ -78,6 +85,31 @@ def month_arrays(daily: DataFrame, keys: Sequence[str], date: str,
     return grouped.select(*keys, month_col, *[filled(a).alias(a) for a in values])
 
 
+def merge_days(months: DataFrame, daily: DataFrame, keys: Sequence[str], date: str, values: dict[str, str],
+               element_type: str, month_col: str, merge: Callable[[Column, Column], Column]) -> DataFrame:
+    """The month rows that ``daily`` has values for, each such slot set to
+    ``merge(slot, value)``; the other slots stay.  Entities new in a month start
+    from zeros.  Any number of days and months is worked in with one join.
+    """
+    new = _by_month(daily, keys, date, values, month_col)
+    old = months.select(*keys, month_col, *values)
+    zero = F.lit(0).cast(element_type)
+
+    def merged(a: str) -> Column:
+        def slot(i: Column) -> Column:
+            before = F.coalesce(F.try_element_at(F.col(a), i), zero)
+            value = F.col(f"_m_{a}")[i].cast(element_type)
+            return F.when(value.isNull(), before).otherwise(merge(before, value))
+        return F.transform(F.sequence(F.lit(1), days_in_month(F.col(month_col))), slot)
+
+    return new.join(old, [*keys, month_col], "left").select(*keys, month_col, *[merged(a).alias(a) for a in values])
+
+
+def any_activity(arrays: Sequence[str]) -> Column:
+    """Whether a month row has a slot other than 0 in one of its arrays."""
+    return reduce(Column.__or__, [F.exists(a, lambda slot: slot != 0) for a in arrays])
+
+
 MAX_SLOTS = 31
 
 

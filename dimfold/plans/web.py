@@ -68,25 +68,30 @@ def parse_hits(raw: DataFrame) -> DataFrame:
                       reason.alias("_reason"))
 
 
-def ingest(wh: Warehouse) -> DataFrame:
-    """Parse the raw hits of ``wh`` (after a delivery, those it brought);
-    quarantine rows whose time is NULL or unparseable and
-    write the others partitioned by event date (once per input).
+def store_hits(wh: Warehouse, raw: DataFrame, folder: str = "") -> DataFrame:
+    """Parse raw hits; quarantine rows whose time is NULL or unparseable and
+    write the others partitioned by event date (once per input), both under
+    ``folder``.
 
     Rows are dealt out by date before the write: a date gets a few files of
     even size, however many input files hold its hits, and a heavy date is
     split over several tasks.
     """
     def make():
-        parsed = parse_hits(wh.raw(NEXT_DELIVERY if wh.before else "web_events"))
+        parsed = parse_hits(raw)
         bad = parsed.where(F.col("_reason").isNotNull()).select(
             "url", "referrer", "user_id", "device_id", "host",
             F.col("_raw_time").alias("event_time"), F.col("_reason").alias("reason"))
-        wh.write(bad, QUARANTINE_TABLE)
+        wh.write(bad, folder + QUARANTINE_TABLE)
         return (parsed.where(F.col("_reason").isNull()).drop("_raw_time", "_reason")
                 .hint("rebalance", "event_date"))
 
-    return wh.build(HITS_TABLE, make, "event_date", schemas.WEB_HITS)
+    return wh.build(folder + HITS_TABLE, make, "event_date", schemas.WEB_HITS)
+
+
+def ingest(wh: Warehouse) -> DataFrame:
+    """The typed hits of ``wh`` (after a delivery, those it brought)."""
+    return store_hits(wh, wh.raw(NEXT_DELIVERY if wh.before else "web_events"))
 
 
 HITS_SCHEMA = schemas.WEB_HITS
@@ -504,15 +509,19 @@ def array_metrics_step_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> D
     return array_metrics_chain(_wh(spark, data_dir), day)
 
 
-def array_metrics_backfill(wh: Warehouse) -> DataFrame:
+def site_hit_months(h: DataFrame) -> DataFrame:
     """Whole-month site-hit arrays for every month with hits."""
-    daily = site_hits(hits(wh))
-    months = reduced.month_arrays(daily, ["user_id"], "date",
+    months = reduced.month_arrays(site_hits(h), ["user_id"], "date",
                                   {"metric_array": "num_site_hits"}, "float", "month_start")
     return months.select("user_id", "month_start", F.lit(SITE_HITS).alias("metric_name"),
                          "metric_array")
 
 
+def array_metrics_backfill(wh: Warehouse) -> DataFrame:
+    """Site-hit arrays of all hits loaded."""
+    return site_hit_months(hits(wh))
+
+
 def array_metrics_backfill_query(spark, data_dir: str) -> DataFrame:
     """Whole-month site-hit arrays, written by month and metric."""
     wh = _wh(spark, data_dir)
@@ -575,15 +584,19 @@ def host_reduced_step_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> Da
     return host_reduced_chain(_wh(spark, data_dir), day)
 
 
-def host_reduced_backfill(wh: Warehouse) -> DataFrame:
+def host_months(h: DataFrame) -> DataFrame:
     """Whole-month host hit and visitor arrays."""
-    daily = host_daily(hits(wh))
-    return reduced.month_arrays(daily, ["host"], "date",
+    return reduced.month_arrays(host_daily(h), ["host"], "date",
                                 {"hit_array": "hits", "unique_visitors": "unique_visitors"},
                                 "bigint", "month").select("month", "host", "hit_array",
                                                           "unique_visitors")
 
 
+def host_reduced_backfill(wh: Warehouse) -> DataFrame:
+    """Monthly host arrays of all hits loaded."""
+    return host_months(hits(wh))
+
+
 def host_reduced_backfill_query(spark, data_dir: str) -> DataFrame:
     """Whole-month host hit and visitor arrays, written by month."""
     wh = _wh(spark, data_dir)
