@@ -650,9 +650,9 @@ def retention_cohorts_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> Da
 
 
 def join_visits(visits: DataFrame, keys: list[str], gap: str = SESSION_GAP) -> DataFrame:
-    """Visits that don't overlap, joined where they lie at most ``gap`` apart."""
+    """Visits joined where they overlap or lie at most ``gap`` apart."""
     order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
-    before = F.lag("session_end").over(order)
+    before = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = before.isNull() | (F.col("session_start") > before + F.expr(f"INTERVAL {gap}"))
     return (visits.withColumn("run", F.sum(opens.cast("int")).over(order))
             .groupBy(*keys, "run").agg(F.min("session_start").alias("session_start"),
@@ -667,10 +667,9 @@ def sessions(h: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     across midnight, so one very busy user is spread over as many tasks as
     there are days.
     """
-    moments = (h.where(F.col("user_id").isNotNull()).groupBy("user_id", "event_date", "event_time")
-               .agg(F.count(F.lit(1)).alias("hits"))
-               .select("user_id", "event_date", F.col("event_time").alias("session_start"),
-                       F.col("event_time").alias("session_end"), "hits"))
+    moments = h.where(F.col("user_id").isNotNull()).select(
+        "user_id", "event_date", F.col("event_time").alias("session_start"),
+        F.col("event_time").alias("session_end"), F.lit(1).cast("bigint").alias("hits"))
     return join_visits(join_visits(moments, ["user_id", "event_date"], gap).drop("event_date"), ["user_id"], gap)
 
 

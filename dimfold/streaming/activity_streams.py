@@ -15,13 +15,10 @@ their own day and month.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from dimfold.operators import reduced
 from dimfold.plans import web
@@ -98,8 +95,9 @@ def _keep_partials(wh: Warehouse, name: str, stream: DataFrame, combine: Callabl
     all of them combined.
 
     ``combine`` turns stored rows into fewer of the same columns; combining
-    results again must give the same as combining all at once.  A replayed
-    batch writes the same folders anew.
+    results again must give the same as combining all at once, and what
+    ``partial`` returns needs no combining by itself.  A replayed batch writes
+    the same folders anew.
     """
     root = wh.path(f"streams/{name}/levels")
     checkpoint = f"{root}/checkpoint"
@@ -122,7 +120,9 @@ def _keep_partials(wh: Warehouse, name: str, stream: DataFrame, combine: Callabl
     last = storage.greatest_number(wh.spark, f"{checkpoint}/commits")
     if last is None:
         return partial(wh.spark.createDataFrame([], stream.schema))
-    return combine(wh.spark.read.parquet(*[folder(*run) for run in partial_runs(last + 1)]))
+    runs = partial_runs(last + 1)
+    stored = wh.spark.read.parquet(*[folder(*run) for run in runs])
+    return combine(stored) if len(runs) > 1 else stored
 
 
 def _good_hits(wh: Warehouse, source_dir: str | None) -> DataFrame:
@@ -169,53 +169,16 @@ def host_activity_reduced(wh: Warehouse, source_dir: str | None = None) -> DataF
     return arrays.select("month", "host", "hit_array", "unique_visitors")
 
 
-VISIT_GAP_MICROS = 30 * 60 * 1_000_000
-VISITS = "starts array<bigint>, ends array<bigint>, hits array<bigint>"
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-
-def _take_in_hits(key: tuple, hits: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fit hits into the visits of one user and day held in ``state``."""
-    times = np.concatenate([batch["at"].to_numpy(np.int64) for batch in hits])
-    held = np.array(state.get if state.exists else ([], [], []), np.int64)
-    starts, ends = np.concatenate([held[0], times]), np.concatenate([held[1], times])
-    counts = np.concatenate([held[2], np.ones(len(times), np.int64)])
-    order = np.argsort(starts, kind="stable")
-    starts, counts, ends = starts[order], counts[order], np.maximum.accumulate(ends[order])
-    first = np.flatnonzero(np.concatenate([[True], starts[1:] > ends[:-1] + VISIT_GAP_MICROS]))
-    last = np.append(first[1:], len(starts)) - 1
-    visits = starts[first].tolist(), ends[last].tolist(), np.add.reduceat(counts, first).tolist()
-    state.update(visits)
-    yield pd.DataFrame({"user_id": [key[0]], "event_date": [key[1]],
-                        **{name: [values] for name, values in zip(("starts", "ends", "hits"), visits)}})
-
-
 def user_sessions(wh: Warehouse, source_dir: str | None = None) -> DataFrame:
     """Each user's visits, kept current as hits arrive in any order.
 
-    The state store holds the visits of each user and day, 48 at most, so
-    neither a busy user nor a long stream makes a large state, and a hit may be
-    as late as it likes: it extends a visit, starts one, or joins two.  Each
-    batch stores the days that it changed.  The latest of each, which count the
-    most hits, are read, and visits are joined across midnight.
+    Each batch stores the visits that its own hits make, and stored visits are
+    joined where they overlap or lie close enough.  So a hit may be as late as
+    it likes: it extends a visit, starts one, or joins two.  A busy user has at
+    most 48 visits a day in a batch, however many hits they have.
     """
-    src = _good_hits(wh, source_dir).where(F.col("user_id").isNotNull())
-    days = (src.select(F.col("user_id").cast("string").alias("user_id"), "event_date",
-                       F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, event_time)").alias("at"))
-            .groupBy("user_id", "event_date").applyInPandasWithState(
-                _take_in_hits, f"user_id string, event_date date, {VISITS}", VISITS, "update", "NoTimeout"))
-
-    def latest_days(parts: DataFrame) -> DataFrame:
-        total = F.aggregate("hits", F.lit(0).cast("bigint"), lambda a, b: a + b)
-        return (parts.groupBy("user_id", "event_date")
-                .agg(F.max_by(F.struct("starts", "ends", "hits"), total).alias("day"))
-                .select("user_id", "event_date", "day.*"))
-
-    latest = _keep_partials(wh, "user_sessions", days, latest_days)
-    visits = latest.select(F.col("user_id").cast(schemas.ID).alias("user_id"), F.inline(F.arrays_zip("starts", "ends", "hits")))
-    return web.join_visits(visits.select(
-        "user_id", *[F.expr(f"timestampadd(MICROSECOND, {at}, {EPOCH})").alias(name)
-                     for at, name in (("starts", "session_start"), ("ends", "session_end"))], "hits"), ["user_id"])
+    return _keep_partials(wh, "user_visits", _good_hits(wh, source_dir),
+                          lambda parts: web.join_visits(parts, ["user_id"]), web.sessions)
 
 
 # -- queries over (spark, data folder) ---------------------------------------

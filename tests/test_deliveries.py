@@ -112,3 +112,13 @@ def test_top_pages_hold_every_notable_page(spark, odd_dir):
              .join(hits.groupBy(*keys).agg(F.count("*").alias("host_hits")), ["month", "host"])
              .where(F.col("approx_hits") >= 0.01 * F.col("host_hits")))
     assert same_rows(attribution.top_pages(hits), exact)
+
+
+def test_visits_join_across_batches(spark):
+    """A long visit holds a shorter one of another batch; the next starts within reach of the long one's end."""
+    at = lambda minute: dt.datetime(2023, 1, 1, 10) + dt.timedelta(minutes=minute)
+    visits = spark.createDataFrame([(1, at(0), at(90), 5), (1, at(20), at(25), 2), (1, at(120), at(130), 3),
+                                    (1, at(161), at(161), 1), (2, at(95), at(95), 1)],
+                                   "user_id int, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint")
+    assert sorted(map(tuple, web.join_visits(visits, ["user_id"]).collect())) == [
+        (1, at(0), at(130), 10), (1, at(161), at(161), 1), (2, at(95), at(95), 1)]
