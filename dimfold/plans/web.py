@@ -73,9 +73,9 @@ def store_hits(wh: Warehouse, raw: DataFrame, folder: str = "") -> DataFrame:
     write the others partitioned by event date (once per input), both under
     ``folder``.
 
-    Rows are dealt out by date before the write: a date gets a few files of
-    even size, however many input files hold its hits, and a heavy date is
-    split over several tasks.
+    Rows are written where they are read, to one file for each date that a
+    task meets, so no hit is shuffled or sorted and a heavy date is split over
+    as many tasks as read it.
     """
     def make():
         parsed = parse_hits(raw)
@@ -83,8 +83,7 @@ def store_hits(wh: Warehouse, raw: DataFrame, folder: str = "") -> DataFrame:
             "url", "referrer", "user_id", "device_id", "host",
             F.col("_raw_time").alias("event_time"), F.col("_reason").alias("reason"))
         wh.write(bad, folder + QUARANTINE_TABLE)
-        return (parsed.where(F.col("_reason").isNull()).drop("_raw_time", "_reason")
-                .hint("rebalance", "event_date"))
+        return parsed.where(F.col("_reason").isNull()).drop("_raw_time", "_reason")
 
     return wh.build(folder + HITS_TABLE, make, "event_date", schemas.WEB_HITS)
 
