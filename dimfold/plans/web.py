@@ -153,12 +153,25 @@ def browser_types(devices: DataFrame) -> DataFrame:
             .distinct())
 
 
-def with_browser(pairs: DataFrame, devices: DataFrame) -> DataFrame:
-    """Attach every browser type of each row's device; rows whose device is
-    NULL or unknown get ``unknown``.  Rows with a NULL device skip the join,
-    so they never pile onto one task."""
+def device_browsers(wh: Warehouse) -> tuple[DataFrame, int]:
+    """The browser types of each device, kept in buckets by device, and the
+    number of buckets."""
+    table, keys = "device_browsers/rows", ["device_id"]
+    types, buckets = browser_types(wh.raw("devices")), wh.buckets("device_browsers")
+    if not wh.exists(table):
+        write_bucketed(types.repartition(buckets, *keys), wh.path(table), keys, buckets)
+    return read_bucketed(wh.spark, wh.path(table), types.schema, keys, buckets), buckets
+
+
+def with_browser(pairs: DataFrame, types: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Attach every browser type of each row's device, from distinct ``types``;
+    rows whose device is NULL or unknown get ``unknown``.  Rows with a NULL
+    device skip the join, so they never pile onto one task.  If ``types`` lies
+    in ``buckets`` by device, only ``pairs`` is shuffled."""
     known = pairs.where(F.col("device_id").isNotNull())
-    joined = (known.join(browser_types(devices), "device_id", "left")
+    if buckets:
+        known = known.repartition(buckets, "device_id")
+    joined = (known.join(types, "device_id", "left")
               .withColumn("browser_type",
                           F.coalesce("browser_type", F.lit(UNKNOWN_BROWSER))))
     no_device = (pairs.where(F.col("device_id").isNull())
@@ -268,21 +281,21 @@ def active_user_browsers(h: DataFrame, devices: DataFrame) -> DataFrame:
     reduced to distinct (user, device, date) before the device join."""
     pairs = (h.where(F.col("user_id").isNotNull())
              .select(user_text().alias("user_id"), "device_id", "event_date").distinct())
-    return with_browser(pairs, devices).select("user_id", "browser_type", "event_date").distinct()
+    return with_browser(pairs, browser_types(devices)).select("user_id", "browser_type", "event_date").distinct()
 
 
 def user_devices_chain(wh: Warehouse, until: dt.date = LAST_DAY,
                        start: dt.date = MONTH) -> DataFrame:
     """Daily date lists per user and browser type, one step per day."""
-    devices = wh.build("device_browsers", lambda: browser_types(wh.raw("devices")))
+    types, type_buckets = device_browsers(wh)
     keys = ["user_id", "browser_type"]
     buckets = wh.buckets(USER_DEVICES_TABLE)
 
     def step(prev, day):
         prev = prev if prev is not None else empty(wh.spark, schemas.USER_DEVICES_CUMULATED)
         pairs = (hits_of_day(wh, day).where(F.col("user_id").isNotNull())
-                 .select(user_text().alias("user_id"), "device_id").distinct())
-        today = with_browser(pairs, devices).select("user_id", "browser_type")
+                 .select(user_text().alias("user_id"), "device_id"))
+        today = with_browser(pairs, types, type_buckets).select("user_id", "browser_type")
         return activity.datelist_step(prev, today, keys, "device_activity_datelist",
                                       "date", day, buckets)
 
@@ -323,7 +336,7 @@ def browser_daily_active_query(spark, data_dir: str) -> DataFrame:
     per_device = (hits(wh).where(F.col("user_id").isNotNull())
                   .groupBy("user_id", "device_id", "event_date")
                   .agg(F.count(F.lit(1)).alias("_hits")))
-    rows = with_browser(per_device, wh.raw("devices"))
+    rows = with_browser(per_device, browser_types(wh.raw("devices")))
     return rows.groupBy("browser_type", F.col("event_date").alias("date")).agg(
         F.count_distinct("user_id").alias("users"), F.sum("_hits").alias("hits"))
 
@@ -333,7 +346,7 @@ def browser_unique_users_approx_query(spark, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     pairs = (hits(wh).where(F.col("user_id").isNotNull())
              .select(user_text().alias("user_id"), "device_id").distinct())
-    rows = with_browser(pairs, wh.raw("devices"))
+    rows = with_browser(pairs, browser_types(wh.raw("devices")))
     return rows.groupBy("browser_type").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("approx_users"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimfold.operators import activity, intervals
 from dimfold.operators.numbering import number_ids
 from dimfold.plans import actors, attribution, players, web
+from dimfold.sources import storage
 from dimfold.sources.bucketed import read_bucketed, write_bucketed
 from dimfold.sources.warehouse import Warehouse
 from dimfold.streaming import activity_streams
@@ -122,3 +123,23 @@ def test_visits_join_across_batches(spark):
                                    "user_id int, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint")
     assert sorted(map(tuple, web.join_visits(visits, ["user_id"]).collect())) == [
         (1, at(0), at(130), 10), (1, at(161), at(161), 1), (2, at(95), at(95), 1)]
+
+
+def test_typed_hits_are_written_where_they_are_read(spark, odd_dir, tmp_path):
+    wh = Warehouse(spark, odd_dir, str(tmp_path), reads=("web_events",))
+    written = []
+    keep = wh.write_partitioned
+    wh.write_partitioned = lambda df, *where: written.append(df) or keep(df, *where)
+    before = spark.conf.get(storage.WRITERS_CONF)
+    web.hits(wh)
+    assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get(storage.WRITERS_CONF) == before
+
+
+def test_devices_stay_in_place_when_a_day_meets_them(spark, odd_dir, tmp_path):
+    types, buckets = web.device_browsers(Warehouse(spark, odd_dir, str(tmp_path), reads=("web_events", "devices")))
+    pairs = spark.sql("SELECT string(id) AS user_id, CAST(nullif(id, 1) AS decimal(38,0)) AS device_id FROM range(1, 3)")
+    joined = web.with_browser(pairs, types.hint("merge"), buckets)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert {r.browser_type for r in joined.collect()} == {web.UNKNOWN_BROWSER}
