@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimfold.functions.arrays import or_empty
+
 
 def month_of(date: Column) -> Column:
     return F.trunc(date, "month")
@@ -28,11 +30,16 @@ def slot_write(prev_arr: Column, day: int, value: Column, element_type: str, slo
     """``prev_arr`` with slot ``day`` set to ``value`` (0 when NULL), padded
     with 0 up to ``day`` and to ``slots``, and keeping any later slots."""
     zero = F.lit(0).cast(element_type)
-    size = F.greatest(F.lit(max(day, slots)), F.coalesce(F.size(prev_arr), F.lit(0)))
-    return F.transform(
-        F.sequence(F.lit(1), size),
-        lambda i: F.when(i == day, F.coalesce(value.cast(element_type), zero))
-        .otherwise(F.coalesce(F.try_element_at(prev_arr, i), zero)))
+    before = or_empty(prev_arr, element_type)
+    size = F.size(before)
+
+    def zeros(n: Column) -> Column:
+        return F.array_repeat(zero, F.greatest(n, F.lit(0)))
+
+    return F.concat(F.slice(before, 1, day - 1), zeros(F.lit(day - 1) - size),
+                    F.array(F.coalesce(value.cast(element_type), zero)),
+                    F.slice(before, day + 1, F.greatest(size - day, F.lit(0))),
+                    zeros(F.lit(slots) - F.greatest(size, F.lit(day))))
 
 
 def metric_array_step(prev: DataFrame, daily: DataFrame, keys: Sequence[str],
@@ -44,7 +51,8 @@ def metric_array_step(prev: DataFrame, daily: DataFrame, keys: Sequence[str],
     ``daily`` the day's values (keys and the columns that ``arrays`` maps each
     array to).  Entities new this month get zero-padded arrays; entities
     idle today get a 0 in today's slot.  If ``prev`` lies in ``buckets`` by
-    key, the day's values are dealt into as many and ``prev`` is not shuffled.
+    key, the day's values are dealt into as many and ``prev`` is neither shuffled
+    nor sorted.
     """
     day = F.lit(as_of).cast("date")
     dom = as_of.day
@@ -52,7 +60,7 @@ def metric_array_step(prev: DataFrame, daily: DataFrame, keys: Sequence[str],
     p = prev.where(F.col(month_col) == month).select(*keys, *arrays)
     d = daily.select(*keys, *[F.col(v).alias(f"_v_{a}") for a, v in arrays.items()])
     if buckets:
-        d = d.repartition(buckets, *keys)
+        d = d.repartition(buckets, *keys).hint("shuffle_hash")
     j = p.join(d, list(keys), "full")
     return j.select(*keys, month.alias(month_col),
                     *[slot_write(F.col(a), dom, F.col(f"_v_{a}"), element_type, slots).alias(a)
