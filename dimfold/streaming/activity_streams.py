@@ -161,8 +161,9 @@ def host_activity_reduced(wh: Warehouse, source_dir: str | None = None) -> DataF
         lambda parts: parts.groupBy("host", "date", "user_id").agg(F.sum("hits").alias("hits")),
         lambda hits: (hits.groupBy("host", F.col("event_date").alias("date"), "user_id")
                       .agg(F.count(F.lit(1)).alias("hits"))))
+    # one row per host, day and visitor, so counting the visitors is enough
     daily = visitors.groupBy("host", "date").agg(
-        F.sum("hits").alias("hits"), F.count_distinct("user_id").alias("unique_visitors"))
+        F.sum("hits").alias("hits"), F.count("user_id").alias("unique_visitors"))
     arrays = reduced.month_arrays(daily, ["host"], "date",
                                   {"hit_array": "hits", "unique_visitors": "unique_visitors"},
                                   "bigint", "month")
