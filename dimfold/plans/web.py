@@ -317,7 +317,7 @@ def user_devices_map_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> Dat
     """Each user's per-browser lists as one map (a handful of keys per user)."""
     snap = user_devices_snapshot(_wh(spark, data_dir), day)
     return snap.groupBy("user_id", "date").agg(
-        F.map_from_entries(F.collect_list(F.struct("browser_type", "device_activity_datelist")))
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("browser_type", "device_activity_datelist"))))
         .alias("device_activity_datelist")).select("user_id", "device_activity_datelist", "date")
 
 

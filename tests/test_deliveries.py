@@ -143,3 +143,8 @@ def test_devices_stay_in_place_when_a_day_meets_them(spark, odd_dir, tmp_path):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
     assert {r.browser_type for r in joined.collect()} == {web.UNKNOWN_BROWSER}
+
+
+def test_browsers_of_a_user_come_in_order(spark, odd_dir):
+    maps = [list(r.device_activity_datelist) for r in web.user_devices_map_query(spark, odd_dir).collect()]
+    assert max(map(len, maps)) > 1 and all(browsers == sorted(browsers) for browsers in maps)
