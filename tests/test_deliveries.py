@@ -146,5 +146,6 @@ def test_devices_stay_in_place_when_a_day_meets_them(spark, odd_dir, tmp_path):
 
 
 def test_browsers_of_a_user_come_in_order(spark, odd_dir):
-    maps = [list(r.device_activity_datelist) for r in web.user_devices_map_query(spark, odd_dir).collect()]
-    assert max(map(len, maps)) > 1 and all(browsers == sorted(browsers) for browsers in maps)
+    browsers = web.user_devices_map_query(spark, odd_dir).select(F.map_keys("device_activity_datelist").alias("names"))
+    assert not browsers.where(F.size("names") > 1).isEmpty()
+    assert browsers.where(F.col("names") != F.sort_array("names")).isEmpty()
