@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimfold.operators.numbering import number_ids
@@ -39,12 +39,18 @@ def user_numbers(wh: Warehouse) -> DataFrame:
 
 def visitor_bitmaps(hits: DataFrame, numbers: DataFrame) -> DataFrame:
     """Bitmaps of the user numbers of each host and day.  A host with only
-    anonymous hits has one without visitors."""
-    seen = hits.select("host", "event_date", "user_id").distinct()
+    anonymous hits has one without visitors.
+
+    Visitors are dealt by bitmap before one is made of them, so a bitmap is
+    made once and not in part by every task.
+    """
+    keys = ["host", "bucket", "event_date"]
+    seen = hits.select("host", "event_date", "user_id").repartition("host", "event_date", "user_id").distinct()
     number = F.coalesce(F.col("number"), F.lit(0))
-    return (seen.join(numbers, "user_id", "left")
-            .groupBy("host", F.bitmap_bucket_number(number).alias("bucket"), "event_date")
-            .agg(F.bitmap_construct_agg(F.when(F.col("user_id").isNotNull(), F.bitmap_bit_position(number))).alias("visitors")))
+    placed = seen.join(numbers, "user_id", "left").select(
+        "host", F.bitmap_bucket_number(number).alias("bucket"), "event_date",
+        F.when(F.col("user_id").isNotNull(), F.bitmap_bit_position(number)).alias("position"))
+    return placed.repartition(*keys).groupBy(*keys).agg(F.bitmap_construct_agg("position").alias("visitors"))
 
 
 def visitor_days(wh: Warehouse) -> DataFrame:
@@ -61,17 +67,26 @@ def rolling_visitors(days: DataFrame, start: dt.date, end: dt.date, spans: dict[
     """Distinct visitors of each host in the ``spans`` (column to days) that end
     with each date from ``start`` to ``end``, for dates with a hit in the longest.
 
-    Bitmaps are dealt by host and bucket once; the bitmaps of all dates are
-    merged where they lie, and only counts move on.
+    Bitmaps are dealt by host and bucket once and merged over a window of days
+    where they lie, so none is copied for the dates it counts for, and only
+    counts move on.  Dates without a bitmap of their own get an empty one.
     """
     longest = max(spans.values())
-    ahead = F.sequence(F.greatest("event_date", F.lit(start)), F.least(F.date_add("event_date", longest - 1), F.lit(end)))
-    near = days.where(F.col("event_date").between(F.lit(start - dt.timedelta(days=longest - 1)), F.lit(end)))
-    placed = near.repartition("host", "bucket").withColumn("date", F.explode(ahead))
-    merged = placed.groupBy("host", "bucket", "date").agg(*[
-        F.bitmap_or_agg(F.when(F.date_diff("date", "event_date") < n, F.col("visitors"))
-                        .otherwise(F.lit(b"").cast("binary"))).alias(name) for name, n in spans.items()])
-    return merged.groupBy("host", "date").agg(*[F.sum(F.bitmap_count(name)).alias(name) for name in spans])
+    near = days.where(F.col("event_date").between(F.lit(start - dt.timedelta(days=longest - 1)), F.lit(end))).select(
+        "host", "bucket", F.col("event_date").alias("date"), "visitors", F.lit(1).alias("seen"))
+    dates = F.sequence(F.greatest(F.min("date"), F.lit(start)), F.lit(end))
+    idle = (near.groupBy("host", "bucket").agg(F.array_except(dates, F.collect_set("date")).alias("dates"))
+            .select("host", "bucket", F.explode("dates").alias("date"), F.lit(b"").alias("visitors"), F.lit(0).alias("seen")))
+    by_day = Window.partitionBy("host", "bucket").orderBy(F.unix_date("date"))
+
+    def trailing(n: int):
+        return by_day.rangeBetween(1 - n, 0)
+
+    merged = near.unionByName(idle).select(
+        "host", "date", F.max("seen").over(trailing(longest)).alias("seen"),
+        *[F.bitmap_count(F.bitmap_or_agg("visitors").over(trailing(n))).alias(name) for name, n in spans.items()])
+    return (merged.where((F.col("seen") == 1) & (F.col("date") >= F.lit(start)))
+            .groupBy("host", "date").agg(*[F.sum(name).alias(name) for name in spans]))
 
 
 def host_rolling_visitors_query(spark, data_dir: str) -> DataFrame:
