@@ -2,7 +2,7 @@
 key, an enum domain or a foreign key would enforce.
 
 Parquet enforces none of these, so loads run them as queries.  Each is one
-aggregation (partial aggregation before the shuffle), never a self-join.
+aggregation, never a self-join.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ def grain_violations(df: DataFrame, keys: Sequence[str],
                      count_name: str = "row_count") -> DataFrame:
     """Keys that occur on more than one row, with their row counts.
 
-    NULL key parts group together, as one value.
+    NULL key parts group together, as one value.  Rows are dealt by key before
+    they are counted: most keys occur once, so counting where rows are read would
+    hold nearly every row of a task in memory and move no fewer.
     """
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    return (df.select(*keys).repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
             .where(F.col(count_name) > 1))
 
 

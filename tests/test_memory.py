@@ -28,6 +28,12 @@ def hits(spark):
     return spark.createDataFrame(rows, "host string, event_date date, user_id bigint")
 
 
+def test_duplicates_are_counted_after_dealing(spark):
+    found = checks.grain_violations(hits(spark), ["host", "event_date", "user_id"], "copies")
+    assert_dealt_first(found)
+    assert [(r.host, r.user_id, r.copies) for r in found.collect()] == [("a", 1, 2)]
+
+
 def test_bitmaps_are_not_copied_for_the_dates_they_count_for(spark):
     numbers = spark.createDataFrame([(1, 0), (2, 40000)], "user_id bigint, number bigint")
     days = visitors.visitor_bitmaps(hits(spark), numbers)
