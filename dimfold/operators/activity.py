@@ -34,13 +34,16 @@ def datelist_step(prev: DataFrame, active_today: DataFrame, keys: Sequence[str],
 
     Active entities get ``as_of`` in front of their list; the others are
     carried unchanged.  Nobody is dropped.  If ``prev`` lies in ``buckets`` by
-    key, today's keys are dealt into as many and ``prev`` is neither shuffled
-    nor sorted.
+    key, today's keys are dealt into as many, once, and ``prev`` is neither
+    shuffled nor sorted.
     """
     day = F.lit(as_of).cast("date")
-    today = active_today.select(*keys).distinct().withColumn("_active", F.lit(True))
+    today = active_today.select(*keys)
     if buckets:
-        today = today.repartition(buckets, *keys).hint("shuffle_hash")
+        today = today.repartition(buckets, *keys)
+    today = today.distinct().withColumn("_active", F.lit(True))
+    if buckets:
+        today = today.hint("shuffle_hash")
     p = prev.select(*keys, list_col)
     j = p.join(today, list(keys), "full")
     new_list = F.when(F.col("_active").isNotNull(),

@@ -294,8 +294,8 @@ def user_devices_chain(wh: Warehouse, until: dt.date = LAST_DAY,
     def step(prev, day):
         prev = prev if prev is not None else empty(wh.spark, schemas.USER_DEVICES_CUMULATED)
         pairs = (hits_of_day(wh, day).where(F.col("user_id").isNotNull())
-                 .select(user_text().alias("user_id"), "device_id"))
-        today = with_browser(pairs, types, type_buckets).select("user_id", "browser_type")
+                 .select("user_id", "device_id"))
+        today = with_browser(pairs, types, type_buckets).select(user_text().alias("user_id"), "browser_type")
         return activity.datelist_step(prev, today, keys, "device_activity_datelist",
                                       "date", day, buckets)
 

@@ -34,6 +34,14 @@ def test_duplicates_are_counted_after_dealing(spark):
     assert [(r.host, r.user_id, r.copies) for r in found.collect()] == [("a", 1, 2)]
 
 
+def test_a_day_is_dealt_once_to_meet_the_lists(spark):
+    lists = spark.createDataFrame([("1", [dt.date(2023, 1, 4)])], "user_id string, dates_active array<date>")
+    today = hits(spark).where("user_id IS NOT NULL").select(F.col("user_id").cast("string"))
+    step = activity.datelist_step(lists, today, ["user_id"], "dates_active", "date", dt.date(2023, 1, 5), 4)
+    assert sum("Exchange" in line for line in plan_of(step)) == 2  # the lists here lie in no buckets
+    assert sorted((r.user_id, len(r.dates_active)) for r in step.collect()) == [("1", 2), ("2", 1)]
+
+
 def test_bitmaps_are_not_copied_for_the_dates_they_count_for(spark):
     numbers = spark.createDataFrame([(1, 0), (2, 40000)], "user_id bigint, number bigint")
     days = visitors.visitor_bitmaps(hits(spark), numbers)
