@@ -158,12 +158,14 @@ def backfill_latest_query(spark, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     root = wh.path(LATEST_TABLE)
     if not wh.exists(LATEST_TABLE):
-        src = wh.raw("player_seasons").where(F.col("season").between(START, END))
+        buckets = wh.buckets(LATEST_TABLE, END - START + 1)
+        # dealt before a player's rows become one for each season
+        src = wh.raw("player_seasons").where(F.col("season").between(START, END)).repartition(buckets, *KEYS)
         snaps = conform(cumulative.cumulate_backfill(
             src, KEYS, "season", ATTRS, STATS, START, END, _derive, history="season_stats",
             out_period="current_season", policy="latest"), schemas.PLAYERS)
-        buckets = wh.buckets(LATEST_TABLE)
-        write_bucketed(snaps.repartition(buckets, *KEYS), root, KEYS, buckets, "current_season")
+        write_bucketed(snaps, root, KEYS, buckets, "current_season")
+        storage.noted(spark, root, "buckets", buckets)  # replacing a whole table takes the note with it
         for season in range(START, END + 1):
             storage.mark_complete(spark, storage.partition_path(root, "current_season", season))
         storage.mark_complete(spark, root)

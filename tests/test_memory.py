@@ -50,3 +50,11 @@ def test_bitmaps_are_not_copied_for_the_dates_they_count_for(spark):
     got = {(r.host, r.date.isoformat()): tuple(r)[2:] for r in rolling.collect()}
     assert len(got) == 60 and got["b", "2023-01-05"] == (2, 2, 2) and got["b", "2023-01-11"] == (0, 2, 2)
     assert got["a", "2023-01-12"] == (0, 0, 1) and ("a", "2023-02-04") not in got
+
+
+def test_all_snapshots_at_once_get_more_buckets(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("dimfold.sources.bucketed.BUCKET_BYTES", 8 << 10)
+    wh = Warehouse(spark, odd_dir, str(tmp_path), reads=("player_seasons",))
+    monkeypatch.setattr(players, "_wh", lambda *_: wh)
+    assert players.backfill_latest_query(spark, odd_dir).count() > 0
+    assert wh.buckets(players.LATEST_TABLE) > wh.buckets("once")
