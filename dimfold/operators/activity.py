@@ -20,12 +20,17 @@ from dimfold.functions.bits import DEFAULT_WIDTH, active_within, bits_text, date
 
 def daily_active(hits: DataFrame, keys: Sequence[str], date: str,
                  out_date: str | None = None) -> DataFrame:
-    """Distinct (keys, date) pairs; rows with a NULL key are dropped."""
+    """Distinct (keys, date) pairs; rows with a NULL key are dropped.
+
+    Rows are dealt by pair before repeats are dropped: most pairs occur once or
+    twice, so dropping repeats where rows are read would hold nearly every row of
+    a task in memory and move hardly fewer.
+    """
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    return (hits.where(cond).select(*keys, F.col(date).alias(out_date or date))
-            .distinct())
+    pairs = hits.where(cond).select(*keys, F.col(date).alias(out_date or date))
+    return pairs.repartition(*pairs.columns).distinct()
 
 
 def datelist_step(prev: DataFrame, active_today: DataFrame, keys: Sequence[str],

@@ -188,8 +188,7 @@ def user_text(col: str = "user_id"):
 
 def active_users(h: DataFrame) -> DataFrame:
     """Distinct (user, day) of hits by known users."""
-    return activity.daily_active(h.withColumn("user_id", user_text()), ["user_id"],
-                                 "event_date", "date_active")
+    return activity.daily_active(h, ["user_id"], "event_date", "date_active").withColumn("user_id", user_text())
 
 
 def daily_active_users_query(spark, data_dir: str) -> DataFrame:

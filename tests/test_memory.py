@@ -34,6 +34,12 @@ def test_duplicates_are_counted_after_dealing(spark):
     assert [(r.host, r.user_id, r.copies) for r in found.collect()] == [("a", 1, 2)]
 
 
+def test_active_users_are_told_apart_after_dealing(spark):
+    found = web.active_users(hits(spark))
+    assert_dealt_first(found)
+    assert sorted(r.user_id for r in found.collect()) == ["1", "2"]
+
+
 def test_a_day_is_dealt_once_to_meet_the_lists(spark):
     lists = spark.createDataFrame([("1", [dt.date(2023, 1, 4)])], "user_id string, dates_active array<date>")
     today = hits(spark).where("user_id IS NOT NULL").select(F.col("user_id").cast("string"))
