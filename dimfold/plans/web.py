@@ -417,10 +417,20 @@ def late_events_query(spark, data_dir: str, start: dt.date = MONTH) -> DataFrame
 
 # -- monthly arrays --------------------------------------------------------------
 
-def site_hits(h: DataFrame) -> DataFrame:
-    """Hits per known user and day."""
-    return (h.where(F.col("user_id").isNotNull())
-            .groupBy("user_id", F.col("event_date").alias("date"))
+def known_hits(h: DataFrame, *columns: str, buckets: int | None = None) -> DataFrame:
+    """User, date and ``columns`` of hits by known users, dealt by those columns
+    (or by user into ``buckets``) to be grouped where they then lie.
+
+    Most users have one or two hits a day.  Grouping hits where they are read
+    would hold a group for nearly each hit of a task, and move hardly fewer.
+    """
+    rows = h.where(F.col("user_id").isNotNull()).select("user_id", "event_date", *columns)
+    return rows.repartition(buckets, "user_id") if buckets else rows.repartition(*rows.columns)
+
+
+def site_hits(h: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Hits per known user and day, dealt by user if ``buckets`` are given."""
+    return (known_hits(h, buckets=buckets).groupBy("user_id", F.col("event_date").alias("date"))
             .agg(F.count(F.lit(1)).alias("num_site_hits")))
 
 

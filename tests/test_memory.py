@@ -34,6 +34,12 @@ def test_duplicates_are_counted_after_dealing(spark):
     assert [(r.host, r.user_id, r.copies) for r in found.collect()] == [("a", 1, 2)]
 
 
+def test_site_hits_are_counted_after_dealing(spark):
+    found = web.site_hits(hits(spark))
+    assert_dealt_first(found)
+    assert sorted((r.user_id, r.num_site_hits) for r in found.collect()) == [(1, 3), (2, 1)]
+
+
 def test_active_users_are_told_apart_after_dealing(spark):
     found = web.active_users(hits(spark))
     assert_dealt_first(found)
