@@ -332,8 +332,7 @@ def browser_daily_active_query(spark, data_dir: str) -> DataFrame:
     """Distinct users and hits per browser type and day.  Hits are counted
     per (user, device, day) before the device join."""
     wh = _wh(spark, data_dir)
-    per_device = (hits(wh).where(F.col("user_id").isNotNull())
-                  .groupBy("user_id", "device_id", "event_date")
+    per_device = (known_hits(hits(wh), "device_id").groupBy("user_id", "device_id", "event_date")
                   .agg(F.count(F.lit(1)).alias("_hits")))
     rows = with_browser(per_device, browser_types(wh.raw("devices")))
     return rows.groupBy("browser_type", F.col("event_date").alias("date")).agg(
