@@ -377,9 +377,11 @@ def hosts_flags_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFram
         F.col("host_activity_datelist"), F.col("date"), flags=activity.MONTHLY_WEEKLY_DAILY))
 
 
-def host_daily(h: DataFrame) -> DataFrame:
-    """Hits and distinct known visitors per host and day."""
-    return h.groupBy("host", F.col("event_date").alias("date")).agg(
+def host_daily(h: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Hits and distinct known visitors per host and day.  Hits are dealt by
+    visitor too, so a busy host is spread; its counts need no ``buckets``."""
+    rows = h.select("host", F.col("event_date").alias("date"), "user_id").repartition("host", "date", "user_id")
+    return rows.groupBy("host", "date").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("unique_visitors"))
 
 

@@ -46,6 +46,12 @@ def test_active_users_are_told_apart_after_dealing(spark):
     assert sorted(r.user_id for r in found.collect()) == ["1", "2"]
 
 
+def test_host_visitors_are_told_apart_after_dealing(spark):
+    found = web.host_daily(hits(spark))
+    assert_dealt_first(found, shuffles=2)
+    assert sorted((r.host, r.hits, r.unique_visitors) for r in found.collect()) == [("a", 2, 1), ("b", 3, 2)]
+
+
 def test_a_day_is_dealt_once_to_meet_the_lists(spark):
     lists = spark.createDataFrame([("1", [dt.date(2023, 1, 4)])], "user_id string, dates_active array<date>")
     today = hits(spark).where("user_id IS NOT NULL").select(F.col("user_id").cast("string"))
