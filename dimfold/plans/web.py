@@ -444,7 +444,8 @@ def daily_site_hits_query(spark, data_dir: str) -> DataFrame:
 class MonthTable:
     """A table of monthly arrays, one row per entity and month with a slot for
     each day.  ``measure`` turns a day's hits into the keys and the ``values``
-    columns (array to value) of its slot."""
+    columns (array to value) of its slot; it may deal them into the buckets of
+    the table on the way."""
 
     name: str
     schema: StructType
@@ -452,7 +453,7 @@ class MonthTable:
     keys: list[str]
     values: dict[str, str]
     element_type: str
-    measure: Callable[[DataFrame], DataFrame]
+    measure: Callable[..., DataFrame]
 
 
 def load_month(wh: Warehouse, table: MonthTable, first: dt.date, last: dt.date,
@@ -486,22 +487,21 @@ def load_month(wh: Warehouse, table: MonthTable, first: dt.date, last: dt.date,
     for day in sorted((days - have) | set(again)):
         loaded.add(day)
         new = reduced.metric_array_step(
-            state(loads[-1]) if loads else rows, table.measure(hits_of_day(wh, day)), table.keys, table.values, day,
-            table.element_type, table.month, max(loaded).day, buckets).select(*table.schema.names)
+            state(loads[-1]) if loads else rows, table.measure(hits_of_day(wh, day), buckets), table.keys, table.values,
+            day, table.element_type, table.month, max(loaded).day, buckets).select(*table.schema.names)
         loads.append(f"{len(loads):04d}_{day.isoformat()}")
         write_bucketed(new if len(loads) > 1 else new.repartition(buckets, *table.keys),
                        storage.partition_path(root, "load", loads[-1]), table.keys, buckets)
     return (state(loads[-1]) if loads else rows), loaded
 
 
-def distinct_hosts(h: DataFrame) -> DataFrame:
-    """Different hosts per known user and day."""
-    return (h.where(F.col("user_id").isNotNull())
-            .groupBy("user_id", F.col("event_date").alias("date"))
+def distinct_hosts(h: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Different hosts per known user and day, dealt by user if ``buckets`` are given."""
+    return (known_hits(h, "host", buckets=buckets).groupBy("user_id", F.col("event_date").alias("date"))
             .agg(F.count_distinct("host").alias("num_hosts")))
 
 
-def _user_metric(metric: str, measure: Callable[[DataFrame], DataFrame], value: str) -> MonthTable:
+def _user_metric(metric: str, measure: Callable[..., DataFrame], value: str) -> MonthTable:
     fields = [f for f in schemas.ARRAY_METRICS if f.name != "metric_name"]
     return MonthTable(f"{ARRAY_METRICS_TABLE}/{metric}", StructType(fields), "month_start", ["user_id"],
                       {"metric_array": value}, "float", measure)
