@@ -9,7 +9,7 @@ from dimfold.operators import activity, intervals
 from dimfold.operators.numbering import number_ids
 from dimfold.plans import actors, attribution, players, web
 from dimfold.sources import storage
-from dimfold.sources.bucketed import read_bucketed, write_bucketed
+from dimfold.sources.bucketed import bucket_count, read_bucketed, write_bucketed
 from dimfold.sources.warehouse import Warehouse
 from dimfold.streaming import activity_streams
 
@@ -32,6 +32,11 @@ def test_daily_step_reads_the_snapshot_as_it_lies(spark, tmp_path):
     assert step.count() == 60 and step.where(F.size("dates_active") == 2).count() == 10
 
 
+def test_a_table_has_enough_buckets_for_all_cores(spark):
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert bucket_count(spark, 64 << 20) == min(most, 8)
+
+
 def test_month_rows_hold_days_in_any_order(spark, odd_dir, tmp_path):
     days = [dt.date(2023, 1, d) for d in (4, 2, 3, 1)]
     wh = Warehouse(spark, odd_dir, str(tmp_path / "a"), reads=("web_events",))
