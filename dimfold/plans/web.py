@@ -226,6 +226,22 @@ def users_snapshot(wh: Warehouse, day: dt.date = LAST_DAY) -> DataFrame:
     return users_chain(wh, day).where(F.col("date") == F.lit(day))
 
 
+def late_users(delivered: DataFrame) -> DataFrame:
+    """Known users of delivered hits that are dated in January: nobody else's
+    lists of January can change."""
+    late = delivered.where(F.col("user_id").isNotNull() & F.col("event_date").between(F.lit(MONTH), F.lit(LAST_DAY)))
+    return late.select(user_text().alias("user_id")).distinct()
+
+
+def lists_of(wh: Warehouse, day: dt.date, users: DataFrame) -> DataFrame:
+    """The date lists that ``users`` have in the loaded snapshot of ``day``.  The
+    snapshot is read as it lies, and only ``users`` are dealt out."""
+    buckets = wh.buckets(USERS_TABLE)
+    stored = StructType([f for f in schemas.USERS_CUMULATED if f.name != "date"])
+    lists = read_bucketed(wh.spark, storage.partition_path(wh.path(USERS_TABLE), "date", day), stored, ["user_id"], buckets)
+    return lists.join(users.repartition(buckets, "user_id").hint("shuffle_hash"), "user_id", "left_semi")
+
+
 def users_step_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
     """The users date list of ``day`` after daily steps from the 1st."""
     return users_snapshot(_wh(spark, data_dir), day)
@@ -594,11 +610,14 @@ def delivery_run_query(spark, data_dir: str, end: dt.date = dt.date(2023, 2, 2))
     for last in (LAST_DAY, end):
         array_metrics_chain(wh, last)
         host_reduced_chain(wh, last)
-    added = LAST_DAY + dt.timedelta(days=1)
-    changed = F.col("date") >= F.lit(min([added, *(d for d in delivered_days(wh) if d >= MONTH)]))
-    after, loaded = users_chain(wh, end).where(changed), users_chain(wh.before, LAST_DAY).where(changed)
-    return after.join(loaded, ["user_id", "date", "dates_active"], "left_anti").select(
-        "user_id", "dates_active", "date")
+    rows = users_chain(wh, end).where(F.col("date") > F.lit(LAST_DAY))
+    users_chain(wh.before, LAST_DAY)
+    late = late_users(ingest(wh))
+    first = min((d for d in delivered_days(wh) if d >= MONTH), default=end)
+    for day in _days(first, min(end, LAST_DAY)):
+        changed = lists_of(wh, day, late).join(lists_of(wh.before, day, late), ["user_id", "dates_active"], "left_anti")
+        rows = rows.unionByName(changed.withColumn("date", F.lit(day)))
+    return rows.select("user_id", "dates_active", "date")
 
 
 def host_reduced_step_query(spark, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:

@@ -37,6 +37,14 @@ def test_a_table_has_enough_buckets_for_all_cores(spark):
     assert bucket_count(spark, 64 << 20) == min(most, 8)
 
 
+def test_late_hits_are_compared_without_dealing_the_snapshots(spark, odd_dir):
+    plan = web.delivery_run_query(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    joins = plan.split("LeftSemi")[1:]
+    assert joins
+    for below in joins:
+        assert "Exchange" not in below[:below.index("Bucketed: true")]
+
+
 def test_month_rows_hold_days_in_any_order(spark, odd_dir, tmp_path):
     days = [dt.date(2023, 1, d) for d in (4, 2, 3, 1)]
     wh = Warehouse(spark, odd_dir, str(tmp_path / "a"), reads=("web_events",))
