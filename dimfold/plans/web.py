@@ -367,13 +367,20 @@ def browser_unique_users_approx_query(spark, data_dir: str) -> DataFrame:
 
 # -- hosts ---------------------------------------------------------------------
 
+def host_buckets(wh: Warehouse, table: str) -> int:
+    """Buckets of a table with a row per host.  Many hits can come from few hosts,
+    and each daily load starts a task for every bucket, also for empty ones."""
+    return wh.buckets(table, rows=lambda: hits(wh).select("host").distinct().count())
+
+
 def hosts_chain(wh: Warehouse, until: dt.date = LAST_DAY, start: dt.date = MONTH) -> DataFrame:
     """Daily host date lists, one step per day."""
-    buckets = wh.buckets(HOSTS_TABLE)
+    buckets = host_buckets(wh, HOSTS_TABLE)
 
     def step(prev, day):
         prev = prev if prev is not None else empty(wh.spark, schemas.HOSTS_CUMULATED)
-        today = hits_of_day(wh, day).select("host")
+        # many hits share a host, so repeats are dropped where hits are read
+        today = hits_of_day(wh, day).select("host").distinct()
         return activity.datelist_step(prev, today, ["host"], "host_activity_datelist",
                                       "date", day, buckets)
 
@@ -461,7 +468,7 @@ class MonthTable:
     """A table of monthly arrays, one row per entity and month with a slot for
     each day.  ``measure`` turns a day's hits into the keys and the ``values``
     columns (array to value) of its slot; it may deal them into the buckets of
-    the table on the way."""
+    the table on the way.  ``buckets`` gives their number."""
 
     name: str
     schema: StructType
@@ -470,6 +477,7 @@ class MonthTable:
     values: dict[str, str]
     element_type: str
     measure: Callable[..., DataFrame]
+    buckets: Callable[[Warehouse, str], int] = Warehouse.buckets
 
 
 def load_month(wh: Warehouse, table: MonthTable, first: dt.date, last: dt.date,
@@ -494,7 +502,7 @@ def load_month(wh: Warehouse, table: MonthTable, first: dt.date, last: dt.date,
     root = wh.path(f"{table.name}/{month.isoformat()}")
     loads = storage.written_values(wh.spark, root, "load")
     have = {dt.date.fromisoformat(load.partition("_")[2]) for load in loads}
-    buckets = wh.buckets(f"{table.name}/{month.isoformat()}")
+    buckets = table.buckets(wh, f"{table.name}/{month.isoformat()}")
 
     def state(load: str) -> DataFrame:
         return read_bucketed(wh.spark, storage.partition_path(root, "load", load), table.schema, table.keys, buckets)
@@ -526,7 +534,8 @@ def _user_metric(metric: str, measure: Callable[..., DataFrame], value: str) ->
 USER_METRICS = {SITE_HITS: _user_metric(SITE_HITS, site_hits, "num_site_hits"),
                 DISTINCT_HOSTS: _user_metric(DISTINCT_HOSTS, distinct_hosts, "num_hosts")}
 HOST_MONTHS = MonthTable(HOST_REDUCED_TABLE, schemas.HOST_ACTIVITY_REDUCED, "month", ["host"],
-                         {"hit_array": "hits", "unique_visitors": "unique_visitors"}, "bigint", host_daily)
+                         {"hit_array": "hits", "unique_visitors": "unique_visitors"}, "bigint", host_daily,
+                         host_buckets)
 
 
 def array_metrics_chain(wh: Warehouse, until: dt.date = LAST_DAY, metric: str = SITE_HITS,

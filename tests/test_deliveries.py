@@ -37,6 +37,22 @@ def test_a_table_has_enough_buckets_for_all_cores(spark):
     assert bucket_count(spark, 64 << 20) == min(most, 8)
 
 
+def test_tables_of_few_hosts_lie_in_few_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dimfold.sources.bucketed.BUCKET_BYTES", 1 << 10)
+    # hits made up for the test: 1,000 users on two hosts, on the first two days of the year
+    spark.range(2000).selectExpr(
+        "'/' url", "string(null) referrer", "cast(id % 1000 as decimal(38,0)) user_id", "cast(id as decimal(38,0)) device_id",
+        "concat('host', id % 2) host", "concat('2023-01-0', 1 + id div 1000, ' 10:00:00') event_time").write.parquet(
+        f"{tmp_path}/raw/web_events.parquet")
+    wh, day = Warehouse(spark, f"{tmp_path}/raw", f"{tmp_path}/tables", reads=("web_events",)), dt.date(2023, 1, 2)
+    months = {(r.host, *r.hit_array, *r.unique_visitors) for r in web.host_reduced_chain(wh, day).collect()}
+    assert months == {("host0", 500, 500, 500, 500), ("host1", 500, 500, 500, 500)}
+    lists = web.hosts_chain(wh, day).where(F.col("date") == F.lit(day)).collect()
+    assert {(r.host, len(r.host_activity_datelist)) for r in lists} == {("host0", 2), ("host1", 2)}
+    assert wh.buckets(f"{web.HOST_REDUCED_TABLE}/2023-01-01") == wh.buckets(web.HOSTS_TABLE) == 1
+    assert wh.buckets(web.USERS_TABLE) > 1
+
+
 def test_late_hits_are_compared_without_dealing_the_snapshots(spark, odd_dir):
     plan = web.delivery_run_query(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     joins = plan.split("LeftSemi")[1:]
